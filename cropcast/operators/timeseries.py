@@ -122,13 +122,17 @@ def dense_weekly_all_series(all_series: DataFrame) -> DataFrame:
     )
     bounds = observed.groupBy(*keys).agg(F.min(WEEK).alias("_lo"), F.max(WEEK).alias("_hi"))
     grid = bounds.select(*keys, F.explode(mondays(F.col("_lo"), F.col("_hi"))).alias(WEEK))
+    g, o = grid.alias("g"), observed.alias("o")
     cond = [
-        grid[KEY] == observed[KEY],
-        grid["commodity_classification"].eqNullSafe(observed["commodity_classification"]),
-        grid[WEEK] == observed[WEEK],
+        F.col(f"g.{KEY}") == F.col(f"o.{KEY}"),
+        F.col("g.commodity_classification").eqNullSafe(F.col("o.commodity_classification")),
+        F.col(f"g.{WEEK}") == F.col(f"o.{WEEK}"),
     ]
-    joined = grid.join(observed, cond, "left").select(
-        grid[KEY], grid["commodity_classification"], grid[WEEK], observed["mean_price"]
+    joined = g.join(o, cond, "left").select(
+        F.col(f"g.{KEY}").alias(KEY),
+        F.col("g.commodity_classification").alias("commodity_classification"),
+        F.col(f"g.{WEEK}").alias(WEEK),
+        F.col("o.mean_price").alias("mean_price"),
     )
     return joined.select(
         *keys,
