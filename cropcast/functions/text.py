@@ -19,6 +19,12 @@ WHITE_SPACE_CLASS = (
     "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
 EDGE_WHITE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# The same characters as a plain string, for trimming without a regex.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A date text: 'YYYY-MM-DD', optionally one space and a time 'HH:MM:SS'.
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$"
@@ -41,16 +47,17 @@ def normalize_key(c: str | Column) -> Column:
     Case and inner characters are kept, so ``"Kugabi-East\\t"`` and
     ``"Kugabi-East"`` share a key while ``"kugabi-east"`` does not.
     """
-    stripped = F.regexp_replace(_col(c), EDGE_WHITE_SPACE, "")
+    stripped = F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
     return F.when(stripped != "", stripped)
 
 
 def parse_day(c: str | Column) -> Column:
     """Calendar date of a 'YYYY-MM-DD[ HH:MM:SS]' text, null when not a real date."""
     c = _col(c)
-    return F.when(
-        c.rlike(DATE_TEXT), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
-    )
+    # Behind the strict pattern, a cast of the first ten characters is an
+    # exact calendar check (2024-02-30 is null) and far cheaper than a
+    # formatter-based parse.
+    return F.when(c.rlike(DATE_TEXT), F.substring(c, 1, 10).try_cast("date"))
 
 
 def is_plain_number(c: str | Column) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 KEY = "county_norm"
 WEEK = "week_start"
-SEVEN_DAYS = F.expr("INTERVAL 7 DAYS")
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -28,7 +27,7 @@ def series_window(keys: str | Sequence[str] = KEY, order: str = WEEK) -> Window:
 def mondays(lo: Column, hi: Column) -> Column:
     """Every Monday from ``lo`` to ``hi`` inclusive; empty when either is null or lo > hi."""
     return F.when(
-        lo.isNotNull() & hi.isNotNull() & (lo <= hi), F.sequence(lo, hi, SEVEN_DAYS)
+        lo.isNotNull() & hi.isNotNull() & (lo <= hi), F.sequence(lo, hi, F.expr("INTERVAL 7 DAYS"))
     ).otherwise(F.array().cast("array<date>"))
 
 
