@@ -18,7 +18,7 @@ def history_path(spark: SparkSession, data_dir: str) -> str:
     return shared_dir(spark, "release_history", tag)
 
 
-def upsert_releases(releases: DataFrame, path: str) -> DataFrame:
+def upsert_releases(releases: DataFrame, path: str, rejected_path: str | None = None) -> DataFrame:
     """Merge conformed releases into the history at ``path``; later publications win.
 
     Rejected rows (unreadable week or no county) are written next to the
@@ -29,7 +29,7 @@ def upsert_releases(releases: DataFrame, path: str) -> DataFrame:
     spark = releases.sparkSession
     conformed = rel.conform_releases(releases)
     conformed.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
-        path.rstrip("/") + "_rejected"
+        rejected_path or path.rstrip("/") + "_rejected"
     )
     new = rel.accepted(conformed)
     if table_exists(spark, path):
