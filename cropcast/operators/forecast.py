@@ -60,7 +60,12 @@ def seed_state(panel: DataFrame, value: str = "kamis_smooth") -> DataFrame:
     )
 
 
-def _path(model: PriceModel, steps: Column) -> Column:
+def price_step_inputs(l1: Column, l2: Column, l3: Column) -> list[Column]:
+    """Feature values of one step: the newest level is both current value and lag 1."""
+    return [l1, l1, l2, l3]
+
+
+def _path(model: PriceModel, steps: Column, inputs=price_step_inputs) -> Column:
     """Array of predictions for steps 1..steps from the state columns lag1..lag3."""
     init = F.struct(
         F.col("lag1").cast("double").alias("l1"),
@@ -70,7 +75,7 @@ def _path(model: PriceModel, steps: Column) -> Column:
     )
 
     def step(acc: Column, _i: Column) -> Column:
-        p = model.linear([acc["l1"], acc["l1"], acc["l2"], acc["l3"]], F.col("effect"))
+        p = model.linear(inputs(acc["l1"], acc["l2"], acc["l3"]), F.col("effect"))
         return F.struct(
             p.alias("l1"),
             acc["l1"].alias("l2"),
@@ -85,7 +90,7 @@ def _path(model: PriceModel, steps: Column) -> Column:
 
 
 def forecast_paths(
-    state: DataFrame, model: PriceModel, origin: Column, end: dt.date
+    state: DataFrame, model: PriceModel, origin: Column, end: dt.date, inputs=price_step_inputs
 ) -> DataFrame:
     """Every weekly step from ``origin`` (a date column or literal) through ``end``.
 
@@ -97,7 +102,7 @@ def forecast_paths(
     staged = with_effect(state, model).select(
         KEY, "lag1", "lag2", "lag3", "effect", origin.alias("_origin")
     ).withColumn("_steps", F.floor(F.datediff(F.lit(end), F.col("_origin")) / 7).cast("int"))
-    staged = staged.select(KEY, "_origin", _path(model, F.col("_steps")).alias("_preds"))
+    staged = staged.select(KEY, "_origin", _path(model, F.col("_steps"), inputs).alias("_preds"))
     return staged.select(
         F.col(KEY).alias("county"),
         "_origin",

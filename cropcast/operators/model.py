@@ -88,6 +88,7 @@ def _solve_penalties(alpha: float, l1_ratio: float, label_sd: float) -> tuple[fl
 def fit_price_model(
     train: DataFrame,
     features: list[str] | None = None,
+    label: str = LABEL,
     alpha: float = ALPHA,
     l1_ratio: float = L1_RATIO,
     tol: float = 1e-12,
@@ -96,7 +97,7 @@ def fit_price_model(
     """Fit the pooled model on training rows (county_norm, features..., agri_price)."""
     spark: SparkSession = train.sparkSession
     feats = list(features or NUMERIC_FEATURES)
-    train = train.select(KEY, *feats, LABEL).persist()
+    train = train.select(KEY, *feats, F.col(label).alias(LABEL)).persist()
     try:
         stats = train.agg(
             F.count(F.lit(1)).alias("n"),

@@ -22,6 +22,7 @@ from cropcast.operators.timeseries import (
     centred_mean,
     densify,
     fill_gaps,
+    forward_fill,
     global_week_grid,
     key_week_grid,
     trailing_mean,
@@ -30,16 +31,27 @@ from cropcast.operators.timeseries import (
 PANEL_COLUMNS = [KEY, WEEK, "kamis_price", "kamis_smooth", "agri_price"]
 
 
-def covariate_on_grid(grid: DataFrame, covariate: DataFrame, centred: bool) -> DataFrame:
-    """Fill and smooth the covariate over a gap-free grid."""
-    dense = densify(grid, covariate, "kamis_price").select(
-        KEY, WEEK, fill_gaps("kamis_price").alias("kamis_price")
-    )
+def covariate_on_grid(
+    grid: DataFrame, covariate: DataFrame, centred: bool, backfill: bool = True
+) -> DataFrame:
+    """Fill and smooth the covariate over a gap-free grid.
+
+    Without ``backfill`` only the forward fill runs, so leading gaps stay
+    null and no value is read from a later week.
+    """
+    filled = fill_gaps("kamis_price") if backfill else forward_fill("kamis_price")
+    dense = densify(grid, covariate, "kamis_price").select(KEY, WEEK, filled.alias("kamis_price"))
     smooth = centred_mean("kamis_price") if centred else trailing_mean("kamis_price")
     return dense.select(KEY, WEEK, "kamis_price", smooth.alias("kamis_smooth"))
 
 
-def price_panel(covariate: DataFrame, target: DataFrame, counties: DataFrame) -> DataFrame:
+def price_panel(
+    covariate: DataFrame,
+    target: DataFrame,
+    counties: DataFrame,
+    centred: bool = True,
+    backfill: bool = True,
+) -> DataFrame:
     """Global-grid panel with centred smoothing and a full outer join.
 
     ``covariate``: (county_norm, week_start, kamis_price) weekly means;
@@ -47,17 +59,16 @@ def price_panel(covariate: DataFrame, target: DataFrame, counties: DataFrame) ->
     counties to forecast. The covariate side is computed on the grid, joined
     with the target, and ``kamis_smooth`` is then forward- and back-filled per
     county so target weeks outside the grid carry the nearest smoothed value.
+
+    ``centred=False, backfill=False`` gives the honest variant for holdout
+    scoring: a trailing mean and forward fills only, so no row reads a
+    later week.
     """
     grid = global_week_grid(covariate, counties)
-    cov = covariate_on_grid(grid, covariate, centred=True)
+    cov = covariate_on_grid(grid, covariate, centred=centred, backfill=backfill)
     joined = cov.join(target.select(KEY, WEEK, "agri_price"), [KEY, WEEK], "full")
-    return joined.select(
-        KEY,
-        WEEK,
-        "kamis_price",
-        fill_gaps("kamis_smooth").alias("kamis_smooth"),
-        "agri_price",
-    )
+    smooth = fill_gaps("kamis_smooth") if backfill else forward_fill("kamis_smooth")
+    return joined.select(KEY, WEEK, "kamis_price", smooth.alias("kamis_smooth"), "agri_price")
 
 
 def trailing_panel(covariate: DataFrame, target: DataFrame) -> DataFrame:
