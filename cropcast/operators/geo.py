@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropcast.functions.geo import EARTH_RADIUS_KM, haversine_km
-from cropcast.sources.storage import checkpoint_root
 
 KEY = "county_norm"
 
@@ -60,7 +59,7 @@ def nearest_neighbours(
     qkey: str = "qkey",
     ckey: str = "ckey",
     by: tuple[str, ...] = (),
-    start_deg: float = 0.5,
+    start_deg: float | None = None,
     growth: float = 4.0,
 ) -> DataFrame:
     """The ``k`` nearest candidates of each query, exactly, ties broken by candidate key.
@@ -69,10 +68,12 @@ def nearest_neighbours(
     extra columns...). Candidates must share the query's ``by`` values and
     have a different key. Returns (qkey, *by, rank, ckey, km, extra...) with
     up to ``k`` rows per query. Each widening round keeps only unresolved
-    queries and is checkpointed, so the loop's plans stay short.
+    queries. The first cell width, unless given, comes from the candidates'
+    density so that a typical 3x3 block holds a few times ``k`` points.
     """
-    checkpoint_root(queries.sparkSession)
     by = list(by)
+    if start_deg is None:
+        start_deg = starting_width(candidates, k, by)
     extra = [c for c in candidates.columns if c not in {ckey, "lat", "lon", *by}]
     pending = queries.select(qkey, *by, "lat", "lon")
     results = []
@@ -101,12 +102,12 @@ def nearest_neighbours(
         done_cond = F.lit(True) if final else (
             (F.col("_found") == k) & (F.col("_kth") < _bound_km(F.col("lat"), w))
         )
-        top = top.withColumn("_done", done_cond).checkpoint(eager=True)
+        top = top.withColumn("_done", done_cond).persist()
         results.append(top.where("_done").select(qkey, *by, "rank", ckey, "km", *extra))
         if final:
             break
         resolved = top.where("_done").select(qkey, *by).distinct()
-        pending = pending.join(resolved, [qkey, *by], "left_anti").checkpoint(eager=True)
+        pending = pending.join(resolved, [qkey, *by], "left_anti").persist()
         if pending.isEmpty():
             break
         w = min(180.0, w * growth)
@@ -116,6 +117,25 @@ def nearest_neighbours(
     return out
 
 
+def starting_width(candidates: DataFrame, k: int, by: list[str]) -> float:
+    """Cell width in degrees at which a 3x3 block holds about ``4k`` candidates.
+
+    Uses the candidates' bounding box and count per ``by`` group (one small
+    aggregate); any width is correct, this one only saves widening rounds.
+    """
+    per = candidates.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.max("lat") - F.min("lat")).alias("dlat"),
+        (F.max("lon") - F.min("lon")).alias("dlon"),
+    )
+    row = per.agg(F.avg("n"), F.avg("dlat"), F.avg("dlon")).first()
+    n, dlat, dlon = row
+    if not n:
+        return 180.0
+    area = max(dlat or 0.0, 0.01) * max(dlon or 0.0, 0.01)
+    return float(min(180.0, max(0.01, math.sqrt(4.0 * k * area / (9.0 * n)) * 1.5)))
+
+
 def present_counties(market: DataFrame) -> DataFrame:
     """Counties with at least one white-maize market row on a valid date."""
     from cropcast.operators.feeds import commodity_filter, typed_observations

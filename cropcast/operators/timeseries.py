@@ -39,7 +39,9 @@ def global_week_grid(weekly: DataFrame, keys: DataFrame, key: str = KEY) -> Data
     """
     lo = weekly.select(F.min(WEEK)).scalar()
     hi = weekly.select(F.max(WEEK)).scalar()
-    return keys.select(key, F.explode(mondays(lo, hi)).alias(WEEK))
+    # Each bound is referenced once so Spark merges them into one subquery;
+    # with no weeks both are null and the sequence is null, giving no rows.
+    return keys.select(key, F.explode(F.sequence(lo, hi, F.expr("INTERVAL 7 DAYS"))).alias(WEEK))
 
 
 def key_week_grid(weekly: DataFrame, keys: str | Sequence[str] = KEY) -> DataFrame:

@@ -21,11 +21,23 @@ TARGET_WEEKS = forecast.TARGET_WEEKS
 
 
 def covariate_weekly(t: Tables) -> DataFrame:
-    return feeds.weekly_covariate_price(t.market, t.template)
+    """Weekly covariate means, kept in memory once computed.
+
+    The result is one row per county-week, tiny next to the raw feed, and
+    every downstream step (grid bounds, densify, coverage, overlap) reads it;
+    persisting it means the raw feed is scanned once per session.
+    """
+    return feeds.weekly_covariate_price(t.market, t.template).persist()
 
 
 def target_weekly(t: Tables, extra: DataFrame | None = None) -> DataFrame:
-    return feeds.weekly_target_price(t.trader, t.template, extra)
+    """Weekly target means, persisted like the covariate series.
+
+    With extra observations (a release history that changes between runs)
+    the series is left unpersisted so every refresh reads the current table.
+    """
+    weekly = feeds.weekly_target_price(t.trader, t.template, extra)
+    return weekly if extra is not None else weekly.persist()
 
 
 def price_panel_of(t: Tables, extra_target: DataFrame | None = None) -> DataFrame:

@@ -27,5 +27,5 @@ def borrow_nearest_covariate(spark: SparkSession, data_dir: str) -> DataFrame:
     cov = covariate_weekly(t)
     grid = timeseries.global_week_grid(cov, feeds.target_counties(t.template))
     obs = feeds.typed_observations(feeds.commodity_filter(t.market))
-    weekly_all = feeds.weekly_mean(obs, "kamis_price")
+    weekly_all = feeds.weekly_mean(obs, "kamis_price").persist()
     return geo.borrow_nearest(grid, weekly_all, t.centroids)
