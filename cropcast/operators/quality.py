@@ -87,7 +87,7 @@ def release_quality(releases: DataFrame) -> DataFrame:
         (F.col("published_at") < latest).alias("_superseded"),
     )
     c = F.col("_c")
-    implied = F.col("avg_price_per_bag") / F.col("bag_size_kg")
+    implied = F.try_divide(F.col("avg_price_per_bag"), F.col("bag_size_kg"))
     all_prices = (
         F.col("avg_price_per_bag").isNotNull()
         & F.col("bag_size_kg").isNotNull()

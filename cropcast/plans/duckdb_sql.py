@@ -366,6 +366,51 @@ INGEST_MARKET_FEED = f"""SELECT market_id, market, {_norm('county')} AS county,
        {_day('obs_date')} AS obs_date, {_price('wholesale')} AS wholesale, {_price('retail')} AS retail, loaded_at
 FROM market_prices WHERE {_norm('county')} IS NOT NULL AND {_day('obs_date')} IS NOT NULL"""
 
+RELEASE_QUALITY_CHECK = f"""WITH r AS (
+  SELECT *, {_norm('county')} AS cn,
+         CASE WHEN regexp_full_match(week, '\\d{{4}}-\\d{{1,2}}')
+               AND CAST(split_part(week, '-', 2) AS INTEGER) BETWEEN 1
+                   AND weekofyear(make_date(CAST(split_part(week, '-', 1) AS INTEGER), 12, 28))
+              THEN CAST(CAST(date_trunc('week', make_date(CAST(split_part(week, '-', 1) AS INTEGER), 1, 4)) AS DATE)
+                   + 7 * (CAST(split_part(week, '-', 2) AS INTEGER) - 1) AS VARCHAR) END AS ws
+  FROM weekly_releases),
+s AS (SELECT *, max(published_at) OVER (PARTITION BY cn, coalesce(ws, week)) AS latest FROM r)
+SELECT check_name, n FROM (
+  SELECT count(*) AS rows,
+         count(*) FILTER (WHERE ws IS NULL) AS bad_week,
+         count(*) FILTER (WHERE cn IS NULL) AS null_county,
+         count(*) FILTER (WHERE avg_price_per_kg IS NULL) AS null_price,
+         count(*) FILTER (WHERE avg_price_per_bag IS NOT NULL AND bag_size_kg IS NOT NULL AND avg_price_per_kg IS NOT NULL
+                          AND bag_size_kg <> 0
+                          AND abs(avg_price_per_kg - avg_price_per_bag / bag_size_kg) > 1e-9 * abs(avg_price_per_bag / bag_size_kg)) AS price_mismatch,
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM weekly_releases)) AS repeated,
+         count(*) FILTER (WHERE published_at < latest) AS superseded
+  FROM s) UNPIVOT (n FOR check_name IN (rows, bad_week, null_county, null_price, price_mismatch, repeated, superseded))"""
+
+BORROW_NEAREST_COVARIATE = f"""{_BASE},
+{GRID},
+w AS (SELECT county_norm, week_start, avg(price) AS v FROM (
+        SELECT {_norm('county')} AS county_norm, {_monday(_day('obs_date'))} AS week_start, {_price('wholesale')} AS price
+        FROM market_prices WHERE contains(commodity_classification, 'White_Maize'))
+      WHERE county_norm IS NOT NULL AND week_start IS NOT NULL GROUP BY county_norm, week_start),
+own AS (SELECT g.county_norm, g.week_start, w.v FROM grid g LEFT JOIN w
+          ON g.county_norm = w.county_norm AND g.week_start = w.week_start),
+cand AS (SELECT o.county_norm, o.week_start, w.county_norm AS src,
+                2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+                  + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS km,
+                w.v
+         FROM own o JOIN county_centroids a ON a.county_norm = o.county_norm
+         JOIN w ON w.week_start = o.week_start AND w.county_norm <> o.county_norm AND w.v IS NOT NULL
+         JOIN county_centroids b ON b.county_norm = w.county_norm
+         WHERE o.v IS NULL),
+best AS (SELECT county_norm, week_start, arg_min(src, (km, src)) AS src, min(km) AS km, arg_min(v, (km, src)) AS v
+         FROM cand GROUP BY county_norm, week_start)
+SELECT o.county_norm, o.week_start,
+       CASE WHEN o.v IS NOT NULL THEN o.v ELSE b.v END AS kamis_price,
+       CASE WHEN o.v IS NOT NULL THEN o.county_norm ELSE b.src END AS source_county,
+       CASE WHEN o.v IS NOT NULL THEN 0.0 ELSE b.km END AS distance_km
+FROM own o LEFT JOIN best b ON o.county_norm = b.county_norm AND o.week_start = b.week_start"""
+
 WIDENED_FEED_UNION = "SELECT * FROM trader_prices UNION ALL BY NAME SELECT * FROM weekly_releases"
 
 STATEMENTS = {
@@ -410,4 +455,6 @@ STATEMENTS = {
     "ingest_trader_feed": INGEST_TRADER_FEED,
     "ingest_market_feed": INGEST_MARKET_FEED,
     "widened_feed_union": WIDENED_FEED_UNION,
+    "release_quality_check": RELEASE_QUALITY_CHECK,
+    "borrow_nearest_covariate": BORROW_NEAREST_COVARIATE,
 }
