@@ -10,7 +10,7 @@ def error_aggregates(actual: str | Column, predicted: str | Column) -> list[Colu
     """``n``, ``mae``, ``rmse`` and their equal blend as aggregate expressions.
 
     Rows where either side is null are not counted. The blend
-    ``0.5 * mae + 0.5 * rmse`` is the score the forecasts are judged by.
+    ``0.5 * mae + 0.5 * rmse`` is the score used to rank forecasts.
     """
     a = F.col(actual) if isinstance(actual, str) else actual
     p = F.col(predicted) if isinstance(predicted, str) else predicted

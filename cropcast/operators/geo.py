@@ -150,7 +150,10 @@ def present_centroids(centroids: DataFrame, market: DataFrame) -> DataFrame:
 
 def nearest_counties(points: DataFrame, k: int = 3) -> DataFrame:
     """Each county's ``k`` nearest other counties as ``nearest_1..k`` (null when too few)."""
-    pts = points.select(F.col(KEY).alias("qkey"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    # One point per county: small, and read by every widening round.
+    pts = points.select(
+        F.col(KEY).alias("qkey"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon")
+    ).persist()
     cands = pts.withColumnRenamed("qkey", "ckey")
     nn = nearest_neighbours(pts, cands, k)
     wide = nn.groupBy("qkey").agg(
@@ -174,7 +177,7 @@ def borrow_nearest(
     have = weekly_all.where(F.col(value).isNotNull()).select(KEY, WEEK, value)
     own = grid.join(have, [KEY, WEEK], "left")
     missing = own.where(F.col(value).isNull()).select(KEY, WEEK)
-    cen = centroids.select(KEY, F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    cen = centroids.select(KEY, F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).persist()
     queries = missing.join(cen, KEY).select(F.col(KEY).alias("qkey"), WEEK, "lat", "lon")
     cands = have.join(cen, KEY).select(F.col(KEY).alias("ckey"), WEEK, "lat", "lon", F.col(value).alias("_v"))
     nn = nearest_neighbours(queries, cands, 1, by=(WEEK,)).select(

@@ -12,7 +12,7 @@ Spark scales the label by its standard deviation ``s`` before solving, which
 divides the L2 term by ``s``; passing ``regParam = a*r + a*(1-r)*s`` and
 ``elasticNetParam = a*r / regParam`` restores the objective above.
 
-Only summary statistics and coefficients reach the driver: four medians,
+Only summary statistics and coefficients reach the Spark driver: four medians,
 means and deviations, and one coefficient per feature.
 """
 
