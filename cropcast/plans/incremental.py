@@ -3,9 +3,9 @@
 The stored panel and the checkpoint it reflects live under a state folder.
 A run compares the stored panel with a rebuild over all rows, returns the
 added, changed and removed county-weeks, and then stores the rebuilt panel
-with the new checkpoint. The difference is materialised before the stored
-panel is replaced, so a stop at any point leaves either the old or the new
-state, and a rerun resumes from whichever checkpoint is stored.
+with the new checkpoint as new table versions. Versions are never
+rewritten, so a stop at any point leaves the last complete state, and a
+rerun resumes from whichever checkpoint is stored.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cropcast.operators import feeds, panel
 from cropcast.sources.storage import shared_dir
 from cropcast.sources.tables import Tables
-from cropcast.sources.tablestore import replace_table, table_exists
+from cropcast.sources.tablestore import read_table_version, replace_table, table_exists
 
 KEYS = ["county_norm", "week_start"]
 VALUES = ["kamis_price", "kamis_smooth", "agri_price"]
@@ -66,15 +66,15 @@ def refresh_panel(t: Tables, state_dir: str, checkpoint: dt.datetime) -> DataFra
     stored, meta = f"{state_dir}/panel", f"{state_dir}/checkpoint"
     held = None
     if table_exists(spark, stored) and table_exists(spark, meta):
-        held = spark.read.parquet(meta).first()["loaded_by"]
+        held = read_table_version(spark, meta).first()["loaded_by"]
     if held is None or held != checkpoint:
         replace_table(panel_as_of(t, checkpoint), stored)
-        spark.createDataFrame([(checkpoint,)], "loaded_by timestamp").write.mode("overwrite").parquet(meta)
+        replace_table(spark.createDataFrame([(checkpoint,)], "loaded_by timestamp"), meta)
     new = panel_as_of(t, None).checkpoint(eager=True)
-    changes = panel_changes(spark.read.parquet(stored), new).checkpoint(eager=True)
+    changes = panel_changes(read_table_version(spark, stored), new).checkpoint(eager=True)
     latest = t.market.agg(F.max("loaded_at")).first()[0]
     replace_table(new, stored)
-    spark.createDataFrame([(latest,)], "loaded_by timestamp").write.mode("overwrite").parquet(meta)
+    replace_table(spark.createDataFrame([(latest,)], "loaded_by timestamp"), meta)
     return changes
 
 

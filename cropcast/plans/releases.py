@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from cropcast.operators import releases as rel
 from cropcast.sources.storage import shared_dir
 from cropcast.sources.tables import Tables
-from cropcast.sources.tablestore import replace_table, table_exists
+from cropcast.sources.tablestore import read_table_version, replace_table, table_exists
 
 
 def history_path(spark: SparkSession, data_dir: str) -> str:
@@ -22,18 +23,19 @@ def upsert_releases(releases: DataFrame, path: str, rejected_path: str | None =
     """Merge conformed releases into the history at ``path``; later publications win.
 
     Rejected rows (unreadable week or no county) are written next to the
-    history for inspection. Applying the same releases twice leaves the
+    history for inspection. The history is a versioned table: each upsert
+    adds a version and never rewrites an earlier one. Applying the same releases twice leaves the
     table unchanged, and a publication for a held week replaces only that
     week's row.
     """
     spark = releases.sparkSession
     conformed = rel.conform_releases(releases)
     conformed.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
-        rejected_path or path.rstrip("/") + "_rejected"
+        rejected_path or f"{path.rstrip('/')}_rejected/{uuid.uuid4().hex[:12]}"
     )
     new = rel.accepted(conformed)
     if table_exists(spark, path):
-        new = spark.read.parquet(path).select(*rel.HISTORY_COLUMNS).unionByName(new)
+        new = read_table_version(spark, path).select(*rel.HISTORY_COLUMNS).unionByName(new)
     return replace_table(rel.latest_per_week(new), path)
 
 

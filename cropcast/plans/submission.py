@@ -8,6 +8,7 @@ gets 0.0.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,35 +53,44 @@ def splice_template(template: DataFrame, rows: DataFrame) -> DataFrame:
     return preds.unionByName(rest)
 
 
-def quarantine_feeds(t: Tables, out_dir: str) -> None:
+def quarantine_feeds(t: Tables, out_dir: str, replace: bool = False) -> None:
     """Keep feed rows without a usable county or date, with their reason, for review."""
     for name, raw in (("market_prices", t.market), ("trader_prices", t.trader)):
         raw.select("*", rejection_reason().alias("reject_reason")).where(
             F.col("reject_reason").isNotNull()
-        ).write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
+        ).write.mode("overwrite" if replace else "errorifexists").parquet(f"{out_dir}/quarantine/{name}")
 
 
 def _out(spark: SparkSession, data_dir: str, job: str) -> str:
-    return shared_dir(spark, job, hashlib.sha1(data_dir.encode()).hexdigest()[:12])
+    """A fresh output folder per run, so no run replaces another run's files."""
+    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    return shared_dir(spark, job, tag, uuid.uuid4().hex[:12])
 
 
-def publish(sub: DataFrame, out_dir: str) -> DataFrame:
+def publish(sub: DataFrame, out_dir: str, replace: bool = False) -> DataFrame:
     """Write the submission CSV and return it as read back from the file."""
-    path = write_submission_csv(sub, f"{out_dir}/submission")
+    path = write_submission_csv(sub, f"{out_dir}/submission", replace)
     back = sub.sparkSession.read.schema("ID string, Target_RMSE double, Target_MAE double").option(
         "header", True
     ).csv(path)
     return back.toDF(*SUBMISSION_COLUMNS)
 
 
-def run_submission(t: Tables, out_dir: str, extra_target: DataFrame | None = None) -> DataFrame:
+def run_submission(
+    t: Tables, out_dir: str, extra_target: DataFrame | None = None, replace: bool = False
+) -> DataFrame:
+    """Validate, build, fit, forecast and publish under ``out_dir``.
+
+    ``replace`` lets a job republish over files it wrote earlier in the same
+    run (a streaming refresh); otherwise existing outputs are an error.
+    """
     require_unique_ids(t.template)
-    quarantine_feeds(t, out_dir)
+    quarantine_feeds(t, out_dir, replace)
     panel = fc.price_panel_of(t, extra_target).persist()
     try:
         model = fc.fitted_model(panel)
         rows = forecast.forecast_target_weeks(panel, model)
-        return publish(fill_template(t.template, rows), out_dir)
+        return publish(fill_template(t.template, rows), out_dir, replace)
     finally:
         panel.unpersist()
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cropcast.operators import releases as rel
 from cropcast.plans.releases import upsert_releases
 from cropcast.sources.tables import RELEASES_SCHEMA, Tables
-from cropcast.sources.tablestore import table_exists
+from cropcast.sources.tablestore import read_table_version, table_exists
 from cropcast.streaming.common import read_arrivals, run_to_end
 
 
@@ -33,8 +33,8 @@ def start_release_upsert(spark: SparkSession, source_dir: str, history: str, out
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = None
         if on_change is not None and table_exists(spark, history):
-            # a reliable copy, detached from the path that is about to be replaced
-            before = spark.read.parquet(history).checkpoint(eager=True)
+            # the committed version before this batch; versions are never rewritten
+            before = read_table_version(spark, history)
         after = upsert_releases(batch, history, f"{out_dir}/rejected/batch={batch_id}")
         if on_change is not None and _history_changed(before, after):
             on_change(after)
@@ -52,7 +52,7 @@ def run_release_upsert(spark: SparkSession, source_dir: str, out_dir: str) -> Da
     """Apply every arrived release file; return the target history."""
     history = f"{out_dir}/history"
     run_to_end(start_release_upsert(spark, source_dir, history, out_dir))
-    return spark.read.parquet(history).select(*rel.HISTORY_COLUMNS)
+    return read_table_version(spark, history).select(*rel.HISTORY_COLUMNS)
 
 
 def run_refresh_forecast(spark: SparkSession, source_dir: str, data_dir: str, out_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def run_refresh_forecast(spark: SparkSession, source_dir: str, data_dir: str, ou
     tables = Tables(spark, data_dir)
 
     def refresh(hist: DataFrame) -> None:
-        run_submission(tables, publish_dir, rel.as_target_observations(hist))
+        run_submission(tables, publish_dir, rel.as_target_observations(hist), replace=True)
 
     run_to_end(start_release_upsert(spark, source_dir, history, out_dir, on_change=refresh))
     back = spark.read.schema("ID string, Target_RMSE double, Target_MAE double").option("header", True)
