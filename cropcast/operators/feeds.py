@@ -74,14 +74,48 @@ def weekly_mean(obs: DataFrame, value_name: str) -> DataFrame:
     return obs.groupBy(KEY, WEEK).agg(F.avg("price").alias(value_name))
 
 
-def weekly_covariate_price(market: DataFrame, template: DataFrame) -> DataFrame:
-    """White-maize market prices in the target counties, averaged per Monday week.
+def by_raw_texts(df: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
+    """Aggregate by the raw county and date texts first, then type those texts.
+
+    A feed repeats the same county and date texts on many rows, so trimming
+    the county and validating the date once per distinct pair, after the
+    partial aggregate has collapsed the rows, does that work on a small
+    fraction of the input and in parallel reducers rather than in the scan.
+    Rows whose county or date is unusable drop out after typing.
+    """
+    g = df.groupBy("county", "obs_date", *keys).agg(*aggs)
+    typed = g.select(
+        normalize_key("county").alias(KEY),
+        parse_day("obs_date").alias("obs_day"),
+        *keys,
+        *[c for c in g.columns if c not in ("county", "obs_date", *keys)],
+    ).where(F.col(KEY).isNotNull() & F.col("obs_day").isNotNull())
+    return typed.withColumn(WEEK, week_start("obs_day"))
+
+
+def white_maize_weekly(market: DataFrame, counties: DataFrame | None = None) -> DataFrame:
+    """Mean white-maize market price per county and Monday week (``kamis_price``).
 
-    Repeated rows count each time, as the market feed has no row id.
+    Repeated rows count each time, as the market feed has no row id. Price
+    sums and counts are pre-aggregated per raw (county, date) text pair and
+    combined per normalized county and week; ``counties`` optionally limits
+    the counties kept.
     """
-    obs = typed_observations(commodity_filter(market))
-    obs = only_counties(obs, target_counties(template))
-    return weekly_mean(obs, "kamis_price")
+    price = parse_price("wholesale")
+    pairs = by_raw_texts(
+        commodity_filter(market), [], [F.sum(price).alias("_sum"), F.count(price).alias("_n")]
+    )
+    if counties is not None:
+        pairs = only_counties(pairs, counties)
+    weekly = pairs.groupBy(KEY, WEEK).agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+    return weekly.select(
+        KEY, WEEK, F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("kamis_price")
+    )
+
+
+def weekly_covariate_price(market: DataFrame, template: DataFrame) -> DataFrame:
+    """White-maize market prices in the target counties, averaged per Monday week."""
+    return white_maize_weekly(market, target_counties(template))
 
 
 def deduplicated_transactions(trader: DataFrame, counties: DataFrame) -> DataFrame:
@@ -117,15 +151,37 @@ def weekly_price_all_series(market: DataFrame) -> DataFrame:
     """Weekly count, mean, min and max price for every county and commodity.
 
     A null commodity is its own series. This is the weekly mean at full
-    width: no commodity or county filter, one partial aggregate.
+    width: no commodity or county filter; counts, sums and extremes are
+    pre-aggregated per raw text triple and then combined per week.
     """
-    obs = typed_observations(market, keep=("commodity_classification",))
-    return obs.groupBy(KEY, "commodity_classification", WEEK).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count("price").alias("n_prices"),
-        F.avg("price").alias("mean_price"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
+    price = parse_price("wholesale")
+    pairs = by_raw_texts(
+        market,
+        ["commodity_classification"],
+        [
+            F.count(F.lit(1)).alias("_rows"),
+            F.count(price).alias("_n"),
+            F.sum(price).alias("_sum"),
+            F.min(price).alias("_min"),
+            F.max(price).alias("_max"),
+        ],
+    )
+    g = pairs.groupBy(KEY, "commodity_classification", WEEK).agg(
+        F.sum("_rows").alias("n_rows"),
+        F.sum("_n").alias("n_prices"),
+        F.sum("_sum").alias("_sum"),
+        F.min("_min").alias("min_price"),
+        F.max("_max").alias("max_price"),
+    )
+    return g.select(
+        KEY,
+        "commodity_classification",
+        WEEK,
+        "n_rows",
+        "n_prices",
+        F.when(F.col("n_prices") > 0, F.col("_sum") / F.col("n_prices")).alias("mean_price"),
+        "min_price",
+        "max_price",
     )
 
 

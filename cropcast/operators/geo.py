@@ -138,9 +138,10 @@ def starting_width(candidates: DataFrame, k: int, by: list[str]) -> float:
 
 def present_counties(market: DataFrame) -> DataFrame:
     """Counties with at least one white-maize market row on a valid date."""
-    from cropcast.operators.feeds import commodity_filter, typed_observations
+    from cropcast.operators.feeds import by_raw_texts, commodity_filter
 
-    return typed_observations(commodity_filter(market)).select(KEY).distinct()
+    pairs = by_raw_texts(commodity_filter(market), [], [F.count(F.lit(1)).alias("_rows")])
+    return pairs.select(KEY).distinct()
 
 
 def present_centroids(centroids: DataFrame, market: DataFrame) -> DataFrame:

@@ -26,6 +26,5 @@ def borrow_nearest_covariate(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     cov = covariate_weekly(t)
     grid = timeseries.global_week_grid(cov, feeds.target_counties(t.template))
-    obs = feeds.typed_observations(feeds.commodity_filter(t.market))
-    weekly_all = feeds.weekly_mean(obs, "kamis_price").persist()
+    weekly_all = feeds.white_maize_weekly(t.market).persist()
     return geo.borrow_nearest(grid, weekly_all, t.centroids)
