@@ -82,9 +82,24 @@ SCHEMAS = {
 }
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema.
+
+    When the folder holds ``<name>.csv`` instead, the CSV is read and
+    conformed to the same schema (see ``cropcast.sources.csv_feeds``).
+    """
     path = os.path.join(data_dir, f"{name}.parquet")
+    csv_path = os.path.join(data_dir, f"{name}.csv")
+    if not _exists(spark, path) and _exists(spark, csv_path):
+        from cropcast.sources.csv_feeds import read_csv_table
+
+        return read_csv_table(spark, csv_path, SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
