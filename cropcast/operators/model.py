@@ -12,8 +12,9 @@ Spark scales the label by its standard deviation ``s`` before solving, which
 divides the L2 term by ``s``; passing ``regParam = a*r + a*(1-r)*s`` and
 ``elasticNetParam = a*r / regParam`` restores the objective above.
 
-Only summary statistics and coefficients reach the Spark driver: four medians,
-means and deviations, and one coefficient per feature.
+Only summary statistics and coefficients reach the Spark driver: four medians
+(computed exactly without gathering a column, see ``stats``), means and
+deviations, and one coefficient per feature.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from cropcast.operators.features import NUMERIC_FEATURES
+from cropcast.operators.stats import exact_medians
 
 KEY = "county_norm"
 LABEL = "agri_price"
@@ -104,14 +106,14 @@ def fit_price_model(
             F.avg(LABEL).alias("ybar"),
             F.stddev_pop(LABEL).alias("ysd_pop"),
             F.stddev_samp(LABEL).alias("ysd_samp"),
-            *[F.median(c).alias(f"m{j}") for j, c in enumerate(feats)],
         ).first()
         n = stats["n"]
         effects_empty = spark.createDataFrame([], EFFECTS_SCHEMA)
         if n == 0:
             return PriceModel(feats, [None] * len(feats), [0.0] * len(feats), [1.0] * len(feats),
                               [0.0] * len(feats), 0.0, [], effects_empty, 0)
-        medians = [stats[f"m{j}"] for j in range(len(feats))]
+        exact = exact_medians(train, feats)
+        medians = [exact[c] for c in feats]
         filled = [F.coalesce(F.col(c), F.lit(medians[j]).cast("double")) for j, c in enumerate(feats)]
         moments = train.agg(
             *[F.avg(x).alias(f"mu{j}") for j, x in enumerate(filled)],

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cropcast.operators import features as feat
 from cropcast.operators import forecast, model
+from cropcast.operators.stats import exact_medians
 from cropcast.plans import forecasting as fc
 from cropcast.sources.storage import checkpoint_root
 from cropcast.sources.tables import Tables
@@ -28,7 +29,7 @@ def fit_boosted_trees(train: DataFrame, seed: int = 7):
     training medians, which keeps the forecast inputs comparable with the
     linear model's.
     """
-    medians = train.agg(*[F.median(c).alias(c) for c in feat.NUMERIC_FEATURES]).first().asDict()
+    medians = exact_medians(train, feat.NUMERIC_FEATURES)
     filled = train.fillna({c: v for c, v in medians.items() if v is not None})
     pipe = Pipeline(
         stages=[

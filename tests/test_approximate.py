@@ -56,5 +56,6 @@ def test_feature_medians_rank_bounds(spark, sf001):
         vals = sorted(r[2 + j] for r in rows if r[2 + j] is not None)
         n = len(vals)
         assert got[name].n == n
-        ok = [i + 1 for i, v in enumerate(vals) if v == got[name].median]
+        # values are sums of prices, so the two engines may differ in the last bits
+        ok = [i + 1 for i, v in enumerate(vals) if math.isclose(v, got[name].median, rel_tol=1e-9)]
         assert any(abs(r - n / 2) <= max(1, 0.001 * n) for r in ok)

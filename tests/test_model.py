@@ -51,3 +51,19 @@ def test_medians_and_population_scale(spark):
     assert m.medians[0] == 2.5 and m.means[0] == 2.5
     assert m.scales[0] == pytest.approx(np.sqrt(1.25))
     assert m.scales[1] == 1.0
+
+
+def test_exact_medians_match_numpy(spark):
+    import random
+
+    from cropcast.operators.stats import exact_medians
+
+    rnd = random.Random(3)
+    rows = [(rnd.choice([None, rnd.uniform(-50, 50), float(rnd.randint(0, 3))]), float(i % 7), None) for i in range(5001)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(4)
+    got = exact_medians(df, ["a", "b", "c"], accuracy=100)
+    a = [r[0] for r in rows if r[0] is not None]
+    assert got["a"] == pytest.approx(float(np.median(a)))
+    assert got["b"] == pytest.approx(float(np.median([r[1] for r in rows])))
+    assert got["c"] is None
+    assert exact_medians(spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,)], "x double"), ["x"]) == {"x": 2.5}
