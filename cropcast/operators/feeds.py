@@ -93,13 +93,11 @@ def by_raw_texts(df: DataFrame, keys: list[str], aggs: list[Column]) -> DataFram
     return typed.withColumn(WEEK, week_start("obs_day"))
 
 
-def white_maize_weekly(market: DataFrame, counties: DataFrame | None = None) -> DataFrame:
-    """Mean white-maize market price per county and Monday week (``kamis_price``).
+def white_maize_weekly_sums(market: DataFrame, counties: DataFrame | None = None) -> DataFrame:
+    """Sum and count of white-maize prices per county and week (``_sum``, ``_n``).
 
-    Repeated rows count each time, as the market feed has no row id. Price
-    sums and counts are pre-aggregated per raw (county, date) text pair and
-    combined per normalized county and week; ``counties`` optionally limits
-    the counties kept.
+    Sums and counts add up across batches of rows, which makes this the
+    state an incremental refresh keeps.
     """
     price = parse_price("wholesale")
     pairs = by_raw_texts(
@@ -107,12 +105,27 @@ def white_maize_weekly(market: DataFrame, counties: DataFrame | None = None) ->
     )
     if counties is not None:
         pairs = only_counties(pairs, counties)
-    weekly = pairs.groupBy(KEY, WEEK).agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
-    return weekly.select(
-        KEY, WEEK, F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("kamis_price")
+    return pairs.groupBy(KEY, WEEK).agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+
+
+def mean_of_sums(sums: DataFrame, value_name: str) -> DataFrame:
+    """Weekly means from (county_norm, week_start, _sum, _n); null where no price counted."""
+    return sums.select(
+        KEY, WEEK, F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias(value_name)
     )
 
 
+def white_maize_weekly(market: DataFrame, counties: DataFrame | None = None) -> DataFrame:
+    """Mean white-maize market price per county and Monday week (``kamis_price``).
+
+    Repeated rows count each time, as the market feed has no row id. Price
+    sums and counts are pre-aggregated per raw (county, date) text pair and
+    combined per normalized county and week; ``counties`` optionally limits
+    the counties kept.
+    """
+    return mean_of_sums(white_maize_weekly_sums(market, counties), "kamis_price")
+
+
 def weekly_covariate_price(market: DataFrame, template: DataFrame) -> DataFrame:
     """White-maize market prices in the target counties, averaged per Monday week."""
     return white_maize_weekly(market, target_counties(template))

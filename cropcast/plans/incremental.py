@@ -1,11 +1,16 @@
 """Incremental panel refresh: what changes when rows loaded after a checkpoint arrive.
 
-The stored panel and the checkpoint it reflects live under a state folder.
-A run compares the stored panel with a rebuild over all rows, returns the
-added, changed and removed county-weeks, and then stores the rebuilt panel
-with the new checkpoint as new table versions. Versions are never
-rewritten, so a stop at any point leaves the last complete state, and a
-rerun resumes from whichever checkpoint is stored.
+The state kept under a folder is small and additive: white-maize price sums
+and counts per target county and week, the de-duplicated trader
+transactions, the panel built from them and the load time they reflect. An
+update reads only feed rows loaded after the stored checkpoint, adds their
+weekly sums, appends transactions not seen before (a re-sent copy of an
+old transaction is dropped by an anti join on its id), rebuilds the panel
+from the weekly state - one row per county-week, not per observation - and
+reports the county-weeks added, changed or removed. Every table is written
+as a new version and never rewritten, so a stop at any point leaves the
+last complete state and a rerun resumes from its checkpoint; the stored
+panel always equals a full rebuild over the rows applied so far.
 """
 
 from __future__ import annotations
@@ -25,17 +30,33 @@ KEYS = ["county_norm", "week_start"]
 VALUES = ["kamis_price", "kamis_smooth", "agri_price"]
 
 
+def _loaded(df: DataFrame, after: dt.datetime | None, until: dt.datetime | None) -> DataFrame:
+    cond = F.lit(True)
+    if after is not None:
+        cond = cond & (F.col("loaded_at") > F.lit(after))
+    if until is not None:
+        cond = cond & (F.col("loaded_at") <= F.lit(until))
+    return df.where(cond)
+
+
+def weekly_state(t: Tables, after: dt.datetime | None, until: dt.datetime | None) -> tuple[DataFrame, DataFrame]:
+    """Covariate weekly sums and new transactions among rows loaded in (after, until]."""
+    counties = feeds.target_counties(t.template)
+    sums = feeds.white_maize_weekly_sums(_loaded(t.market, after, until), counties)
+    txns = feeds.deduplicated_transactions(_loaded(t.trader, after, until), counties)
+    return sums, txns
+
+
+def panel_from_state(t: Tables, sums: DataFrame, txns: DataFrame) -> DataFrame:
+    cov = feeds.mean_of_sums(sums, "kamis_price")
+    tgt = feeds.weekly_mean(txns.select("county_norm", "week_start", "price"), "agri_price")
+    return panel.price_panel(cov, tgt, feeds.target_counties(t.template))
+
+
 def panel_as_of(t: Tables, loaded_by: dt.datetime | None) -> DataFrame:
     """The price panel built from feed rows loaded at or before ``loaded_by`` (all if None)."""
-    market, trader = t.market, t.trader
-    if loaded_by is not None:
-        market = market.where(F.col("loaded_at") <= F.lit(loaded_by))
-        trader = trader.where(F.col("loaded_at") <= F.lit(loaded_by))
-    return panel.price_panel(
-        feeds.weekly_covariate_price(market, t.template),
-        feeds.weekly_target_price(trader, t.template),
-        feeds.target_counties(t.template),
-    )
+    sums, txns = weekly_state(t, None, loaded_by)
+    return panel_from_state(t, sums, txns)
 
 
 def _same(a: Column, b: Column, rel: float = 1e-9) -> Column:
@@ -60,22 +81,35 @@ def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return j.select(*KEYS, change.alias("change"), *VALUES).where(F.col("change").isNotNull())
 
 
+def _store(t: Tables, state_dir: str, sums: DataFrame, txns: DataFrame, loaded_by: dt.datetime) -> DataFrame:
+    spark = t.spark
+    sums = replace_table(sums, f"{state_dir}/weekly_sums")
+    txns = replace_table(txns, f"{state_dir}/transactions")
+    stored = replace_table(panel_from_state(t, sums, txns), f"{state_dir}/panel")
+    replace_table(spark.createDataFrame([(loaded_by,)], "loaded_by timestamp"), f"{state_dir}/checkpoint")
+    return stored
+
+
 def refresh_panel(t: Tables, state_dir: str, checkpoint: dt.datetime) -> DataFrame:
     """Changes from the panel stored at ``checkpoint`` to the panel over all rows."""
     spark = t.spark
-    stored, meta = f"{state_dir}/panel", f"{state_dir}/checkpoint"
-    held = None
-    if table_exists(spark, stored) and table_exists(spark, meta):
-        held = read_table_version(spark, meta).first()["loaded_by"]
-    if held is None or held != checkpoint:
-        replace_table(panel_as_of(t, checkpoint), stored)
-        replace_table(spark.createDataFrame([(checkpoint,)], "loaded_by timestamp"), meta)
-    new = panel_as_of(t, None).checkpoint(eager=True)
-    changes = panel_changes(read_table_version(spark, stored), new).checkpoint(eager=True)
-    latest = t.market.agg(F.max("loaded_at")).first()[0]
-    replace_table(new, stored)
-    replace_table(spark.createDataFrame([(latest,)], "loaded_by timestamp"), meta)
-    return changes
+    meta = f"{state_dir}/checkpoint"
+    held = read_table_version(spark, meta).first()["loaded_by"] if table_exists(spark, meta) else None
+    if held != checkpoint:
+        sums0, txns0 = weekly_state(t, None, checkpoint)
+        _store(t, state_dir, sums0, txns0, checkpoint)
+    sums0 = read_table_version(spark, f"{state_dir}/weekly_sums")
+    txns0 = read_table_version(spark, f"{state_dir}/transactions")
+    old_panel = read_table_version(spark, f"{state_dir}/panel")
+    latest = t.market.select("loaded_at").unionByName(t.trader.select("loaded_at")).agg(F.max("loaded_at")).first()[0]
+    if latest is None or latest <= checkpoint:
+        return panel_changes(old_panel, old_panel)
+    d_sums, d_txns = weekly_state(t, checkpoint, None)
+    sums1 = sums0.unionByName(d_sums).groupBy(*KEYS).agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+    fresh = d_txns.join(txns0.select("txn_id"), "txn_id", "left_anti")
+    txns1 = txns0.unionByName(fresh.select(*txns0.columns))
+    new_panel = _store(t, state_dir, sums1, txns1, latest)
+    return panel_changes(old_panel, new_panel).checkpoint(eager=True)
 
 
 def panel_changes_since_checkpoint(
