@@ -212,7 +212,3 @@ def stacked_weekly_series(covariate: DataFrame, target: DataFrame) -> DataFrame:
         F.lit("target").alias("dataset"), KEY, WEEK, F.col("agri_price").alias("price")
     )
     return cov.unionByName(tgt)
-
-
-def key_col(c: str = KEY) -> Column:
-    return F.col(c)

@@ -22,7 +22,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -224,7 +223,3 @@ def design_matrix(rows: DataFrame, model: PriceModel) -> DataFrame:
     return scaled.select(
         KEY, "week_start", F.concat(nums, onehot).alias("features"), "label"
     )
-
-
-def vector_column_to_array(df: DataFrame, col: str) -> DataFrame:
-    return df.withColumn(col, vector_to_array(F.col(col)))
