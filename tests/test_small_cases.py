@@ -223,3 +223,12 @@ def test_fill_template_keeps_template_ids_only(spark):
     rows = spark.createDataFrame([("a", D(2025, 11, 24), 1.5), ("c", D(2025, 11, 24), 2.0)], "county string, week_start date, agr_pred double")
     got = sorted(map(tuple, fill_template(template, rows).collect()))
     assert got == [("a_Week_48", 1.5, 1.5), ("b_Week_48", 0.0, 0.0)]
+
+
+def test_raw_release_rows_vanish_under_the_commodity_filter(spark, sf001):
+    from cropcast.plans import reports
+
+    widened = reports.widened_feed_union(spark, sf001)
+    kept = feeds.commodity_filter(widened)
+    assert kept.where(F.col("week").isNotNull()).count() == 0
+    assert kept.count() == feeds.commodity_filter(widened.where(F.col("week").isNull())).count()
