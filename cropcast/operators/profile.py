@@ -153,36 +153,28 @@ def target_row_counts(market: DataFrame, trader: DataFrame, counties: DataFrame)
     )
 
 
-def dated_rows(df: DataFrame, feed: str) -> DataFrame:
-    """Rows with a usable key and date, any commodity: feed, key, day, week, loaded_at."""
-    return (
-        df.select(
-            F.lit(feed).alias("feed"),
-            normalize_key("county").alias(KEY),
-            parse_day("obs_date").alias("obs_day"),
-            "loaded_at",
-        )
-        .where(F.col(KEY).isNotNull() & F.col("obs_day").isNotNull())
-        .withColumn(WEEK, week_start("obs_day"))
-    )
-
-
 def late_arrivals(feeds: dict[str, DataFrame], grace_days: int = 13) -> DataFrame:
     """Per feed, county and week: rows landing after the week closed plus a week.
 
     A row is late when the UTC date of ``loaded_at`` is after
     ``week_start + grace_days``; only weeks with a late row are reported.
+    Rows are first counted per raw (county, date) text and landing day, so
+    keys and dates are typed once per distinct combination.
     """
+    from cropcast.operators.feeds import by_raw_texts
+
     rows = None
     for name, df in feeds.items():
-        part = dated_rows(df, name)
+        landed = df.withColumn("_landed", utc_date("loaded_at"))
+        part = by_raw_texts(landed, ["_landed"], [F.count(F.lit(1)).alias("_rows")]).withColumn(
+            "feed", F.lit(name)
+        )
         rows = part if rows is None else rows.unionByName(part)
-    landed = utc_date("loaded_at")
-    late = landed > F.date_add(F.col(WEEK), grace_days)
+    late = F.col("_landed") > F.date_add(F.col(WEEK), grace_days)
     g = rows.groupBy("feed", KEY, WEEK).agg(
-        F.count(F.when(late, 1)).alias("late_rows"),
-        F.count(F.lit(1)).alias("total_rows"),
-        F.max(F.datediff(landed, F.col("obs_day"))).cast("int").alias("max_delay_days"),
+        F.coalesce(F.sum(F.when(late, F.col("_rows"))), F.lit(0)).cast("long").alias("late_rows"),
+        F.sum("_rows").cast("long").alias("total_rows"),
+        F.max(F.datediff(F.col("_landed"), F.col("obs_day"))).cast("int").alias("max_delay_days"),
     )
     return g.where(F.col("late_rows") > 0)
 

@@ -42,10 +42,10 @@ def approx_weekly_price_quantiles(spark: SparkSession, data_dir: str, accuracy:
 def approx_reporting_days(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct (market, day) pairs per county, with exact row counts."""
     t = Tables(spark, data_dir)
-    obs = feeds.typed_observations(t.market, keep=("market_id",))
-    return obs.groupBy(KEY).agg(
+    days = feeds.by_raw_texts(t.market, ["market_id"], [F.count(F.lit(1)).alias("_rows")])
+    return days.groupBy(KEY).agg(
         F.approx_count_distinct(F.struct("market_id", "obs_day"), rsd).alias("market_days"),
-        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("_rows").cast("long").alias("n_rows"),
     )
 
 
