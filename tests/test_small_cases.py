@@ -232,3 +232,16 @@ def test_raw_release_rows_vanish_under_the_commodity_filter(spark, sf001):
     kept = feeds.commodity_filter(widened)
     assert kept.where(F.col("week").isNotNull()).count() == 0
     assert kept.count() == feeds.commodity_filter(widened.where(F.col("week").isNull())).count()
+
+
+def test_ingest_keeps_plus_quarantine_equals_input(spark, sf001, tmp_path):
+    from cropcast.plans import ingest
+
+    out = str(tmp_path / "market")
+    kept = ingest.ingest_market_feed(spark, sf001, out)
+    quarantined = ingest.read_quarantine(spark, out, ingest.MARKET_COLUMNS)
+    raw = spark.read.parquet(f"{sf001}/market_prices.parquet")
+    assert kept.count() + quarantined.count() == raw.count()
+    assert quarantined.columns == raw.columns + ["reject_reason"]
+    back = quarantined.drop("reject_reason")
+    assert back.exceptAll(raw).count() == 0
