@@ -143,3 +143,35 @@ def template_report(template: DataFrame) -> DataFrame:
         F.coalesce(F.bool_and("_zero"), F.lit(True)).alias("all_zero"),
     )
     return ok.unionByName(bad)
+
+
+def bag_price_suspects(market: DataFrame, ratio: float = 20.0, accuracy: int = 10000) -> DataFrame:
+    """White-maize market rows priced at ``ratio`` times their county-week median or more.
+
+    Feeds quote prices per kg, but a row sometimes carries the price of a
+    whole 50 or 90 kg bag, which inflates the weekly mean by an order of
+    magnitude. The week's median comes from a mergeable quantile sketch
+    (the lower middle value for groups under ``accuracy`` prices), so a busy
+    county-week is summarised map-side instead of gathered in one task; the
+    flagged rows are then found by joining the medians back on the key.
+    """
+    from cropcast.operators.feeds import commodity_filter, typed_observations
+
+    obs = typed_observations(commodity_filter(market), keep=("market_id",)).where(
+        F.col("price").isNotNull()
+    )
+    medians = obs.groupBy("county_norm", "week_start").agg(
+        F.percentile_approx("price", 0.5, accuracy).alias("week_median")
+    )
+    flagged = obs.join(medians, ["county_norm", "week_start"]).where(
+        (F.col("week_median") > 0) & (F.col("price") >= F.lit(ratio) * F.col("week_median"))
+    )
+    return flagged.select(
+        "county_norm",
+        "week_start",
+        "market_id",
+        "obs_day",
+        "price",
+        "week_median",
+        (F.col("price") / F.col("week_median")).alias("ratio"),
+    )

@@ -411,6 +411,17 @@ SELECT o.county_norm, o.week_start,
        CASE WHEN o.v IS NOT NULL THEN 0.0 ELSE b.km END AS distance_km
 FROM own o LEFT JOIN best b ON o.county_norm = b.county_norm AND o.week_start = b.week_start"""
 
+BAG_PRICE_SUSPECTS = f"""WITH o AS (
+  SELECT * FROM (
+    SELECT {_norm('county')} AS county_norm, {_monday(_day('obs_date'))} AS week_start, market_id,
+           {_day('obs_date')} AS obs_day, {_price('wholesale')} AS price
+    FROM market_prices WHERE contains(commodity_classification, 'White_Maize'))
+  WHERE county_norm IS NOT NULL AND obs_day IS NOT NULL AND price IS NOT NULL),
+m AS (SELECT county_norm, week_start, quantile_disc(price, 0.5) AS week_median FROM o GROUP BY county_norm, week_start)
+SELECT o.county_norm, o.week_start, o.market_id, o.obs_day, o.price, m.week_median, o.price / m.week_median AS ratio
+FROM o JOIN m ON o.county_norm = m.county_norm AND o.week_start = m.week_start
+WHERE m.week_median > 0 AND o.price >= 20 * m.week_median"""
+
 WIDENED_FEED_UNION = "SELECT * FROM trader_prices UNION ALL BY NAME SELECT * FROM weekly_releases"
 
 STATEMENTS = {
@@ -457,4 +468,5 @@ STATEMENTS = {
     "widened_feed_union": WIDENED_FEED_UNION,
     "release_quality_check": RELEASE_QUALITY_CHECK,
     "borrow_nearest_covariate": BORROW_NEAREST_COVARIATE,
+    "bag_price_suspects": BAG_PRICE_SUSPECTS,
 }

@@ -192,3 +192,8 @@ def widened_feed_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw release rows stacked under the raw trader feed by column name."""
     t = Tables(spark, data_dir)
     return t.trader.unionByName(t.releases, allowMissingColumns=True)
+
+
+def bag_price_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """White-maize market rows whose price looks like a bag price (20x the county-week median)."""
+    return quality.bag_price_suspects(Tables(spark, data_dir).market)
