@@ -19,6 +19,7 @@ deviations, and one coefficient per feature.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -81,6 +82,26 @@ class PriceModel:
         return out
 
 
+def _filled_moments(n: int, k: int, mean: float | None, var: float | None, median: float | None):
+    """Mean and population deviation after replacing the ``n - k`` nulls by the median.
+
+    Combines the non-null group (k values, its mean and population variance)
+    with the imputed group (n - k copies of the median) exactly, so no second
+    pass over the data is needed.
+    """
+    z = n - k
+    if k == 0:
+        return (median if median is not None else 0.0), 0.0
+    m = median if median is not None else 0.0
+    if z == 0 or (var == 0.0 and m == mean):
+        # nothing imputed, or imputed with the constant value itself: keep
+        # the exact figures so a constant column keeps a deviation of 0
+        return mean, math.sqrt(var)
+    total_mean = (k * mean + z * m) / n
+    ss = k * (var + (mean - total_mean) ** 2) + z * (m - total_mean) ** 2
+    return total_mean, math.sqrt(max(ss / n, 0.0))
+
+
 def _solve_penalties(alpha: float, l1_ratio: float, label_sd: float) -> tuple[float, float]:
     reg = alpha * l1_ratio + alpha * (1 - l1_ratio) * label_sd
     return reg, (alpha * l1_ratio / reg if reg > 0 else 0.0)
@@ -105,24 +126,23 @@ def fit_price_model(
             F.avg(LABEL).alias("ybar"),
             F.stddev_pop(LABEL).alias("ysd_pop"),
             F.stddev_samp(LABEL).alias("ysd_samp"),
+            *[F.count(c).alias(f"k{j}") for j, c in enumerate(feats)],
+            *[F.avg(c).alias(f"a{j}") for j, c in enumerate(feats)],
+            *[F.var_pop(c).alias(f"v{j}") for j, c in enumerate(feats)],
         ).first()
         n = stats["n"]
         effects_empty = spark.createDataFrame([], EFFECTS_SCHEMA)
         if n == 0:
             return PriceModel(feats, [None] * len(feats), [0.0] * len(feats), [1.0] * len(feats),
                               [0.0] * len(feats), 0.0, [], effects_empty, 0)
-        exact = exact_medians(train, feats)
+        exact = exact_medians(train, feats, counts={c: stats[f"k{j}"] for j, c in enumerate(feats)})
         medians = [exact[c] for c in feats]
         filled = [F.coalesce(F.col(c), F.lit(medians[j]).cast("double")) for j, c in enumerate(feats)]
-        moments = train.agg(
-            *[F.avg(x).alias(f"mu{j}") for j, x in enumerate(filled)],
-            *[F.stddev_pop(x).alias(f"sd{j}") for j, x in enumerate(filled)],
-        ).first()
-        means = [moments[f"mu{j}"] for j in range(len(feats))]
-        scales = [
-            (moments[f"sd{j}"] if moments[f"sd{j}"] not in (None, 0.0) else 1.0)
-            for j in range(len(feats))
-        ]
+        means, scales = [], []
+        for j in range(len(feats)):
+            mean, sd = _filled_moments(n, stats[f"k{j}"], stats[f"a{j}"], stats[f"v{j}"], medians[j])
+            means.append(mean)
+            scales.append(sd if sd not in (None, 0.0) else 1.0)
         indexer = StringIndexer(
             inputCol=KEY, outputCol="_county_idx", stringOrderType="alphabetAsc"
         ).fit(train)

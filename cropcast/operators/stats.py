@@ -1,7 +1,10 @@
 """Exact medians without gathering a column into one task.
 
-A quantile sketch (``percentile_approx``, rank error at most n/accuracy)
-brackets the two middle ranks; one pass counts the values below the
+The sketch's values at the two middle ranks are verified with one counting
+pass (a value v sits at 0-based rank k exactly when fewer than k+1 values
+are below it and more than k are at or below it); this settles the usual
+case in two small jobs. Otherwise a quantile sketch (``percentile_approx``,
+rank error at most n/accuracy) brackets the two middle ranks; one pass counts the values below the
 bracket, and only the distinct values inside it, with their counts, reach
 the Spark driver - about 4n/accuracy of them at most - to locate the exact
 middle values. All columns share each pass. If ties or sketch error leave a
@@ -14,13 +17,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def exact_medians(df: DataFrame, columns: list[str], accuracy: int = 10000) -> dict[str, float | None]:
-    """Median of the non-null values of each column (mean of the two middle values for even counts)."""
+def _verified_candidates(df: DataFrame, pending: dict[str, int], accuracy: int) -> dict[str, float]:
+    """Medians whose sketch candidates pass the exact rank check."""
+    ranks = {c: ((n - 1) // 2, n // 2) for c, n in pending.items()}
+    qs = {c: [(k + 0.5) / n for k in ranks[c]] for c, n in pending.items()}
+    cand = df.agg(*[F.percentile_approx(c, qs[c], accuracy).alias(c) for c in pending]).first().asDict()
+    checks = []
+    for c in pending:
+        for i in (0, 1):
+            v = F.lit(float(cand[c][i]))
+            checks.append(F.count(F.when(F.col(c) < v, 1)).alias(f"{c}__lt{i}"))
+            checks.append(F.count(F.when(F.col(c) <= v, 1)).alias(f"{c}__le{i}"))
+    got = df.agg(*checks).first().asDict()
+    out = {}
+    for c in pending:
+        ok = all(got[f"{c}__lt{i}"] <= ranks[c][i] < got[f"{c}__le{i}"] for i in (0, 1))
+        if ok:
+            out[c] = (float(cand[c][0]) + float(cand[c][1])) / 2.0
+    return out
+
+
+def exact_medians(
+    df: DataFrame, columns: list[str], accuracy: int = 10000, counts: dict[str, int] | None = None
+) -> dict[str, float | None]:
+    """Median of the non-null values of each column (mean of the two middle values for even counts).
+
+    ``counts`` (non-null values per column), when the caller has them from
+    another aggregate, saves a pass.
+    """
     if not columns:
         return {}
-    counts = df.agg(*[F.count(c).alias(c) for c in columns]).first().asDict()
+    if counts is None:
+        counts = df.agg(*[F.count(c).alias(c) for c in columns]).first().asDict()
     result: dict[str, float | None] = {c: None for c in columns}
     pending = {c: counts[c] for c in columns if counts[c]}
+    if pending:
+        for c, v in _verified_candidates(df, pending, accuracy).items():
+            result[c] = v
+            del pending[c]
     delta = 2.0 / accuracy
     while pending:
         qs = {}

@@ -67,3 +67,16 @@ def test_exact_medians_match_numpy(spark):
     assert got["b"] == pytest.approx(float(np.median([r[1] for r in rows])))
     assert got["c"] is None
     assert exact_medians(spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,)], "x double"), ["x"]) == {"x": 2.5}
+
+
+def test_filled_moments_match_direct_computation():
+    from cropcast.operators.model import _filled_moments
+
+    vals = [3.0, 7.5, 1.25, 9.0]
+    m, k = 5.0, len(vals)
+    filled = vals + [m] * 3
+    mean, sd = _filled_moments(len(filled), k, float(np.mean(vals)), float(np.var(vals)), m)
+    assert mean == pytest.approx(float(np.mean(filled)), rel=1e-12)
+    assert sd == pytest.approx(float(np.std(filled)), rel=1e-12)
+    assert _filled_moments(5, 3, 0.1, 0.0, 0.1) == (0.1, 0.0)
+    assert _filled_moments(3, 3, 0.1, 0.0, 0.1) == (0.1, 0.0)
