@@ -139,7 +139,7 @@ def forecast_two_steps(panel: DataFrame, model: PriceModel) -> DataFrame:
     )
     return staged.select(
         F.col(KEY).alias("county"),
-        "last_week",
+        F.col("last_week").alias("last_obs_week"),
         F.date_add("last_week", 7).alias("horizon1_date"),
         "agr_pred_h1",
         F.date_add("last_week", 14).alias("horizon2_date"),

@@ -89,3 +89,48 @@ def test_in_sample_error_blend(spark, sf001):
     assert r.blended == pytest.approx(0.5 * r.mae + 0.5 * r.rmse)
     per = forecasting.in_sample_error_by_county(spark, sf001).collect()
     assert sum(x.n for x in per) == r.n
+
+
+def test_notebook_variants_match_python(spark, sf001):
+    from cropcast.sources.tables import Tables
+
+    p = forecasting.trailing_panel_of(Tables(spark, sf001))
+    m = forecasting.notebook_model(p)
+    eff = {r.county_norm: r.effect for r in m.effects.collect()}
+
+    def step_nb(county, xs):
+        out = m.intercept + eff.get(county, 0.0)
+        for j, x in enumerate(xs):
+            v = m.medians[j] if x is None else x
+            out += m.weights[j] * (v - m.means[j]) / m.scales[j]
+        return out
+
+    panel = duck(sf001).execute(duckdb_sql.BUILD_TRAILING_PANEL).fetchall()
+    state = seeds(panel)
+    two = {r.county: r for r in forecasting.forecast_two_steps_per_county(spark, sf001).collect()}
+    assert set(two) == set(state)
+    for c, (last, (l1, l2, l3)) in state.items():
+        h1 = step_nb(c, [l1, l1, l2, l3])
+        h2 = step_nb(c, [h1, h1, l1, l2])
+        r = two[c]
+        assert r.last_obs_week == last and r.horizon1_date == last + dt.timedelta(days=7)
+        assert r.agr_pred_h1 == pytest.approx(h1, rel=1e-9) and r.agr_pred_h2 == pytest.approx(h2, rel=1e-9)
+
+    t_global = max(row[1] for row in panel)
+    expected = {}
+    for c, (_, (l1, l2, l3)) in state.items():
+        week = t_global
+        while week < END:
+            week += dt.timedelta(days=7)
+            p_ = step_nb(c, [l1, l1, l2, l3])
+            if week in TARGETS:
+                expected[f"{c}_Week_{week.isocalendar()[1]}"] = p_
+            l1, l2, l3 = p_, l1, l2
+    sub = {r.id: r for r in submission.notebook_forecast_job(spark, sf001).collect()}
+    template = {r[0]: r for r in duck(sf001).execute("SELECT * FROM forecast_template").fetchall()}
+    assert set(sub) == set(template) | set(expected)
+    for i, r in sub.items():
+        if i in expected:
+            assert r.target_rmse == pytest.approx(expected[i], rel=1e-9) and r.target_mae == r.target_rmse
+        else:
+            assert (r.target_rmse, r.target_mae) == (template[i][1], template[i][2])
