@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from compare import duck
+from compare import compare, duck
 from cropcast.plans import duckdb_sql, forecasting, submission
 
 END = dt.date(2025, 12, 1)
@@ -134,3 +134,64 @@ def test_notebook_variants_match_python(spark, sf001):
             assert r.target_rmse == pytest.approx(expected[i], rel=1e-9) and r.target_mae == r.target_rmse
         else:
             assert (r.target_rmse, r.target_mae) == (template[i][1], template[i][2])
+
+
+def test_holdout_backtest_matches_python(spark, sf001):
+    import math
+
+    from cropcast.functions.text import parse_day
+    from cropcast.operators import feeds, model, panel
+    from cropcast.plans import evaluation
+    from cropcast.plans.duckdb_sql import _ALL, _UP, _day
+    from cropcast.sources.tables import Tables
+    from pyspark.sql import functions as F
+
+    con = duck(sf001)
+    last = con.execute(duckdb_sql.WEEKLY_TARGET_PRICE.replace("SELECT * FROM tgt", "SELECT max(week_start) FROM tgt")).fetchone()[0]
+    cutoff = last - dt.timedelta(days=56)
+    for t in ("market_prices", "trader_prices"):
+        con.execute(f"CREATE VIEW {t}_cut AS SELECT * FROM {t} WHERE {_day('obs_date')} < DATE '{cutoff}'")
+    sql = duckdb_sql.BUILD_PRICE_PANEL.replace("FROM market_prices", "FROM market_prices_cut").replace(
+        "FROM trader_prices", "FROM trader_prices_cut")
+    for c in ("kamis_price", "kamis_smooth"):
+        sql = sql.replace(f"coalesce(last_value({c} IGNORE NULLS) OVER {_UP}, first_value({c} IGNORE NULLS) OVER {_ALL})",
+                          f"last_value({c} IGNORE NULLS) OVER {_UP}")
+    sql = sql.replace("ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING", "ROWS BETWEEN 2 PRECEDING AND CURRENT ROW")
+    honest = con.execute(sql).fetchall()
+
+    t = Tables(spark, sf001)
+    before = parse_day("obs_date") < F.lit(cutoff)
+    sp = panel.price_panel(feeds.weekly_covariate_price(t.market.where(before), t.template),
+                           feeds.weekly_target_price(t.trader.where(before), t.template),
+                           feeds.target_counties(t.template), centred=False, backfill=False)
+    assert not compare([tuple(r) for r in sp.collect()], honest, sp.columns)
+
+    m = model.fit_price_model(forecasting.training_rows_of(sp))
+    eff = {r.county_norm: r.effect for r in m.effects.collect()}
+
+    def step_m(county, xs):
+        out = m.intercept + eff.get(county, 0.0)
+        for j, x in enumerate(xs):
+            v = m.medians[j] if x is None else x
+            out += m.weights[j] * (v - m.means[j]) / m.scales[j]
+        return out
+
+    actual = {(c, w): v for c, w, v in con.execute(duckdb_sql.WEEKLY_TARGET_PRICE).fetchall() if v is not None}
+    t_global = max(r[1] for r in honest)
+    errs = {}
+    for c, (_, (l1, l2, l3)) in seeds(honest).items():
+        week = t_global
+        while week < cutoff + dt.timedelta(days=49):
+            week += dt.timedelta(days=7)
+            p_ = step_m(c, [l1, l1, l2, l3])
+            if week >= cutoff and (c, week) in actual:
+                errs.setdefault(c, []).append(actual[(c, week)] - p_)
+            l1, l2, l3 = p_, l1, l2
+    got = {r.county_norm: r for r in evaluation.holdout_backtest(spark, sf001).collect()}
+    assert set(got) == set(errs)
+    for c, e in errs.items():
+        mae = sum(abs(x) for x in e) / len(e)
+        rmse = math.sqrt(sum(x * x for x in e) / len(e))
+        assert got[c].n == len(e)
+        assert got[c].mae == pytest.approx(mae, rel=1e-9) and got[c].rmse == pytest.approx(rmse, rel=1e-9)
+        assert got[c].blended == pytest.approx(0.5 * mae + 0.5 * rmse, rel=1e-9)
