@@ -195,3 +195,26 @@ def test_holdout_backtest_matches_python(spark, sf001):
         assert got[c].n == len(e)
         assert got[c].mae == pytest.approx(mae, rel=1e-9) and got[c].rmse == pytest.approx(rmse, rel=1e-9)
         assert got[c].blended == pytest.approx(0.5 * mae + 0.5 * rmse, rel=1e-9)
+
+
+def test_score_against_releases_matches_python(spark, sf001, fitted):
+    import math
+
+    from cropcast.plans import evaluation
+
+    params, panel = fitted
+    t_global = max(r[1] for r in panel)
+    preds = paths(params, panel, lambda _: t_global)
+    hist = duck(sf001).execute(duckdb_sql.APPEND_WEEKLY_RELEASE).fetchall()
+    errs = {}
+    for county, week, _, price, _ in hist:
+        if price is not None and (county, week) in preds:
+            errs.setdefault(county, []).append(price - preds[(county, week)][1])
+    errs[None] = [e for v in errs.values() for e in v]
+    got = {r.county: r for r in evaluation.score_forecast_against_releases(spark, sf001).collect()}
+    assert set(got) == set(errs)
+    for c, e in errs.items():
+        mae = sum(abs(x) for x in e) / len(e)
+        rmse = math.sqrt(sum(x * x for x in e) / len(e))
+        assert got[c].n == len(e)
+        assert got[c].mae == pytest.approx(mae, rel=1e-9) and got[c].rmse == pytest.approx(rmse, rel=1e-9)
