@@ -218,3 +218,43 @@ def test_score_against_releases_matches_python(spark, sf001, fitted):
         rmse = math.sqrt(sum(x * x for x in e) / len(e))
         assert got[c].n == len(e)
         assert got[c].mae == pytest.approx(mae, rel=1e-9) and got[c].rmse == pytest.approx(rmse, rel=1e-9)
+
+
+def test_weekly_refresh_matches_python(spark, sf001):
+    from cropcast.operators.releases import as_target_observations
+    from cropcast.plans.releases import upsert_releases
+    from cropcast.sources.tables import Tables
+
+    from cropcast.plans.duckdb_sql import _day, _monday, _norm, _price
+
+    tgt_with_releases = f"""tgt AS (
+  SELECT county_norm, week_start, avg(price) AS agri_price FROM (
+    SELECT county_norm, week_start, price FROM (
+      SELECT DISTINCT txn_id, {_norm('county')} AS county_norm, {_monday(_day('obs_date'))} AS week_start,
+             {_price('wholesale')} AS price
+      FROM trader_prices WHERE contains(commodity_classification, 'White_Maize'))
+    WHERE week_start IS NOT NULL AND county_norm IN (SELECT county_norm FROM targets)
+    UNION ALL
+    SELECT county, week_start, price FROM ({duckdb_sql.APPEND_WEEKLY_RELEASE}) r
+    WHERE county IN (SELECT county_norm FROM targets))
+  GROUP BY county_norm, week_start)"""
+    sql = duckdb_sql.BUILD_PRICE_PANEL.replace(duckdb_sql.TGT, tgt_with_releases)
+    panel = duck(sf001).execute(sql).fetchall()
+
+    t = Tables(spark, sf001)
+    hist = upsert_releases(t.releases, str(__import__("tempfile").mkdtemp(prefix="hist-")))
+    sp = forecasting.price_panel_of(t, as_target_observations(hist))
+    assert not compare([tuple(r) for r in sp.collect()], panel, sp.columns)
+    m = forecasting.fitted_model(sp)
+    eff = {r.county_norm: r.effect for r in m.effects.collect()}
+    params = {"intercept": type("P", (), {"weight": m.intercept})()}
+    for j, name in enumerate(FEATS):
+        params[name] = type("P", (), {"weight": m.weights[j], "median": m.medians[j], "mean": m.means[j], "scale": m.scales[j]})()
+    for c, e in eff.items():
+        params[f"county={c}"] = type("P", (), {"weight": e})()
+    t_global = max(r[1] for r in panel)
+    expected = {f"{c}_Week_{w.isocalendar()[1]}": p for (c, w), (_, p) in paths(params, panel, lambda _: t_global).items()
+                if w in TARGETS}
+    sub = {r.id: r for r in submission.weekly_refresh_job(spark, sf001).collect()}
+    for i, r in sub.items():
+        assert r.target_rmse == pytest.approx(expected.get(i, 0.0), rel=1e-9, abs=1e-12), i
