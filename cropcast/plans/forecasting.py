@@ -109,13 +109,14 @@ def fit_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input vectors of the training rows."""
     p = price_panel_of(Tables(spark, data_dir))
-    rows = training_rows_of(p)
+    rows = training_rows_of(p).persist()
     return model.design_matrix(rows, model.fit_price_model(rows))
 
 
 def predict_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted predictions for every training row."""
-    rows = training_rows_of(price_panel_of(Tables(spark, data_dir)))
+    # training rows are county-weeks: small, and read by the fit and the prediction
+    rows = training_rows_of(price_panel_of(Tables(spark, data_dir))).persist()
     m = model.fit_price_model(rows)
     return model.predict(rows, m).select("county_norm", "week_start", "agri_price", "prediction")
 
