@@ -31,12 +31,16 @@ def fit_boosted_trees(train: DataFrame, seed: int = 7):
     """
     medians = exact_medians(train, feat.NUMERIC_FEATURES)
     filled = train.fillna({c: v for c, v in medians.items() if v is not None})
+    indexer = StringIndexer(inputCol=KEY, outputCol="_county_idx", handleInvalid="keep").fit(filled)
+    # The county index is categorical; trees need a bin per category (plus
+    # the slot for unseen counties), so the bin count follows the county count.
+    bins = max(64, len(indexer.labels) + 1)
     pipe = Pipeline(
         stages=[
-            StringIndexer(inputCol=KEY, outputCol="_county_idx", handleInvalid="keep"),
+            indexer,
             VectorAssembler(inputCols=feat.NUMERIC_FEATURES + ["_county_idx"], outputCol="features"),
             GBTRegressor(featuresCol="features", labelCol="agri_price", maxIter=50, maxDepth=4,
-                         maxBins=64, seed=seed),
+                         maxBins=bins, seed=seed),
         ]
     )
     return pipe.fit(filled), medians

@@ -80,3 +80,18 @@ def test_filled_moments_match_direct_computation():
     assert sd == pytest.approx(float(np.std(filled)), rel=1e-12)
     assert _filled_moments(5, 3, 0.1, 0.0, 0.1) == (0.1, 0.0)
     assert _filled_moments(3, 3, 0.1, 0.0, 0.1) == (0.1, 0.0)
+
+
+def test_boosted_trees_fit_with_many_counties(spark):
+    import random
+
+    from cropcast.plans.alternatives import fit_boosted_trees
+
+    rnd = random.Random(5)
+    rows = [(f"c{i % 150}", *(rnd.uniform(10, 60) for _ in range(4)), rnd.uniform(10, 60)) for i in range(900)]
+    df = spark.createDataFrame(
+        rows,
+        "county_norm string, kamis_smooth double, kamis_smooth_lag1 double, kamis_smooth_lag2 double, kamis_smooth_lag3 double, agri_price double",
+    )
+    pipe, medians = fit_boosted_trees(df)
+    assert pipe.transform(df).count() == 900 and set(medians) == {"kamis_smooth", "kamis_smooth_lag1", "kamis_smooth_lag2", "kamis_smooth_lag3"}
