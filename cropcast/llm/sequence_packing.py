@@ -22,6 +22,10 @@ from cropcast.llm.shared import read_input
 from cropcast.llm.token_ids import TextEncoder, default_vocabulary
 
 
+#: Documents that are tokenised, sorted and written together.
+SLICE = 1000
+
+
 class OpenSequences:
     """Open sequences of ``capacity`` tokens, at most ``most`` of them, numbered from ``first``."""
 
@@ -79,7 +83,7 @@ def pack_documents(
     but not dense. A null or empty text is its end alone. Repeated rows and
     null ids are packed like others.
 
-    Among the documents of a batch the longest pieces are placed first.
+    Among ``SLICE`` documents the longest pieces are placed first.
     ``vocabulary`` is a rank file that every executor can read; without it,
     each takes its own from ``TOKENIZER_DIR``.
     """
@@ -87,7 +91,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(vocabulary or default_vocabulary())
         space = OpenSequences(sequence_tokens, open_sequences, TaskContext.get().partitionId() << 36)
-        for batch in batches:
+        for batch in (batch.slice(k, SLICE) for batch in batches for k in range(0, batch.num_rows, SLICE)):
             pieces = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
                 ids, start = np.append(ids, np.uint32(end_id)).astype("<u4"), 0
@@ -97,7 +101,7 @@ def pack_documents(
                     start += length
             pieces.sort(key=lambda piece: -piece[3])
             placed = [(*piece[:5], *space.place(piece[3]), piece[5]) for piece in pieces]
-            arrays = [pa.array(x, kind) for x, kind in zip(zip(*placed), kinds)] or [pa.array([], kind) for kind in kinds]
+            arrays = [pa.array(x, kind) for x, kind in zip(zip(*placed), kinds)]
             yield pa.RecordBatch.from_arrays(arrays[: len(names)], names)
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"] + ["ids"] * keep_ids

@@ -31,7 +31,7 @@ class TextEncoder:
     white space are encoded whole: there the split depends on what follows.
     """
 
-    def __init__(self, vocabulary: str, max_words: int = 400_000) -> None:
+    def __init__(self, vocabulary: str, max_words: int = 200_000) -> None:
         with open(vocabulary, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._bpe = tiktoken.Encoding(
