@@ -19,8 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     empty table gives an empty result.
     """
     edges = stored(
-        edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .filter("a is not null and b is not null")
+        edges.filter("a is not null and b is not null")
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
     state = None

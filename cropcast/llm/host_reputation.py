@@ -77,29 +77,34 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     overall = suffixes.agg((F.sum("k") + 0.5) / (F.sum("n") + 1)).scalar()
-    suffixes = _shrunk(suffixes.withColumn("prior", overall)).select("suffix", F.col("mean").alias("prior"))
-    domains = _shrunk(domains.join(suffixes, "suffix")).select("domain", F.col("mean").alias("prior"))
-    return _shrunk(hosts.join(domains, "domain")).select("host", "n", "mean", "sd")
+    suffixes = _with_strength(suffixes.withColumn("prior", overall))
+    domains = _with_strength(_below(domains, suffixes, "suffix"))
+    hosts = _with_strength(_below(hosts, domains, "domain"))
+    weight = F.col("n") + F.col("m")
+    return hosts.withColumn("mean", (F.col("k") + F.col("m") * F.col("prior")) / weight).select(
+        "host", "n", "mean", F.sqrt(F.col("mean") * (1 - F.col("mean")) / (weight + 1)).alias("sd")
+    )
+
+
+def _below(groups: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
+    """Add each group's ``prior``: the posterior mean of its ``parent`` without the group's own pages."""
+    above = parents.select(parent, *[F.col(name).alias(f"parent_{name}") for name in ("n", "k", "m", "prior")])
+    bad = F.col("parent_k") - F.col("k") + F.col("parent_m") * F.col("parent_prior")
+    return groups.join(above, parent).withColumn("prior", bad / (F.col("parent_n") - F.col("n") + F.col("parent_m")))
 
 
-def _shrunk(groups: DataFrame) -> DataFrame:
-    """Add the posterior ``mean`` and ``sd`` of each group's rate, given its ``prior`` mean, ``n`` and ``k``.
+def _with_strength(groups: DataFrame) -> DataFrame:
+    """Add ``m``, the number of pages that the prior of each group's rate counts for.
 
-    The prior counts as ``m`` pages. With a variance of ``p (1 - p) / (m + 1)``
-    between groups, the moments of all groups give ``m``, held between 1 and
-    1000 pages for rates that differ wildly or not at all.
+    With a variance of ``p (1 - p) / (m + 1)`` between groups, the moments of
+    all groups give ``m``, held between 1 and 1000 pages for rates that differ
+    wildly or not at all.
     """
     p, n = F.col("prior"), F.col("n")
     spread = p * (1 - p)
     between = F.sum(n * (F.pow(F.col("k") / n - p, 2) - spread / n)) / F.sum(n * spread)
     strength = F.coalesce(1 / F.greatest(between, F.lit(1e-3)) - 1, F.lit(1.0))
-    m = F.col("m")
-    mean = (F.col("k") + m * p) / (n + m)
-    return (
-        groups.withColumn("m", groups.agg(F.greatest(strength, F.lit(1.0))).scalar())
-        .withColumn("mean", mean)
-        .withColumn("sd", F.sqrt(F.col("mean") * (1 - F.col("mean")) / (n + m + 1)))
-    )
+    return groups.withColumn("m", groups.agg(F.greatest(strength, F.lit(1.0))).scalar())
 
 
 def judge_urls(
