@@ -9,17 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters with the Unicode White_Space property, as a Java regex class:
-# tab, line feed, vertical tab, form feed, carriage return, space, next line,
-# no-break space, ogham space mark, en quad .. hair space, line separator,
-# paragraph separator, narrow no-break space, medium mathematical space,
+# Characters with the Unicode White_Space property: tab to carriage return,
+# space, next line, no-break space, ogham space mark, en quad to hair space,
+# line and paragraph separators, narrow no-break, medium mathematical and
 # ideographic space.
-WHITE_SPACE_CLASS = (
-    "[\\x{9}\\x{A}\\x{B}\\x{C}\\x{D}\\x{20}\\x{85}\\x{A0}\\x{1680}"
-    "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
-)
-EDGE_WHITE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
-# The same characters as a plain string, for trimming without a regex.
 WHITE_SPACE_CHARS = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680"
     + "".join(chr(c) for c in range(0x2000, 0x200B))
@@ -27,11 +20,11 @@ WHITE_SPACE_CHARS = (
 )
 
 # A date text: 'YYYY-MM-DD', optionally one space and a time 'HH:MM:SS'.
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 
 # A plain decimal number: optional sign, digits, at most one point, and at
 # least one digit.
-PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 
 # Separator between the county and the week number in a forecast id.
 ID_SEPARATOR = "_Week_"
@@ -66,9 +59,10 @@ def is_plain_number(c: str | Column) -> Column:
 
 
 def parse_price(c: str | Column) -> Column:
-    """A price text as a double; junk such as 'NaN', '-', '1,250' or '41.5/=' is null."""
+    """A price text as a double; junk such as 'NaN', '-', '1,250' or '41.5/=' is null, and so is a number too large for one."""
     c = _col(c)
-    return F.when(c.rlike(PLAIN_NUMBER), c.cast("double"))
+    number = F.when(c.rlike(PLAIN_NUMBER), c.cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def week_start(day: str | Column) -> Column:

@@ -17,20 +17,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropcast.functions.geo import EARTH_RADIUS_KM, haversine_km
+from cropcast.sources.storage import snapshot
 
 KEY = "county_norm"
 
 
+def _columns(w: float) -> int:
+    """How many cells of equal width, ``w`` degrees or a little more, go around the globe."""
+    return max(1, math.floor(360.0 / w))
+
+
 def _cells(lat: Column, lon: Column, w: float) -> tuple[Column, Column]:
-    n_lon = max(1, math.ceil(360.0 / w))
+    n_lon = _columns(w)
     return (
         F.floor((lat + 90.0) / w).cast("long"),
-        F.pmod(F.floor((lon + 180.0) / w).cast("long"), F.lit(n_lon)),
+        F.pmod(F.floor((lon + 180.0) * (n_lon / 360.0)).cast("long"), F.lit(n_lon)),
     )
 
 
 def _neighbour_cells(lat: Column, lon: Column, w: float) -> Column:
-    n_lon = max(1, math.ceil(360.0 / w))
+    n_lon = _columns(w)
     ci, cj = _cells(lat, lon, w)
     cells = [
         F.struct((ci + di).alias("ci"), F.pmod(cj + dj, F.lit(n_lon)).alias("cj"))
@@ -60,7 +66,7 @@ def nearest_neighbours(
     ckey: str = "ckey",
     by: tuple[str, ...] = (),
     start_deg: float | None = None,
-    growth: float = 4.0,
+    growth: float = 2.0,
 ) -> DataFrame:
     """The ``k`` nearest candidates of each query, exactly, ties broken by candidate key.
 
@@ -102,12 +108,12 @@ def nearest_neighbours(
         done_cond = F.lit(True) if final else (
             (F.col("_found") == k) & (F.col("_kth") < _bound_km(F.col("lat"), w))
         )
-        top = top.withColumn("_done", done_cond).persist()
+        top = snapshot(top.withColumn("_done", done_cond))
         results.append(top.where("_done").select(qkey, *by, "rank", ckey, "km", *extra))
         if final:
             break
         resolved = top.where("_done").select(qkey, *by).distinct()
-        pending = pending.join(resolved, [qkey, *by], "left_anti").persist()
+        pending = snapshot(pending.join(resolved, [qkey, *by], "left_anti"))
         if pending.isEmpty():
             break
         w = min(180.0, w * growth)
@@ -152,9 +158,9 @@ def present_centroids(centroids: DataFrame, market: DataFrame) -> DataFrame:
 def nearest_counties(points: DataFrame, k: int = 3) -> DataFrame:
     """Each county's ``k`` nearest other counties as ``nearest_1..k`` (null when too few)."""
     # One point per county: small, and read by every widening round.
-    pts = points.select(
-        F.col(KEY).alias("qkey"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon")
-    ).persist()
+    pts = snapshot(
+        points.select(F.col(KEY).alias("qkey"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    )
     cands = pts.withColumnRenamed("qkey", "ckey")
     nn = nearest_neighbours(pts, cands, k)
     wide = nn.groupBy("qkey").agg(
@@ -165,6 +171,31 @@ def nearest_counties(points: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def pairs_within(points: DataFrame, km: float) -> DataFrame:
+    """Ordered pairs of counties at most ``km`` apart, each with itself included: ``src``, ``dst``, ``km``.
+
+    Points lie in cubes as wide as the straight line between two points that
+    far apart, so a point meets only its own cube and those around it, also
+    across the poles and the antimeridian.
+    """
+    side = max(1.0, 2 * EARTH_RADIUS_KM * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2) * (1 + 1e-9))
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    cube = [F.floor(axis * EARTH_RADIUS_KM / side).cast("int") for axis in axes]
+    placed = points.select(KEY, "latitude", "longitude", *[c.alias(name) for c, name in zip(cube, "xyz")])
+    around = placed.select(F.col(KEY).alias("src"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), *"xyz")
+    for axis in "xyz":
+        around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
+    distance = haversine_km(F.col("_lat"), F.col("_lon"), F.col("latitude"), F.col("longitude"))
+    half = (
+        around.join(placed.withColumnRenamed(KEY, "dst"), list("xyz"))
+        .where(F.col("src") <= F.col("dst"))
+        .select("src", "dst", F.when(F.col("src") == F.col("dst"), 0.0).otherwise(distance).alias("km"))
+        .where(F.col("km") <= km)
+    )
+    return half.unionByName(half.where("src < dst").select(F.col("dst").alias("src"), F.col("src").alias("dst"), "km"))
+
+
 def borrow_nearest(
     grid: DataFrame, weekly_all: DataFrame, centroids: DataFrame, value: str = "kamis_price"
 ) -> DataFrame:
@@ -178,7 +209,7 @@ def borrow_nearest(
     have = weekly_all.where(F.col(value).isNotNull()).select(KEY, WEEK, value)
     own = grid.join(have, [KEY, WEEK], "left")
     missing = own.where(F.col(value).isNull()).select(KEY, WEEK)
-    cen = centroids.select(KEY, F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).persist()
+    cen = snapshot(centroids.select(KEY, F.col("latitude").alias("lat"), F.col("longitude").alias("lon")))
     queries = missing.join(cen, KEY).select(F.col(KEY).alias("qkey"), WEEK, "lat", "lon")
     cands = have.join(cen, KEY).select(F.col(KEY).alias("ckey"), WEEK, "lat", "lon", F.col(value).alias("_v"))
     nn = nearest_neighbours(queries, cands, 1, by=(WEEK,)).select(

@@ -35,8 +35,6 @@ KEY = "county_norm"
 LABEL = "agri_price"
 ALPHA = 0.05
 L1_RATIO = 0.2
-# Spark's normal-equation solver handles at most this many features.
-NORMAL_SOLVER_MAX_FEATURES = 4096
 
 PARAMS_SCHEMA = StructType(
     [
@@ -124,7 +122,6 @@ def fit_price_model(
         stats = train.agg(
             F.count(F.lit(1)).alias("n"),
             F.avg(LABEL).alias("ybar"),
-            F.stddev_pop(LABEL).alias("ysd_pop"),
             F.stddev_samp(LABEL).alias("ysd_samp"),
             *[F.count(c).alias(f"k{j}") for j, c in enumerate(feats)],
             *[F.avg(c).alias(f"a{j}") for j, c in enumerate(feats)],
@@ -159,8 +156,7 @@ def fit_price_model(
         ).transform(scaled)
 
         n_features = len(feats) + len(counties)
-        solver = "normal" if n_features <= NORMAL_SOLVER_MAX_FEATURES else "l-bfgs"
-        label_sd = stats["ysd_pop"] if solver == "normal" else stats["ysd_samp"]
+        label_sd = stats["ysd_samp"]
         if label_sd is None or label_sd == 0.0:
             weights = [0.0] * n_features
             intercept = float(stats["ybar"])
@@ -173,18 +169,20 @@ def fit_price_model(
                 elasticNetParam=enet,
                 standardization=False,
                 fitIntercept=True,
-                solver=solver,
+                solver="l-bfgs",
                 tol=tol,
                 maxIter=max_iter,
             )
             fitted = lr.fit(assembled)
+            if fitted.summary.totalIterations >= max_iter:
+                raise RuntimeError(f"the fit did not converge in {max_iter} iterations")
             weights = [float(v) for v in fitted.coefficients.toArray()]
             intercept = float(fitted.intercept)
         effects = spark.createDataFrame(
             list(zip(counties, weights[len(feats):])), EFFECTS_SCHEMA
         )
         return PriceModel(feats, medians, means, scales, weights[: len(feats)], intercept,
-                          counties, effects, n, {"solver": solver})
+                          counties, effects, n)
     finally:
         train.unpersist()
 

@@ -72,10 +72,14 @@ def agreement(ov: DataFrame) -> DataFrame:
         F.covar_samp("agri_price", "kamis_price").alias("_cov"),
         F.stddev_samp("agri_price").alias("_sa"),
         F.stddev_samp("kamis_price").alias("_sk"),
+        F.avg(F.abs("agri_price")).alias("_ma"),
+        F.avg(F.abs("kamis_price")).alias("_mk"),
         F.avg("diff").alias("_bias"),
         F.avg("abs_diff").alias("_mae"),
     )
-    ok = (F.col("n") > 2) & (F.col("_complete") == F.col("n")) & (F.col("_sa") > 0) & (F.col("_sk") > 0)
+    # means of a constant price differ in their last bits, so a deviation that small is none
+    varies = (F.col("_sa") > 1e-9 * F.col("_ma")) & (F.col("_sk") > 1e-9 * F.col("_mk"))
+    ok = (F.col("n") > 2) & (F.col("_complete") == F.col("n")) & varies
     corr = F.when(ok, F.try_divide(F.col("_cov"), F.col("_sa") * F.col("_sk")))
     return g.select(
         "county",

@@ -22,7 +22,7 @@ from cropcast.operators.feeds import WHITE_MAIZE
 FEED_CHECKS = ["rows", "null_county", "bad_date", "null_price", "bad_price", "other_commodity", "repeated"]
 RELEASE_CHECKS = ["rows", "bad_week", "null_county", "null_price", "price_mismatch", "repeated", "superseded"]
 
-WEEK_LABEL = r"^(\d{4})-(\d{1,2})$"
+WEEK_LABEL = r"^(\d{4})-(\d{1,2})\z"
 
 
 def _count_if(cond: Column, weight: Column) -> Column:
@@ -118,7 +118,7 @@ def template_report(template: DataFrame) -> DataFrame:
     pos = F.instr(F.col("id"), ID_SEPARATOR)
     county = F.substring_index(F.col("id"), ID_SEPARATOR, 1)
     rest = F.expr(f"substr(id, instr(id, '{ID_SEPARATOR}') + {len(ID_SEPARATOR)})")
-    num_ok = rest.rlike(r"^[1-9][0-9]?$")
+    num_ok = rest.rlike(r"^[1-9][0-9]?\z")
     week = F.when(num_ok, rest.cast("int"))
     good = (pos > 1) & num_ok & (week <= 53)
     zero = (F.col("target_rmse") == 0.0) & (F.col("target_mae") == 0.0)
@@ -145,15 +145,14 @@ def template_report(template: DataFrame) -> DataFrame:
     return ok.unionByName(bad)
 
 
-def bag_price_suspects(market: DataFrame, ratio: float = 20.0, accuracy: int = 10000) -> DataFrame:
+def bag_price_suspects(market: DataFrame, ratio: float = 20.0) -> DataFrame:
     """White-maize market rows priced at ``ratio`` times their county-week median or more.
 
     Feeds quote prices per kg, but a row sometimes carries the price of a
     whole 50 or 90 kg bag, which inflates the weekly mean by an order of
-    magnitude. The week's median comes from a mergeable quantile sketch
-    (the lower middle value for groups under ``accuracy`` prices), so a busy
-    county-week is summarised map-side instead of gathered in one task; the
-    flagged rows are then found by joining the medians back on the key.
+    magnitude. The week's median is the exact lower middle value. It keeps one
+    count for each distinct price, so a busy county-week is summarised before
+    the shuffle; the flagged rows are then found by joining the medians back.
     """
     from cropcast.operators.feeds import commodity_filter, typed_observations
 
@@ -161,7 +160,7 @@ def bag_price_suspects(market: DataFrame, ratio: float = 20.0, accuracy: int = 1
         F.col("price").isNotNull()
     )
     medians = obs.groupBy("county_norm", "week_start").agg(
-        F.percentile_approx("price", 0.5, accuracy).alias("week_median")
+        F.expr("percentile_disc(0.5) within group (order by price)").alias("week_median")
     )
     flagged = obs.join(medians, ["county_norm", "week_start"]).where(
         (F.col("week_median") > 0) & (F.col("price") >= F.lit(ratio) * F.col("week_median"))

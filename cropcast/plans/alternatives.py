@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from cropcast.operators import features as feat
 from cropcast.operators import forecast, model
 from cropcast.operators.stats import exact_medians
 from cropcast.plans import forecasting as fc
-from cropcast.sources.storage import checkpoint_root
+from cropcast.sources.storage import checkpoint_root, snapshot
 from cropcast.sources.tables import Tables
 
 KEY = "county_norm"
@@ -31,19 +31,15 @@ def fit_boosted_trees(train: DataFrame, seed: int = 7):
     """
     medians = exact_medians(train, feat.NUMERIC_FEATURES)
     filled = train.fillna({c: v for c, v in medians.items() if v is not None})
-    indexer = StringIndexer(inputCol=KEY, outputCol="_county_idx", handleInvalid="keep").fit(filled)
-    # The county index is categorical; trees need a bin per category (plus
-    # the slot for unseen counties), so the bin count follows the county count.
-    bins = max(64, len(indexer.labels) + 1)
+    # a county enters as its mean price, a number like the others, so bins don't follow the county count
+    levels = snapshot(filled.groupBy(KEY).agg(F.avg("agri_price").alias("county_level")))
     pipe = Pipeline(
         stages=[
-            indexer,
-            VectorAssembler(inputCols=feat.NUMERIC_FEATURES + ["_county_idx"], outputCol="features"),
-            GBTRegressor(featuresCol="features", labelCol="agri_price", maxIter=50, maxDepth=4,
-                         maxBins=bins, seed=seed),
+            VectorAssembler(inputCols=[*feat.NUMERIC_FEATURES, "county_level"], outputCol="features"),
+            GBTRegressor(featuresCol="features", labelCol="agri_price", maxIter=50, maxDepth=4, maxBins=64, seed=seed),
         ]
     )
-    return pipe.fit(filled), medians
+    return pipe.fit(filled.join(levels, KEY)), medians, levels
 
 
 def boosted_tree_forecast(spark: SparkSession, data_dir: str, targets: tuple[dt.date, ...] = TARGETS) -> DataFrame:
@@ -54,13 +50,18 @@ def boosted_tree_forecast(spark: SparkSession, data_dir: str, targets: tuple[dt.
     each step's state is checkpointed so the plan stays flat.
     """
     checkpoint_root(spark)
-    p = fc.price_panel_of(Tables(spark, data_dir)).persist()
-    pipe, medians = fit_boosted_trees(fc.training_rows_of(p))
+    p = snapshot(fc.price_panel_of(Tables(spark, data_dir)))
+    pipe, medians, levels = fit_boosted_trees(fc.training_rows_of(p))
     origin = p.agg(F.max(WEEK)).first()[0]
     schema = "county string, week_start date, agr_pred double"
     if origin is None or origin >= max(targets):
         return spark.createDataFrame([], schema)
-    state = forecast.seed_state(p).select(KEY, "lag1", "lag2", "lag3")
+    overall = levels.agg(F.avg("county_level")).scalar()
+    state = (
+        forecast.seed_state(p)
+        .join(levels, KEY, "left")
+        .select(KEY, "lag1", "lag2", "lag3", F.coalesce("county_level", overall).alias("county_level"))
+    )
     steps = (max(targets) - origin).days // 7
     out = []
     for k in range(1, steps + 1):
@@ -68,13 +69,13 @@ def boosted_tree_forecast(spark: SparkSession, data_dir: str, targets: tuple[dt.
             KEY,
             *[F.coalesce(F.col(src), F.lit(medians[name])).alias(name)
               for name, src in zip(feat.NUMERIC_FEATURES, ["lag1", "lag1", "lag2", "lag3"])],
-            "lag1", "lag2",
+            "lag1", "lag2", "county_level",
         )
-        pred = pipe.transform(x).select(KEY, "prediction", "lag1", "lag2").checkpoint(eager=True)
+        pred = pipe.transform(x).select(KEY, "prediction", "lag1", "lag2", "county_level").checkpoint(eager=True)
         week = origin + dt.timedelta(days=7 * k)
         if week in targets:
             out.append(pred.select(F.col(KEY).alias("county"), F.lit(week).alias(WEEK), F.col("prediction").alias("agr_pred")))
-        state = pred.select(KEY, F.col("prediction").alias("lag1"), F.col("lag1").alias("lag2"), F.col("lag2").alias("lag3"))
+        state = pred.select(KEY, F.col("prediction").alias("lag1"), F.col("lag1").alias("lag2"), F.col("lag2").alias("lag3"), "county_level")
     result = out[0]
     for o in out[1:]:
         result = result.unionByName(o)
@@ -90,12 +91,15 @@ def forecast_then_map(spark: SparkSession, data_dir: str, targets: tuple[dt.date
     """Forecast the covariate on its own, then map covariate to target prices.
 
     1. A pooled elastic net of ``kamis_smooth`` on its three lags (plus county
-       effects) is rolled forward from the panel's last week to the targets.
+       effects), fitted on the weeks that the covariate feed covers, is rolled
+       forward from the last of them to the targets.
     2. A second pooled elastic net of ``agri_price`` on ``kamis_smooth`` (plus
        county effects), fitted where both are observed, maps each covariate
        forecast to a target price.
     """
-    p = fc.price_panel_of(Tables(spark, data_dir)).persist()
+    t = Tables(spark, data_dir)
+    last_seen = fc.covariate_weekly(t).where(F.col("kamis_price").isNotNull()).agg(F.max(WEEK)).first()[0]
+    p = snapshot(fc.price_panel_of(t).where(F.col(WEEK) <= F.lit(last_seen).cast("date")))
     lagged = feat.covariate_lags(p)
     lags = ["kamis_smooth_lag1", "kamis_smooth_lag2", "kamis_smooth_lag3"]
     ar_rows = lagged.where(F.col("kamis_smooth").isNotNull() & F.col("kamis_smooth_lag1").isNotNull()

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropcast.functions.metrics import error_aggregates
-from cropcast.functions.text import parse_day
+from cropcast.functions.text import normalize_key, parse_day
 from cropcast.operators import features as feat
 from cropcast.operators import feeds, forecast, model, panel
 from cropcast.plans import forecasting as fc
 from cropcast.plans.releases import history_path, upsert_releases
+from cropcast.sources.storage import snapshot
 from cropcast.sources.tables import Tables
 
 KEY = "county_norm"
@@ -42,10 +43,10 @@ def approx_weekly_price_quantiles(spark: SparkSession, data_dir: str, accuracy:
 def approx_reporting_days(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct (market, day) pairs per county, with exact row counts."""
     t = Tables(spark, data_dir)
-    days = feeds.by_raw_texts(t.market, ["market_id"], [F.count(F.lit(1)).alias("_rows")])
-    return days.groupBy(KEY).agg(
+    typed = t.market.select(normalize_key("county").alias(KEY), parse_day("obs_date").alias("obs_day"), "market_id")
+    return typed.where(F.col(KEY).isNotNull() & F.col("obs_day").isNotNull()).groupBy(KEY).agg(
         F.approx_count_distinct(F.struct("market_id", "obs_day"), rsd).alias("market_days"),
-        F.sum("_rows").cast("long").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
 
 
@@ -87,7 +88,7 @@ def holdout_backtest(
     before = parse_day("obs_date") < F.lit(cutoff)
     cov = feeds.weekly_covariate_price(t.market.where(before), t.template)
     tgt = feeds.weekly_target_price(t.trader.where(before), t.template)
-    p = panel.price_panel(cov, tgt, feeds.target_counties(t.template), centred=False, backfill=False).persist()
+    p = snapshot(panel.price_panel(cov, tgt, feeds.target_counties(t.template), centred=False, backfill=False))
     m = model.fit_price_model(fc.training_rows_of(p))
     horizon_end = cutoff + dt.timedelta(days=7 * (weeks - 1))
     preds = forecast.forecast_every_step(p, m, horizon_end).where(F.col(WEEK) >= F.lit(cutoff))
@@ -101,7 +102,7 @@ def holdout_backtest(
 def score_forecast_against_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of the forecast path against later weekly releases, per county and overall."""
     t = Tables(spark, data_dir)
-    p = fc.price_panel_of(t).persist()
+    p = snapshot(fc.price_panel_of(t))
     preds = forecast.forecast_every_step(p, fc.fitted_model(p))
     hist = upsert_releases(t.releases, history_path(spark, data_dir))
     actual = hist.where(F.col("price").isNotNull()).select("county", WEEK, "price")

@@ -7,37 +7,30 @@ summary statistics and coefficients.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropcast.operators import features as feat
 from cropcast.operators import feeds, forecast, model, panel
 from cropcast.operators.model import PriceModel
+from cropcast.sources.storage import snapshot
 from cropcast.sources.tables import Tables
 
 TARGET_WEEKS = forecast.TARGET_WEEKS
 
 
 def covariate_weekly(t: Tables) -> DataFrame:
-    """Weekly covariate means, kept in memory once computed.
+    """Weekly covariate means, computed once for the steps that read them.
 
     The result is one row per county-week, tiny next to the raw feed, and
-    every downstream step (grid bounds, densify, coverage, overlap) reads it;
-    persisting it means the raw feed is scanned once per session.
+    grid bounds, densifying and alignment all read it.
     """
-    return feeds.weekly_covariate_price(t.market, t.template).persist()
+    return snapshot(feeds.weekly_covariate_price(t.market, t.template))
 
 
 def target_weekly(t: Tables, extra: DataFrame | None = None) -> DataFrame:
-    """Weekly target means, persisted like the covariate series.
-
-    With extra observations (a release history that changes between runs)
-    the series is left unpersisted so every refresh reads the current table.
-    """
-    weekly = feeds.weekly_target_price(t.trader, t.template, extra)
-    return weekly if extra is not None else weekly.persist()
+    """Weekly target means, with extra observations if given."""
+    return snapshot(feeds.weekly_target_price(t.trader, t.template, extra))
 
 
 def price_panel_of(t: Tables, extra_target: DataFrame | None = None) -> DataFrame:
@@ -56,12 +49,7 @@ def training_rows_of(panel_df: DataFrame) -> DataFrame:
 
 def notebook_training_rows(panel_df: DataFrame) -> DataFrame:
     """Rows with the three previous smoothed covariates and the target present."""
-    lagged = feat.covariate_lags(panel_df)
-    need = ["kamis_smooth_lag1", "kamis_smooth_lag2", "kamis_smooth_lag3", "agri_price"]
-    cond = F.lit(True)
-    for c in need:
-        cond = cond & F.col(c).isNotNull()
-    return lagged.where(cond).select(*feat.TRAINING_COLUMNS)
+    return feat.training_rows(feat.covariate_lags(panel_df))
 
 
 def fitted_model(panel_df: DataFrame) -> PriceModel:
@@ -109,14 +97,14 @@ def fit_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input vectors of the training rows."""
     p = price_panel_of(Tables(spark, data_dir))
-    rows = training_rows_of(p).persist()
+    rows = snapshot(training_rows_of(p))
     return model.design_matrix(rows, model.fit_price_model(rows))
 
 
 def predict_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted predictions for every training row."""
     # training rows are county-weeks: small, and read by the fit and the prediction
-    rows = training_rows_of(price_panel_of(Tables(spark, data_dir))).persist()
+    rows = snapshot(training_rows_of(price_panel_of(Tables(spark, data_dir))))
     m = model.fit_price_model(rows)
     return model.predict(rows, m).select("county_norm", "week_start", "agri_price", "prediction")
 
@@ -144,13 +132,13 @@ def seed_forecast_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_target_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recursive forecast from the panel's last week, kept at the two target weeks."""
-    p = price_panel_of(Tables(spark, data_dir)).persist()
+    p = snapshot(price_panel_of(Tables(spark, data_dir)))
     return forecast.forecast_target_weeks(p, fitted_model(p))
 
 
 def forecast_every_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recursive step from the panel's last week through the last target week."""
-    p = price_panel_of(Tables(spark, data_dir)).persist()
+    p = snapshot(price_panel_of(Tables(spark, data_dir)))
     return forecast.forecast_every_step(p, fitted_model(p))
 
 
@@ -160,9 +148,5 @@ def notebook_model(panel_df: DataFrame) -> PriceModel:
 
 def forecast_two_steps_per_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two steps ahead from each county's own last week on the trailing panel."""
-    p = trailing_panel_of(Tables(spark, data_dir)).persist()
+    p = snapshot(trailing_panel_of(Tables(spark, data_dir)))
     return forecast.forecast_two_steps(p, notebook_model(p))
-
-
-def forecast_rows(panel_df: DataFrame, m: PriceModel, targets: tuple[dt.date, ...] = TARGET_WEEKS) -> DataFrame:
-    return forecast.forecast_target_weeks(panel_df, m, targets)

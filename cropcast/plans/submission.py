@@ -20,7 +20,7 @@ from cropcast.plans.ingest import rejection_reason
 from cropcast.plans.releases import history_path, upsert_releases
 from cropcast.operators.releases import as_target_observations
 from cropcast.sources.sinks import write_submission_csv
-from cropcast.sources.storage import shared_dir
+from cropcast.sources.storage import shared_dir, snapshot
 from cropcast.sources.tables import Tables
 
 SUBMISSION_COLUMNS = ["id", "target_rmse", "target_mae"]
@@ -86,13 +86,9 @@ def run_submission(
     """
     require_unique_ids(t.template)
     quarantine_feeds(t, out_dir, replace)
-    panel = fc.price_panel_of(t, extra_target).persist()
-    try:
-        model = fc.fitted_model(panel)
-        rows = forecast.forecast_target_weeks(panel, model)
-        return publish(fill_template(t.template, rows), out_dir, replace)
-    finally:
-        panel.unpersist()
+    panel = snapshot(fc.price_panel_of(t, extra_target))
+    rows = forecast.forecast_target_weeks(panel, fc.fitted_model(panel))
+    return publish(fill_template(t.template, rows), out_dir, replace)
 
 
 def forecast_submission_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,10 +116,6 @@ def notebook_forecast_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Trailing panel, notebook features, pooled fit, forecast spliced into the template."""
     t = Tables(spark, data_dir)
     out = out_dir or _out(spark, data_dir, "notebook_job")
-    panel = fc.trailing_panel_of(t).persist()
-    try:
-        model = fc.notebook_model(panel)
-        rows = forecast.forecast_target_weeks(panel, model)
-        return publish(splice_template(t.template, rows), out)
-    finally:
-        panel.unpersist()
+    panel = snapshot(fc.trailing_panel_of(t))
+    rows = forecast.forecast_target_weeks(panel, fc.notebook_model(panel))
+    return publish(splice_template(t.template, rows), out)

@@ -21,5 +21,5 @@ def write_submission_csv(submission: DataFrame, path: str, replace: bool = False
         F.col("target_rmse").alias(SUBMISSION_HEADER[1]),
         F.col("target_mae").alias(SUBMISSION_HEADER[2]),
     )
-    out.coalesce(1).write.mode("overwrite" if replace else "errorifexists").option("header", True).csv(path)
+    out.repartition(1).write.mode("overwrite" if replace else "errorifexists").option("header", True).csv(path)
     return path

@@ -2,16 +2,16 @@
 
 On a cluster every executor must see the same folder, so jobs store their
 tables under the checkpoint folder the cluster names in
-``spark.checkpoint.dir``. Only when a session has none (a laptop or a test)
+``spark.checkpoint.dir``. Only when a local session has none (a laptop or a test)
 is a fresh local folder created and registered as the checkpoint folder.
 """
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -20,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a new local one only if unset."""
     root = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cropcast-")
         spark.conf.set(_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
@@ -29,3 +31,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder (not created here)."""
     return "/".join([checkpoint_root(spark), "cropcast", *parts])
+
+
+def snapshot(df: DataFrame) -> DataFrame:
+    """``df`` as it is now, computed once and kept in the checkpoint folder.
+
+    Unlike a cached table, a later query over the same files never picks it
+    up, so new files always show in new results.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

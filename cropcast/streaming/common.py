@@ -8,13 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def read_arrivals(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files landing in ``source_dir``, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+def read_arrivals(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files landing in ``source_dir``, oldest first, all new ones at once unless limited."""
+    arrivals = spark.readStream.schema(schema)
+    return (arrivals.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else arrivals).parquet(source_dir)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

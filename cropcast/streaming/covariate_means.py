@@ -25,9 +25,9 @@ def weekly_means_stream(market_stream: DataFrame, template: DataFrame) -> DataFr
 
 
 def start_weekly_covariate_means(
-    spark: SparkSession, source_dir: str, template: DataFrame, out_dir: str, available_now: bool = True
+    spark: SparkSession, source_dir: str, template: DataFrame, out_dir: str, available_now: bool = True, files_per_batch: int | None = None
 ):
-    means = weekly_means_stream(read_arrivals(spark, source_dir, MARKET_SCHEMA), template)
+    means = weekly_means_stream(read_arrivals(spark, source_dir, MARKET_SCHEMA, files_per_batch), template)
     writer = (
         means.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_dir}/_checkpoint")

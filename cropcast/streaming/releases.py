@@ -29,7 +29,7 @@ def _history_changed(before: DataFrame | None, after: DataFrame) -> bool:
 
 
 def start_release_upsert(spark: SparkSession, source_dir: str, history: str, out_dir: str,
-                         on_change=None, available_now: bool = True):
+                         on_change=None, available_now: bool = True, files_per_batch: int | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = None
         if on_change is not None and table_exists(spark, history):
@@ -40,7 +40,7 @@ def start_release_upsert(spark: SparkSession, source_dir: str, history: str, out
             on_change(after)
 
     writer = (
-        read_arrivals(spark, source_dir, RELEASES_SCHEMA)
+        read_arrivals(spark, source_dir, RELEASES_SCHEMA, files_per_batch)
         .writeStream.option("checkpointLocation", f"{out_dir}/_checkpoint")
         .foreachBatch(handle)
     )

@@ -28,8 +28,8 @@ def _sink(out_dir: str):
     return handle
 
 
-def start_trader_dedup(spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True):
-    rows = typed_trader(read_arrivals(spark, source_dir, TRADER_SCHEMA)).dropDuplicates(["txn_id"])
+def start_trader_dedup(spark: SparkSession, source_dir: str, out_dir: str, available_now: bool = True, files_per_batch: int | None = None):
+    rows = typed_trader(read_arrivals(spark, source_dir, TRADER_SCHEMA, files_per_batch)).dropDuplicates(["txn_id"])
     writer = (
         rows.writeStream.outputMode("append")
         .option("checkpointLocation", f"{out_dir}/_checkpoint")

@@ -21,9 +21,13 @@ def kkt_violation(m, rows):
     return viol.max(), abs(r.mean())
 
 
-@pytest.mark.parametrize("max_normal", [M.NORMAL_SOLVER_MAX_FEATURES, 0])
-def test_fit_satisfies_kkt(spark, sf001, monkeypatch, max_normal):
-    monkeypatch.setattr(M, "NORMAL_SOLVER_MAX_FEATURES", max_normal)
+def test_fit_that_does_not_converge_raises(spark, sf001):
+    rows = fc.training_rows_of(fc.price_panel_of(Tables(spark, sf001)))
+    with pytest.raises(RuntimeError, match="converge"):
+        M.fit_price_model(rows, max_iter=2)
+
+
+def test_fit_satisfies_kkt(spark, sf001):
     rows = fc.training_rows_of(fc.price_panel_of(Tables(spark, sf001))).persist()
     m = M.fit_price_model(rows)
     assert m.n == rows.count() > 0
@@ -93,5 +97,5 @@ def test_boosted_trees_fit_with_many_counties(spark):
         rows,
         "county_norm string, kamis_smooth double, kamis_smooth_lag1 double, kamis_smooth_lag2 double, kamis_smooth_lag3 double, agri_price double",
     )
-    pipe, medians = fit_boosted_trees(df)
-    assert pipe.transform(df).count() == 900 and set(medians) == {"kamis_smooth", "kamis_smooth_lag1", "kamis_smooth_lag2", "kamis_smooth_lag3"}
+    pipe, medians, levels = fit_boosted_trees(df)
+    assert levels.count() == 150 and pipe.transform(df.join(levels, "county_norm")).count() == 900 and set(medians) == {"kamis_smooth", "kamis_smooth_lag1", "kamis_smooth_lag2", "kamis_smooth_lag3"}
