@@ -61,12 +61,14 @@ def fitted_model(panel_df: DataFrame) -> PriceModel:
 
 def weekly_covariate_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean white-maize market price per target county and Monday week."""
-    return covariate_weekly(Tables(spark, data_dir))
+    t = Tables(spark, data_dir)
+    return feeds.weekly_covariate_price(t.market, t.template)
 
 
 def weekly_target_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean white-maize trader price per target county and week, one vote per transaction."""
-    return target_weekly(Tables(spark, data_dir))
+    t = Tables(spark, data_dir)
+    return feeds.weekly_target_price(t.trader, t.template)
 
 
 def build_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
