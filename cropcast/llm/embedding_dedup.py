@@ -121,9 +121,10 @@ def _meetings(coded: DataFrame, classes: DataFrame, min_cosine: float, max_dista
     others = filed.select("table", "masked", "part", F.col("id").alias("other"), F.col("code").alias("other_code"))
     close = F.bit_count(F.col("code").bitwiseXOR(F.col("other_code"))) <= max_distance
     cell = ["table", "masked", "part"]
-    # a semi-join ends at the first close code, so a crowded cell costs no more than its rows
+    # a semi-join ends at the first close code, so a crowded cell costs no more than its rows; Spark would
+    # judge a broadcast by the codes' size, but each is filed 64 times
     busy = stored(
-        filed.join(others, [filed[c] == others[c] for c in cell] + [close, F.col("id") != F.col("other")], "left_semi")
+        filed.join(others.hint("merge"), [filed[c] == others[c] for c in cell] + [close, F.col("id") != F.col("other")], "left_semi")
     )
     blocks = busy.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     shards = busy.count() // SHARD + 1

@@ -1,20 +1,23 @@
-"""The n best ways to cut text into the pieces of a SentencePiece vocabulary, and back.
+"""The n best ways to cut texts into the pieces of a SentencePiece vocabulary, and back.
 
 All ways to spell a text are the paths of a lattice. One forward pass gives the
 best score up to each position (Viterbi). A search from the end then knows
 exactly how good the rest of each path can be, so it opens no path that isn't
 among the n best (Nagata, 1994).
 
-Pieces never reach over a space, so a corpus is segmented once per distinct
-word, however often the word occurs.
+No piece reaches from a word into the space after it, so words are segmented
+alone and remembered, and a document's n best follow from those of its words.
 """
 
 from __future__ import annotations
 
 import heapq
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,27 +25,40 @@ from sentencepiece import SentencePieceProcessor
 
 from cropcast.llm.shared import read_input
 
-SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
+#: How vocabulary files write a space.
+SPACE = "▁"
+#: Parts of a text over whose ends no piece may reach: words with the spaces before them, line ends, other spaces.
+PART = re.compile(r"\n| *[^ \n]+| +")
+#: Documents whose segmentations are written together.
+SLICE = 256
+
+Segmentation = tuple[float, list[int]]
 
 
 class PieceLattice:
     """Segments text by the pieces and scores of a SentencePiece model file."""
 
-    def __init__(self, model: str) -> None:
+    def __init__(self, model: str, max_words: int = 200_000) -> None:
         self._model = SentencePieceProcessor(model_file=model)
         ids = range(self._model.get_piece_size())
         normal = [k for k in ids if not (self._model.is_control(k) or self._model.is_unknown(k) or self._model.is_byte(k))]
-        self._pieces = {self._model.id_to_piece(k): (k, self._model.get_score(k)) for k in normal}
+        self._pieces = {self._model.id_to_piece(k).replace(SPACE, " "): (k, self._model.get_score(k)) for k in normal}
+        if not all(PART.fullmatch(piece) for piece in self._pieces):
+            raise ValueError(f"{model} has pieces that reach over the end of a word")
         self._longest = max(map(len, self._pieces))
         self._bytes = [self._model.piece_to_id(f"<0x{k:02X}>") for k in range(256)]
+        self._spelled = {piece_id: piece.encode() for piece, (piece_id, _) in self._pieces.items()}
+        self._spelled |= {piece_id: bytes([k]) for k, piece_id in enumerate(self._bytes)}
         self._unknown = min(score for _, score in self._pieces.values()) - 10
+        self._words: dict[tuple[str, int], list[tuple[float, bytes]]] = {}
+        self._max_words = max_words
 
-    def n_best(self, text: str, n: int) -> list[tuple[float, list[int]]]:
-        """The ``n`` best segmentations of ``text`` (spaces as ``SPACE``), best first, as scores and ids.
+    def n_best(self, text: str, n: int) -> list[Segmentation]:
+        """The ``n`` best segmentations of ``text``, best first, as scores and ids; fewer if there are fewer.
 
-        A character without a piece is spelled by its bytes. Equal scores go
-        by the ids from the end. The empty text has one, empty segmentation.
+        A character without a piece is spelled by its bytes. The order of equal
+        scores is always the same. The empty text has one, empty segmentation.
         """
         into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(len(text) + 1)]
         best = [0.0] + [float("-inf")] * len(text)
@@ -54,44 +70,116 @@ class PieceLattice:
                 spelled = tuple(self._bytes[x] for x in text[end - 1].encode())
                 into[end].append((end - 1, self._unknown, spelled))
             best[end] = max(best[start] + score for start, score, _ in into[end])
-        found, heap = [], [(-best[-1], (), len(text), 0.0)]
+        # of equally good paths the one nearest to its end goes on, or repetitive texts would open them all
+        found, heap, opened = [], [(0.0, len(text), 0, 0.0, None)], 0
         while heap and len(found) < n:
-            _, tail, at, behind = heapq.heappop(heap)
+            _, at, _, behind, tail = heapq.heappop(heap)
             if not at:
-                found.append((behind, list(tail)))
+                ids: list[int] = []
+                while tail:
+                    ids += tail[0]
+                    tail = tail[1]
+                found.append((behind, ids))
                 continue
-            for start, score, ids in into[at]:
-                heapq.heappush(heap, (-(best[start] + score + behind), ids + tail, start, score + behind))
+            for start, score, ids_here in into[at]:
+                opened += 1
+                loss = round(best[-1] - best[start] - score - behind, 6)
+                heapq.heappush(heap, (loss, start, opened, score + behind, (ids_here, tail)))
+        return found
+
+    def _word(self, word: str, n: int) -> list[tuple[float, bytes]]:
+        if (word, n) not in self._words:
+            if len(self._words) >= self._max_words:
+                self._words.clear()
+            self._words[word, n] = [(score, np.array(ids, np.int32).tobytes()) for score, ids in self.n_best(word, n)]
+        return self._words[word, n]
+
+    def encode(self, text: str, n: int) -> list[tuple[float, np.ndarray]]:
+        """The ``n`` best segmentations of a document, which gets a space before it as the vocabulary expects.
+
+        Changing the word that loses least by its second choice is better than
+        changing any other, so only the ``n - 1`` words that lose least can
+        differ from the best segmentation.
+        """
+        words = [self._word(word, n) for word in PART.findall(" " + text)]
+        second = [word[0][0] - word[1][0] if len(word) > 1 else float("inf") for word in words]
+        chosen: list[tuple[float, dict[int, int]]] = [(0.0, {})]
+        for k in heapq.nsmallest(n - 1, range(len(words)), key=second.__getitem__):
+            options = [
+                (loss + words[k][0][0] - score, changes | {k: choice} if choice else changes)
+                for loss, changes in chosen
+                for choice, (score, _) in enumerate(words[k])
+            ]
+            chosen = heapq.nsmallest(n, options, key=lambda option: option[0])
+        total, best, found = sum(word[0][0] for word in words), [word[0][1] for word in words], []
+        for loss, changes in chosen:
+            parts = best.copy()
+            for k, choice in changes.items():
+                parts[k] = words[k][choice][1]
+            found.append((total - loss, np.frombuffer(b"".join(parts), np.int32)))
         return found
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that ``ids`` spell, with ``SPACE`` as it was."""
-        names = {k: x for x, k in enumerate(self._bytes)}
-        return b"".join(bytes([names[k]]) if k in names else self._model.id_to_piece(k).encode() for k in ids).decode()
+    def decode(self, ids: Sequence[int]) -> str:
+        """The document that ``ids`` spell, without the space that ``encode`` put before it."""
+        return b"".join(map(self._spelled.__getitem__, map(int, ids))).decode()[1:]
+
+
+@lru_cache(maxsize=1)
+def _lattice(model: str) -> PieceLattice:
+    """One lattice for all tasks of a Python worker, with the words it has met."""
+    return PieceLattice(model)
+
+
+def _model_file(model: str | None) -> str:
+    return model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 
 
-def word_segmentations(docs: DataFrame, model: str | None = None, n: int = 2) -> DataFrame:
-    """The ``n`` best segmentations of every distinct word in ``docs`` (``text``).
+def encode_documents(docs: DataFrame, model: str | None = None, n: int = 2) -> DataFrame:
+    """The ``n`` best segmentations of every row of ``docs`` (``doc_id``, ``text``).
 
-    Words are runs of anything but ASCII white space. Returns ``word``,
-    ``occurrences`` and ``segmentations``, an array of ``score`` and ``ids``,
-    best first, of the word with a space before it. Null and empty texts have
-    no words. ``model`` is a file that every executor can read; without it,
-    each takes its own from ``TOKENIZER_DIR``.
+    Returns ``doc_id`` and ``segmentations``, an array of ``score`` and
+    ``ids``, best first. Whole texts are encoded, white space included, and
+    ``decode_documents`` gives them back as they were. An empty text is a
+    single space; a null text has null segmentations. Repeated rows and null
+    ids are encoded like others. ``model`` is a file that every executor can
+    read; without it, each takes its own from ``TOKENIZER_DIR``.
     """
-    words = docs.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).filter("word <> ''")
-    kind = pa.list_(pa.struct([("score", pa.float64()), ("ids", pa.list_(pa.int32()))]))
 
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = _lattice(_model_file(model))
+        for part in (batch.slice(k, SLICE) for batch in batches for k in range(0, batch.num_rows, SLICE)):
+            scores, ids, ends, counts = [], [], [0], []
+            for text in part["text"].to_pylist():
+                found = [] if text is None else lattice.encode(text, n)
+                counts.append(len(found))
+                for score, own in found:
+                    scores.append(score)
+                    ids.append(own)
+                    ends.append(ends[-1] + len(own))
+            values = pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32))
+            each = pa.StructArray.from_arrays(
+                [pa.array(scores, pa.float64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["score", "ids"]
+            )
+            starts = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.ListArray.from_arrays(starts, each)], ["doc_id", "segmentations"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    encoded = texts.mapInArrow(encode, "doc_id long, segmentations array<struct<score:double,ids:array<int>>>")
+    return encoded.withColumn("segmentations", F.when(F.size("segmentations") > 0, F.col("segmentations")))
+
+
+def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:
+    """``doc_id`` and ``text`` from rows of ``doc_id`` and ``ids``; null ids give a null text."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = _lattice(_model_file(model))
         for batch in batches:
-            found = [[{"score": a, "ids": b} for a, b in lattice.n_best(SPACE + word, n)] for word in batch["word"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], ["word", "occurrences", "segmentations"])
+            texts = [None if ids.as_py() is None else lattice.decode(ids.as_py()) for ids in batch["ids"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
 
-    counted = words.groupBy("word").agg(F.count("*").alias("occurrences"))
-    return counted.mapInArrow(segment, "word string, occurrences long, segmentations array<struct<score:double,ids:array<int>>>")
+    return encoded.select(F.col("doc_id").cast("long").alias("doc_id"), "ids").mapInArrow(decode, "doc_id long, text string")
 
 
-def document_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two best segmentations of every word in ``documents``."""
-    return word_segmentations(read_input(spark, data_dir, "documents"))
+def segmented_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two best segmentations of every document."""
+    return encode_documents(read_input(spark, data_dir, "documents"))
