@@ -7,13 +7,16 @@ among the n best (Nagata, 1994).
 
 No piece reaches from a word into the space after it, so words are segmented
 alone and remembered, and a document's n best follow from those of its words.
+Short words of one length are searched together, as arrays.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -32,14 +35,15 @@ SPACE = "▁"
 PART = re.compile(r"\n| *[^ \n]+| +")
 #: Documents whose segmentations are written together.
 SLICE = 256
-
-Segmentation = tuple[float, list[int]]
+#: Longer words are searched one by one.
+SHORT = 40
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PieceLattice:
-    """Segments text by the pieces and scores of a SentencePiece model file."""
+    """Segments text in the ``n`` best ways by the pieces and scores of a SentencePiece model file."""
 
-    def __init__(self, model: str, max_words: int = 200_000) -> None:
+    def __init__(self, model: str, n: int, max_words: int = 200_000) -> None:
         self._model = SentencePieceProcessor(model_file=model)
         ids = range(self._model.get_piece_size())
         normal = [k for k in ids if not (self._model.is_control(k) or self._model.is_unknown(k) or self._model.is_byte(k))]
@@ -51,10 +55,24 @@ class PieceLattice:
         self._spelled = {piece_id: piece.encode() for piece, (piece_id, _) in self._pieces.items()}
         self._spelled |= {piece_id: bytes([k]) for k, piece_id in enumerate(self._bytes)}
         self._unknown = min(score for _, score in self._pieces.values()) - 10
-        self._words: dict[tuple[str, int], list[tuple[float, bytes]]] = {}
-        self._max_words = max_words
-
-    def n_best(self, text: str, n: int) -> list[Segmentation]:
+        self._n, self._max_words = n, max_words
+        # each word's losses against its best score, that score, and the ids as bytes
+        self._words: dict[str, tuple[float, list[float], list[bytes]]] = {}
+        keys = np.array([self._key(piece) for piece in self._pieces], np.uint64)
+        order = np.argsort(keys)
+        self._keys = keys[order]
+        self._ids, self._scores = (np.array(x)[order] for x in zip(*self._pieces.values()))
+        self._likely = np.zeros(1 << 20, bool)
+        self._likely[keys >> np.uint64(44)] = True
+
+    @staticmethod
+    def _key(piece: str) -> int:
+        key = 0
+        for character in piece:
+            key = (key + ord(character) + 1) * int(_FACTOR) % 2**64
+        return key
+
+    def n_best(self, text: str) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations of ``text``, best first, as scores and ids; fewer if there are fewer.
 
         A character without a piece is spelled by its bytes. The order of equal
@@ -72,7 +90,7 @@ class PieceLattice:
             best[end] = max(best[start] + score for start, score, _ in into[end])
         # of equally good paths the one nearest to its end goes on, or repetitive texts would open them all
         found, heap, opened = [], [(0.0, len(text), 0, 0.0, None)], 0
-        while heap and len(found) < n:
+        while heap and len(found) < self._n:
             _, at, _, behind, tail = heapq.heappop(heap)
             if not at:
                 ids: list[int] = []
@@ -87,37 +105,108 @@ class PieceLattice:
                 heapq.heappush(heap, (loss, start, opened, score + behind, (ids_here, tail)))
         return found
 
-    def _word(self, word: str, n: int) -> list[tuple[float, bytes]]:
-        if (word, n) not in self._words:
-            if len(self._words) >= self._max_words:
-                self._words.clear()
-            self._words[word, n] = [(score, np.array(ids, np.int32).tobytes()) for score, ids in self.n_best(word, n)]
-        return self._words[word, n]
-
-    def encode(self, text: str, n: int) -> list[tuple[float, np.ndarray]]:
-        """The ``n`` best segmentations of a document, which gets a space before it as the vocabulary expects.
-
-        Changing the word that loses least by its second choice is better than
-        changing any other, so only the ``n - 1`` words that lose least can
-        differ from the best segmentation.
+    def _learn(self, words: set[str]) -> None:
+        """Segment the ``words`` that are not known yet."""
+        if len(self._words) > self._max_words:
+            self._words.clear()
+        by_length: dict[int, list[str]] = defaultdict(list)
+        for word in words - self._words.keys():
+            by_length[len(word) if len(word) <= SHORT else 0].append(word)
+        alone = by_length.pop(0, [])
+        for length, same in by_length.items():
+            size = (1 << 20) // (length * min(length, self._longest))
+            for k in range(0, len(same), size):
+                alone += self._learn_together(same[k : k + size])
+        for word in alone:
+            found = self.n_best(word)
+            best = found[0][0]
+            self._words[word] = best, [best - x for x, _ in found], [np.array(ids, np.int32).tobytes() for _, ids in found]
+
+    def _learn_together(self, words: list[str]) -> list[str]:
+        """Segment words of one length; returns those that hold characters without a piece."""
+        length = len(words[0])
+        most, rows = min(length, self._longest), np.arange(len(words))
+        letters = np.array(words, f"U{length}").view(np.uint32).reshape(-1, length).astype(np.uint64) + np.uint64(1)
+        # of the piece of k + 1 characters that ends after position p, at [:, p, k]
+        scores, ids = np.full((len(words), length, most), -np.inf), np.zeros((len(words), length, most), np.int32)
+        keys = np.zeros_like(letters)
+        for k in range(most):
+            keys = (keys[:, : length - k] + letters[:, k:]) * _FACTOR
+            row, start = np.nonzero(self._likely[keys >> np.uint64(44)])
+            wanted = keys[row, start]
+            at = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
+            same = self._keys[at] == wanted
+            row, end, at = row[same], start[same] + k, at[same]
+            scores[row, end, k], ids[row, end, k] = self._scores[at], self._ids[at]
+        whole = np.isfinite(scores[:, :, 0]).all(axis=1)
+        scores[~whole, :, 0] = self._unknown
+        best = np.zeros((len(words), length + 1))
+        lost = []  # by taking each piece instead of the best one with the same end
+        for p in range(length):
+            reached = best[:, max(0, p + 1 - most) : p + 1][:, ::-1] + scores[:, p, : p + 1]
+            best[:, p + 1] = reached.max(axis=1)
+            lost.append(best[:, p + 1, None] - reached)
+        # Open paths from the end: what they lose in all, where they stand, and the lengths of their pieces by end.
+        # That loss is exact, so a path behind n others is never among the n best.
+        loss = np.full((len(words), self._n), np.inf)
+        loss[:, 0] = 0
+        stands = np.full(loss.shape, length)
+        taken = np.zeros((*loss.shape, length), np.int8)
+        for p in range(length - 1, -1, -1):
+            here, width = stands == p + 1, lost[p].shape[1] + 1
+            options = np.empty((*loss.shape, width))
+            options[:, :, 0] = np.where(here, np.inf, loss)
+            options[:, :, 1:] = np.where(here, loss, np.inf)[:, :, None] + lost[p][:, None, :]
+            options = options.reshape(len(words), -1)
+            chosen = np.empty(loss.shape, np.int64)
+            for k in range(self._n):
+                chosen[:, k] = options.argmin(axis=1)
+                loss[:, k] = options[rows, chosen[:, k]]
+                options[rows, chosen[:, k]] = np.inf
+            path, piece = chosen // width, chosen % width
+            stands, taken = stands[rows[:, None], path] - piece, taken[rows[:, None], path]
+            taken[:, :, p] = piece
+        row, path, end = np.nonzero(taken)
+        data = ids[row, end, taken[row, path, end] - 1].tobytes()
+        ends = (np.cumsum(np.count_nonzero(taken, axis=2)) * 4).tolist()
+        parts = [data[a:b] for a, b in zip([0, *ends], ends)]
+        for k, (word, score, losses, count) in enumerate(
+            zip(words, best[:, -1].tolist(), loss.tolist(), np.isfinite(loss).sum(axis=1).tolist())
+        ):
+            self._words[word] = score, losses[:count], parts[k * self._n : k * self._n + count]
+        return [words[k] for k in np.flatnonzero(~whole)]
+
+    def encode(self, texts: Sequence[str | None]) -> Iterator[list[tuple[float, np.ndarray]]]:
+        """The ``n`` best segmentations of each document, as scores and ids; none for null.
+
+        A document gets a space before it, as the vocabulary expects. Changing
+        the word that loses least by its second choice is better than changing
+        any other, so only the ``n - 1`` words that lose least can differ from
+        the best segmentation.
         """
-        words = [self._word(word, n) for word in PART.findall(" " + text)]
-        second = [word[0][0] - word[1][0] if len(word) > 1 else float("inf") for word in words]
-        chosen: list[tuple[float, dict[int, int]]] = [(0.0, {})]
-        for k in heapq.nsmallest(n - 1, range(len(words)), key=second.__getitem__):
-            options = [
-                (loss + words[k][0][0] - score, changes | {k: choice} if choice else changes)
-                for loss, changes in chosen
-                for choice, (score, _) in enumerate(words[k])
-            ]
-            chosen = heapq.nsmallest(n, options, key=lambda option: option[0])
-        total, best, found = sum(word[0][0] for word in words), [word[0][1] for word in words], []
-        for loss, changes in chosen:
-            parts = best.copy()
-            for k, choice in changes.items():
-                parts[k] = words[k][choice][1]
-            found.append((total - loss, np.frombuffer(b"".join(parts), np.int32)))
-        return found
+        split = [None if text is None else PART.findall(" " + text) for text in texts]
+        self._learn({word for words in split if words for word in words})
+        for text in split:
+            if text is None:
+                yield []
+                continue
+            words = list(map(self._words.__getitem__, text))
+            second = [losses[1] if len(losses) > 1 else math.inf for _, losses, _ in words]
+            chosen: list[tuple[float, dict[int, int]]] = [(0.0, {})]
+            for k in heapq.nsmallest(self._n - 1, range(len(words)), key=second.__getitem__):
+                options = [
+                    (loss + more, changes | {k: choice} if choice else changes)
+                    for loss, changes in chosen
+                    for choice, more in enumerate(words[k][1])
+                ]
+                chosen = heapq.nsmallest(self._n, options, key=lambda option: option[0])
+            total, best, found = sum(word[0] for word in words), [word[2][0] for word in words], []
+            for loss, changes in chosen:
+                parts = best.copy()
+                for k, choice in changes.items():
+                    parts[k] = words[k][2][choice]
+                found.append((total - loss, np.frombuffer(b"".join(parts), np.int32)))
+            yield found
 
     def decode(self, ids: Sequence[int]) -> str:
         """The document that ``ids`` spell, without the space that ``encode`` put before it."""
@@ -125,9 +214,9 @@ class PieceLattice:
 
 
 @lru_cache(maxsize=1)
-def _lattice(model: str) -> PieceLattice:
+def _lattice(model: str, n: int = 1) -> PieceLattice:
     """One lattice for all tasks of a Python worker, with the words it has met."""
-    return PieceLattice(model)
+    return PieceLattice(model, n)
 
 
 def _model_file(model: str | None) -> str:
@@ -146,11 +235,10 @@ def encode_documents(docs: DataFrame, model: str | None = None, n: int = 2) -> D
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = _lattice(_model_file(model))
+        lattice = _lattice(_model_file(model), n)
         for part in (batch.slice(k, SLICE) for batch in batches for k in range(0, batch.num_rows, SLICE)):
             scores, ids, ends, counts = [], [], [0], []
-            for text in part["text"].to_pylist():
-                found = [] if text is None else lattice.encode(text, n)
+            for found in lattice.encode(part["text"].to_pylist()):
                 counts.append(len(found))
                 for score, own in found:
                     scores.append(score)
