@@ -8,7 +8,8 @@ weekly sums, appends transactions not seen before (a re-sent copy of an
 old transaction is dropped by an anti join on its id), rebuilds the panel
 from the weekly state - one row per county-week, not per observation - and
 reports the county-weeks added, changed or removed. Every table is written
-as a new version and never rewritten, so a stop at any point leaves the
+as a new version and never rewritten. The checkpoint is written last and
+names the versions that belong to it, so a stop at any point leaves the
 last complete state and a rerun resumes from its checkpoint; the stored
 panel always equals a full rebuild over the rows applied so far.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from cropcast.operators import feeds, panel
 from cropcast.sources.storage import shared_dir
 from cropcast.sources.tables import Tables
-from cropcast.sources.tablestore import read_table_version, replace_table, table_exists
+from cropcast.sources.tablestore import next_version, read_table_version, replace_table, table_exists
 
 KEYS = ["county_norm", "week_start"]
 VALUES = ["kamis_price", "kamis_smooth", "agri_price"]
@@ -81,35 +82,44 @@ def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return j.select(*KEYS, change.alias("change"), *VALUES).where(F.col("change").isNotNull())
 
 
-def _store(t: Tables, state_dir: str, sums: DataFrame, txns: DataFrame, loaded_by: dt.datetime) -> DataFrame:
-    spark = t.spark
-    sums = replace_table(sums, f"{state_dir}/weekly_sums")
-    txns = replace_table(txns, f"{state_dir}/transactions")
-    stored = replace_table(panel_from_state(t, sums, txns), f"{state_dir}/panel")
-    replace_table(spark.createDataFrame([(loaded_by,)], "loaded_by timestamp"), f"{state_dir}/checkpoint")
-    return stored
+STATE_TABLES = ("weekly_sums", "transactions", "panel")
+
+
+def _store(t: Tables, state_dir: str, sums: DataFrame, txns: DataFrame, loaded_by: dt.datetime) -> None:
+    """Write the state as of ``loaded_by``; it counts once the checkpoint that names its versions is written."""
+    versions = [next_version(t.spark, f"{state_dir}/{name}") for name in STATE_TABLES]
+    sums.write.parquet(versions[0])
+    txns.write.parquet(versions[1])
+    panel_from_state(t, t.spark.read.parquet(versions[0]), t.spark.read.parquet(versions[1])).write.parquet(versions[2])
+    names = [version.rsplit("/", 1)[1] for version in versions]
+    columns = "loaded_by timestamp, " + ", ".join(f"{name} string" for name in STATE_TABLES)
+    replace_table(t.spark.createDataFrame([(loaded_by, *names)], columns), f"{state_dir}/checkpoint")
+
+
+def _state(spark: SparkSession, state_dir: str) -> tuple[dt.datetime | None, list[DataFrame]]:
+    """The time of the last complete state and its tables, in the order of ``STATE_TABLES``."""
+    if not table_exists(spark, f"{state_dir}/checkpoint"):
+        return None, []
+    row = read_table_version(spark, f"{state_dir}/checkpoint").first()
+    return row["loaded_by"], [spark.read.parquet(f"{state_dir}/{name}/{row[name]}") for name in STATE_TABLES]
 
 
 def refresh_panel(t: Tables, state_dir: str, checkpoint: dt.datetime) -> DataFrame:
     """Changes from the panel stored at ``checkpoint`` to the panel over all rows."""
-    spark = t.spark
-    meta = f"{state_dir}/checkpoint"
-    held = read_table_version(spark, meta).first()["loaded_by"] if table_exists(spark, meta) else None
+    held, tables = _state(t.spark, state_dir)
     if held != checkpoint:
-        sums0, txns0 = weekly_state(t, None, checkpoint)
-        _store(t, state_dir, sums0, txns0, checkpoint)
-    sums0 = read_table_version(spark, f"{state_dir}/weekly_sums")
-    txns0 = read_table_version(spark, f"{state_dir}/transactions")
-    old_panel = read_table_version(spark, f"{state_dir}/panel")
+        _store(t, state_dir, *weekly_state(t, None, checkpoint), checkpoint)
+        _, tables = _state(t.spark, state_dir)
+    sums0, txns0, old_panel = tables
     latest = t.market.select("loaded_at").unionByName(t.trader.select("loaded_at")).agg(F.max("loaded_at")).first()[0]
     if latest is None or latest <= checkpoint:
         return panel_changes(old_panel, old_panel)
-    d_sums, d_txns = weekly_state(t, checkpoint, None)
+    # rows that land during this run are left to the next one
+    d_sums, d_txns = weekly_state(t, checkpoint, latest)
     sums1 = sums0.unionByName(d_sums).groupBy(*KEYS).agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
     fresh = d_txns.join(txns0.select("txn_id"), "txn_id", "left_anti")
-    txns1 = txns0.unionByName(fresh.select(*txns0.columns))
-    new_panel = _store(t, state_dir, sums1, txns1, latest)
-    return panel_changes(old_panel, new_panel).checkpoint(eager=True)
+    _store(t, state_dir, sums1, txns0.unionByName(fresh.select(*txns0.columns)), latest)
+    return panel_changes(old_panel, _state(t.spark, state_dir)[1][2])
 
 
 def panel_changes_since_checkpoint(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ def history_path(spark: SparkSession, data_dir: str) -> str:
     return shared_dir(spark, "release_history", tag)
 
 
-def upsert_releases(releases: DataFrame, path: str, rejected_path: str | None = None) -> DataFrame:
+def upsert_releases(releases: DataFrame, path: str) -> DataFrame:
     """Merge conformed releases into the history at ``path``; later publications win.
 
     Rejected rows (unreadable week or no county) are written next to the
@@ -30,9 +29,7 @@ def upsert_releases(releases: DataFrame, path: str, rejected_path: str | None =
     """
     spark = releases.sparkSession
     conformed = rel.conform_releases(releases)
-    conformed.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
-        rejected_path or f"{path.rstrip('/')}_rejected/{uuid.uuid4().hex[:12]}"
-    )
+    replace_table(conformed.where(F.col("reject_reason").isNotNull()), f"{path.rstrip('/')}_rejected")
     new = rel.accepted(conformed)
     if table_exists(spark, path):
         new = read_table_version(spark, path).select(*rel.HISTORY_COLUMNS).unionByName(new)

@@ -8,7 +8,6 @@ gets 0.0.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from cropcast.operators.releases import as_target_observations
 from cropcast.sources.sinks import write_submission_csv
 from cropcast.sources.storage import shared_dir, snapshot
 from cropcast.sources.tables import Tables
+from cropcast.sources.tablestore import latest_version, next_version, replace_table
 
 SUBMISSION_COLUMNS = ["id", "target_rmse", "target_mae"]
 
@@ -53,42 +53,47 @@ def splice_template(template: DataFrame, rows: DataFrame) -> DataFrame:
     return preds.unionByName(rest)
 
 
-def quarantine_feeds(t: Tables, out_dir: str, replace: bool = False) -> None:
+def quarantine_feeds(t: Tables, out_dir: str) -> None:
     """Keep feed rows without a usable county or date, with their reason, for review."""
     for name, raw in (("market_prices", t.market), ("trader_prices", t.trader)):
-        raw.select("*", rejection_reason().alias("reject_reason")).where(
-            F.col("reject_reason").isNotNull()
-        ).write.mode("overwrite" if replace else "errorifexists").parquet(f"{out_dir}/quarantine/{name}")
+        rejected = raw.select("*", rejection_reason().alias("reject_reason")).where(F.col("reject_reason").isNotNull())
+        replace_table(rejected, f"{out_dir}/quarantine/{name}")
 
 
 def _out(spark: SparkSession, data_dir: str, job: str) -> str:
-    """A fresh output folder per run, so no run replaces another run's files."""
-    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    return shared_dir(spark, job, tag, uuid.uuid4().hex[:12])
+    """The folder to which every run of ``job`` over ``data_dir`` publishes."""
+    return shared_dir(spark, job, hashlib.sha1(data_dir.encode()).hexdigest()[:12])
 
 
-def publish(sub: DataFrame, out_dir: str, replace: bool = False) -> DataFrame:
-    """Write the submission CSV and return it as read back from the file."""
-    path = write_submission_csv(sub, f"{out_dir}/submission", replace)
-    back = sub.sparkSession.read.schema("ID string, Target_RMSE double, Target_MAE double").option(
-        "header", True
-    ).csv(path)
-    return back.toDF(*SUBMISSION_COLUMNS)
+def publish(sub: DataFrame, out_dir: str) -> DataFrame:
+    """Write the submission CSV as the newest version under ``out_dir`` and return it as read back.
 
+    Readers take the newest complete version, so a stop while publishing
+    leaves the last submission in force.
+    """
+    return _read_csv(sub.sparkSession, write_submission_csv(sub, next_version(sub.sparkSession, f"{out_dir}/submission")))
 
-def run_submission(
-    t: Tables, out_dir: str, extra_target: DataFrame | None = None, replace: bool = False
-) -> DataFrame:
-    """Validate, build, fit, forecast and publish under ``out_dir``.
 
-    ``replace`` lets a job republish over files it wrote earlier in the same
-    run (a streaming refresh); otherwise existing outputs are an error.
-    """
+def published_submission(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The submission last published under ``out_dir``."""
+    path = latest_version(spark, f"{out_dir}/submission")
+    if path is None:
+        raise FileNotFoundError(f"no submission under {out_dir}")
+    return _read_csv(spark, path)
+
+
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    columns = "ID string, Target_RMSE double, Target_MAE double"
+    return spark.read.schema(columns).option("header", True).csv(path).toDF(*SUBMISSION_COLUMNS)
+
+
+def run_submission(t: Tables, out_dir: str, extra_target: DataFrame | None = None) -> DataFrame:
+    """Validate, build, fit, forecast and publish under ``out_dir``; a later run there supersedes this one."""
     require_unique_ids(t.template)
-    quarantine_feeds(t, out_dir, replace)
+    quarantine_feeds(t, out_dir)
     panel = snapshot(fc.price_panel_of(t, extra_target))
     rows = forecast.forecast_target_weeks(panel, fc.fitted_model(panel))
-    return publish(fill_template(t.template, rows), out_dir, replace)
+    return publish(fill_template(t.template, rows), out_dir)
 
 
 def forecast_submission_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,30 +14,20 @@ from pyspark.sql import functions as F
 
 from cropcast.operators import releases as rel
 from cropcast.plans.releases import upsert_releases
+from cropcast.plans.submission import published_submission, run_submission
 from cropcast.sources.tables import RELEASES_SCHEMA, Tables
-from cropcast.sources.tablestore import read_table_version, table_exists
+from cropcast.sources.tablestore import read_table_version, replace_table, table_exists
 from cropcast.streaming.common import read_arrivals, run_to_end
 
 
-def _history_changed(before: DataFrame | None, after: DataFrame) -> bool:
-    if before is None:
-        return not after.isEmpty()
-    keys = ["county", "week_start"]
-    b = before.select(*keys, F.col("published_at").alias("_b"))
-    diff = after.join(b, keys, "left").where(F.col("_b").isNull() | (F.col("published_at") > F.col("_b")))
-    return not diff.isEmpty()
-
-
 def start_release_upsert(spark: SparkSession, source_dir: str, history: str, out_dir: str,
-                         on_change=None, available_now: bool = True, files_per_batch: int | None = None):
+                         after_batch=None, available_now: bool = True, files_per_batch: int | None = None):
+    """Merge arriving releases into ``history``; ``after_batch`` is called with the history after each batch."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = None
-        if on_change is not None and table_exists(spark, history):
-            # the committed version before this batch; versions are never rewritten
-            before = read_table_version(spark, history)
-        after = upsert_releases(batch, history, f"{out_dir}/rejected/batch={batch_id}")
-        if on_change is not None and _history_changed(before, after):
-            on_change(after)
+        after = upsert_releases(batch, history)
+        if after_batch is not None:
+            after_batch(after)
 
     writer = (
         read_arrivals(spark, source_dir, RELEASES_SCHEMA, files_per_batch)
@@ -48,29 +38,49 @@ def start_release_upsert(spark: SparkSession, source_dir: str, history: str, out
     return writer.start()
 
 
+def release_history(spark: SparkSession, history: str) -> DataFrame:
+    """The target history at ``history``; empty before the first release."""
+    if not table_exists(spark, history):
+        return rel.accepted(rel.conform_releases(spark.createDataFrame([], RELEASES_SCHEMA)))
+    return read_table_version(spark, history).select(*rel.HISTORY_COLUMNS)
+
+
 def run_release_upsert(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Apply every arrived release file; return the target history."""
     history = f"{out_dir}/history"
     run_to_end(start_release_upsert(spark, source_dir, history, out_dir))
-    return read_table_version(spark, history).select(*rel.HISTORY_COLUMNS)
+    return release_history(spark, history)
+
+
+def refresh_submission(tables: Tables, history: DataFrame, out_dir: str) -> None:
+    """Publish the submission for ``history`` under ``out_dir`` unless the last one published was made from it.
+
+    What was published is noted last. After a stop in between, the next call
+    publishes again.
+    """
+    spark, noted = tables.spark, f"{out_dir}/published_history"
+    rows, digest = history.agg(
+        F.count("*"), F.sum(F.xxhash64(*rel.HISTORY_COLUMNS).cast("decimal(38,0)")).cast("string")
+    ).first()
+    state = f"{rows}:{digest}"
+    if table_exists(spark, noted) and read_table_version(spark, noted).first()["state"] == state:
+        return
+    run_submission(tables, out_dir, rel.as_target_observations(history))
+    replace_table(spark.createDataFrame([(state,)], "state string"), noted)
 
 
 def run_refresh_forecast(spark: SparkSession, source_dir: str, data_dir: str, out_dir: str) -> DataFrame:
     """Republish the submission after every release batch that changes history.
 
-    Feeds and template come from ``data_dir``; the published CSV under
-    ``out_dir/publish`` is overwritten on each refresh, and the last version
-    is returned.
+    Feeds and template come from ``data_dir``. Returns the submission last
+    published under ``out_dir/publish``; without any release, that of the
+    feeds alone.
     """
-    from cropcast.plans.submission import SUBMISSION_COLUMNS, run_submission
-
-    history = f"{out_dir}/history"
-    publish_dir = f"{out_dir}/publish"
-    tables = Tables(spark, data_dir)
+    history, publish_dir, tables = f"{out_dir}/history", f"{out_dir}/publish", Tables(spark, data_dir)
 
-    def refresh(hist: DataFrame) -> None:
-        run_submission(tables, publish_dir, rel.as_target_observations(hist), replace=True)
+    def refresh(after: DataFrame) -> None:
+        refresh_submission(tables, after, publish_dir)
 
-    run_to_end(start_release_upsert(spark, source_dir, history, out_dir, on_change=refresh))
-    back = spark.read.schema("ID string, Target_RMSE double, Target_MAE double").option("header", True)
-    return back.csv(f"{publish_dir}/submission").toDF(*SUBMISSION_COLUMNS)
+    run_to_end(start_release_upsert(spark, source_dir, history, out_dir, after_batch=refresh))
+    refresh(release_history(spark, history))
+    return published_submission(spark, publish_dir)
