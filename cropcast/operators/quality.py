@@ -1,7 +1,7 @@
 """Validation reports for the raw feeds, the weekly releases and the template.
 
 Each report is one aggregation. Checks that need whole-row repeats group by
-every column first and count each distinct row with its multiplicity, so the
+the row first and count each distinct one with its multiplicity, so the
 repeat count and all other checks come from the same single shuffle, and the
 map-side partial aggregate removes copies before it.
 """
@@ -29,24 +29,32 @@ def _count_if(cond: Column, weight: Column) -> Column:
     return F.coalesce(F.sum(F.when(cond, weight)), F.lit(0)).cast("long")
 
 
+def _row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's values, nulls included: equal only for rows identical in all columns."""
+    values = [F.unix_micros(c) if kind == "timestamp" else F.col(c) for c, kind in df.dtypes]
+    return F.unhex(F.sha2(F.to_json(F.array(*[v.cast("string") for v in values])), 256))
+
+
 def feed_quality(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Counts per feed and check; a row counts under every check it fails."""
+    """Counts per feed and check; a row counts under every check it fails.
+
+    Only a digest of each row and the checks it fails are shuffled, not its texts.
+    """
     out = None
     for name, df in feeds.items():
-        g = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+        failed = {
+            "null_county": normalize_key("county").isNull(),
+            "bad_date": parse_day("obs_date").isNull(),
+            "null_price": F.col("wholesale").isNull(),
+            "bad_price": F.col("wholesale").isNotNull() & ~is_plain_number("wholesale"),
+            "other_commodity": ~F.coalesce(F.col("commodity_classification").contains(WHITE_MAIZE), F.lit(False)),
+        }
+        checked = df.select(_row_digest(df).alias("_row"), *[check.alias(c) for c, check in failed.items()])
+        g = checked.groupBy("_row", *failed).agg(F.count(F.lit(1)).alias("_c"))
         c = F.col("_c")
-        county_bad = normalize_key("county").isNull()
-        date_bad = parse_day("obs_date").isNull()
-        price_null = F.col("wholesale").isNull()
-        price_bad = F.col("wholesale").isNotNull() & ~is_plain_number("wholesale")
-        other = ~F.coalesce(F.col("commodity_classification").contains(WHITE_MAIZE), F.lit(False))
         wide = g.agg(
             F.coalesce(F.sum(c), F.lit(0)).cast("long").alias("rows"),
-            _count_if(county_bad, c).alias("null_county"),
-            _count_if(date_bad, c).alias("bad_date"),
-            _count_if(price_null, c).alias("null_price"),
-            _count_if(price_bad, c).alias("bad_price"),
-            _count_if(other, c).alias("other_commodity"),
+            *[_count_if(F.col(check), c).alias(check) for check in failed],
             F.coalesce(F.sum(c - 1), F.lit(0)).cast("long").alias("repeated"),
         )
         long = wide.unpivot([], FEED_CHECKS, "check_name", "n").select(

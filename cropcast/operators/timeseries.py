@@ -114,33 +114,18 @@ def smooth_series(filled: DataFrame, centred: bool, value: str = "filled_price")
 def dense_weekly_all_series(all_series: DataFrame) -> DataFrame:
     """Gap-free weekly price per (county, commodity), carried forward between observations.
 
-    Each series spans its first to last week with a non-null mean. A null
-    commodity is a series of its own, so the join uses null-safe equality.
+    Each series spans its first to last week with a non-null mean; a null
+    commodity is a series of its own. Every observation is repeated up to the
+    week before the next one, so the weekly means are read once and joined with nothing.
     """
     keys = [KEY, "commodity_classification"]
+    until = F.date_sub(F.lead(WEEK).over(series_window(keys)), 7)
     observed = all_series.where(F.col("mean_price").isNotNull()).select(
-        *keys, WEEK, "mean_price"
-    )
-    bounds = observed.groupBy(*keys).agg(F.min(WEEK).alias("_lo"), F.max(WEEK).alias("_hi"))
-    grid = bounds.select(*keys, F.explode(mondays(F.col("_lo"), F.col("_hi"))).alias(WEEK))
-    g, o = grid.alias("g"), observed.alias("o")
-    cond = [
-        F.col(f"g.{KEY}") == F.col(f"o.{KEY}"),
-        F.col("g.commodity_classification").eqNullSafe(F.col("o.commodity_classification")),
-        F.col(f"g.{WEEK}") == F.col(f"o.{WEEK}"),
-    ]
-    joined = g.join(o, cond, "left").select(
-        F.col(f"g.{KEY}").alias(KEY),
-        F.col("g.commodity_classification").alias("commodity_classification"),
-        F.col(f"g.{WEEK}").alias(WEEK),
-        F.col("o.mean_price").alias("mean_price"),
-    )
-    return joined.select(
-        *keys,
-        WEEK,
-        forward_fill("mean_price", keys).alias("price"),
-        F.col("mean_price").isNotNull().alias("observed"),
+        *keys, F.col(WEEK).alias("_seen"), F.col("mean_price").alias("price"), F.coalesce(until, WEEK).alias("_until")
     )
+    return observed.select(
+        *keys, F.explode(mondays(F.col("_seen"), F.col("_until"))).alias(WEEK), "price", "_seen"
+    ).select(*keys, WEEK, "price", (F.col(WEEK) == F.col("_seen")).alias("observed"))
 
 
 def longest_gap(weekly: DataFrame, counties: DataFrame, value: str = "kamis_price") -> DataFrame:
