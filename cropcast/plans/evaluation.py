@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +71,18 @@ def approx_feature_medians(spark: SparkSession, data_dir: str, accuracy: int = 1
     return wide.select(stacked.alias("_r")).select("_r.feature", "_r.n", "_r.median")
 
 
+def _holdout_forecast(
+    covariate: DataFrame, target: DataFrame, counties: DataFrame, cutoff: dt.date, end: dt.date
+) -> DataFrame | None:
+    """Every step from ``cutoff`` through ``end`` by weekly means that all lie before ``cutoff``.
+
+    None when they hold no training rows. No step of the panel reads a later week.
+    """
+    p = snapshot(panel.price_panel(covariate, target, counties, centred=False, backfill=False))
+    m = model.fit_price_model(fc.training_rows_of(p))
+    return forecast.forecast_every_step(p, m, end).where(F.col(WEEK) >= F.lit(cutoff)) if m.n else None
+
+
 def holdout_backtest(
     spark: SparkSession, data_dir: str, cutoff: dt.date | None = None, weeks: int = 8
 ) -> DataFrame:
@@ -80,25 +95,79 @@ def holdout_backtest(
     """
     t = Tables(spark, data_dir)
     full_target = fc.target_weekly(t)
+    none = spark.createDataFrame([], "county_norm string, n bigint, mae double, rmse double, blended double")
     if cutoff is None:
         last = full_target.agg(F.max(WEEK)).first()[0]
         if last is None:
-            return spark.createDataFrame([], "county_norm string, n bigint, mae double, rmse double, blended double")
+            return none
         cutoff = last - dt.timedelta(days=7 * weeks)
     before = parse_day("obs_date") < F.lit(cutoff)
     cov = feeds.weekly_covariate_price(t.market.where(before), t.template)
     tgt = feeds.weekly_target_price(t.trader.where(before), t.template)
-    p = snapshot(panel.price_panel(cov, tgt, feeds.target_counties(t.template), centred=False, backfill=False))
-    m = model.fit_price_model(fc.training_rows_of(p))
     horizon_end = cutoff + dt.timedelta(days=7 * (weeks - 1))
-    preds = forecast.forecast_every_step(p, m, horizon_end).where(F.col(WEEK) >= F.lit(cutoff))
-    actual = full_target.where(F.col("agri_price").isNotNull()).select(
-        F.col(KEY).alias("county"), WEEK, "agri_price"
-    )
-    scored = preds.join(actual, ["county", WEEK])
+    preds = _holdout_forecast(cov, tgt, feeds.target_counties(t.template), cutoff, horizon_end)
+    if preds is None:
+        return none
+    scored = preds.join(_actual(full_target), ["county", WEEK])
     return scored.groupBy(F.col("county").alias(KEY)).agg(*error_aggregates("agri_price", "agr_pred"))
 
 
+def _actual(target: DataFrame) -> DataFrame:
+    return target.where(F.col("agri_price").isNotNull()).select(F.col(KEY).alias("county"), WEEK, "agri_price")
+
+
+def forecast_interval(
+    spark: SparkSession, data_dir: str, coverage: float = 0.8, weeks: int = 12, parallelism: int = 4
+) -> DataFrame:
+    """The forecast of the target weeks with the range that past forecast errors suggest.
+
+    A target week lies some weeks after the end of the panel. Each of the last
+    ``weeks`` Mondays with target prices is forecast from as far away, by a
+    model that knows only what came before. ``lower`` and ``upper`` add to the
+    forecast the quantiles of a county's ``n`` errors that hold the middle
+    ``coverage`` of them; both are null without errors. Models are fitted
+    ``parallelism`` at a time.
+    """
+    t = Tables(spark, data_dir)
+    cov, tgt = fc.covariate_weekly(t), fc.target_weekly(t)
+    counties = snapshot(feeds.target_counties(t.template))
+    p = snapshot(panel.price_panel(cov, tgt, counties))
+    origin, last = p.agg(F.max(WEEK)).first()[0], tgt.agg(F.max(WEEK)).first()[0]
+    steps = [(week - origin).days // 7 for week in forecast.TARGET_WEEKS if week > origin] if origin else []
+    past = [last - dt.timedelta(days=7 * k) for k in range(weeks)] if last else []
+    # a model with a given cutoff serves every week that lies one of the steps after it
+    wanted: dict[dt.date, list[dt.date]] = {}
+    for step in steps:
+        for week in past:
+            wanted.setdefault(week - dt.timedelta(days=7 * (step - 1)), []).append(week)
+
+    def forecast_from(cutoff: dt.date) -> DataFrame | None:
+        before = F.col(WEEK) < F.lit(cutoff)
+        found = _holdout_forecast(cov.where(before), tgt.where(before), counties, cutoff, max(wanted[cutoff]))
+        if found is None:
+            return None
+        step = (F.datediff(WEEK, F.lit(cutoff)) / 7 + 1).cast("int")
+        return found.where(F.col(WEEK).isin(wanted[cutoff])).select("county", WEEK, step.alias("step"), "agr_pred")
+
+    with ThreadPool(parallelism) as pool:
+        forecasts = [x for x in pool.map(inheritable_thread_target(spark)(forecast_from), wanted) if x is not None]
+    none = spark.createDataFrame([], f"county string, {WEEK} date, step int, agr_pred double")
+    errors = reduce(DataFrame.unionByName, forecasts, none).join(_actual(tgt), ["county", WEEK])
+    ranges = errors.groupBy("county", "step").agg(
+        F.count(F.col("agri_price") - F.col("agr_pred")).alias("n"),
+        F.percentile(F.col("agri_price") - F.col("agr_pred"), [(1 - coverage) / 2, (1 + coverage) / 2]).alias("range"),
+    )
+    ahead = forecast.forecast_every_step(p, fc.fitted_model(p)).where(F.col(WEEK).isin(*forecast.TARGET_WEEKS))
+    return ahead.join(ranges, ["county", "step"], "left").select(
+        "county",
+        WEEK,
+        "agr_pred",
+        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        (F.col("agr_pred") + F.col("range")[0]).alias("lower"),
+        (F.col("agr_pred") + F.col("range")[1]).alias("upper"),
+    )
+
+
 def score_forecast_against_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of the forecast path against later weekly releases, per county and overall."""
     t = Tables(spark, data_dir)

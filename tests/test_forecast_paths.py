@@ -258,3 +258,57 @@ def test_weekly_refresh_matches_python(spark, sf001):
     sub = {r.id: r for r in submission.weekly_refresh_job(spark, sf001).collect()}
     for i, r in sub.items():
         assert r.target_rmse == pytest.approx(expected.get(i, 0.0), rel=1e-9, abs=1e-12), i
+
+
+def test_forecast_interval_matches_python(spark, sf001):
+    """The range of each target week comes from forecasts made anew, as many weeks ahead, from feeds cut before them."""
+    import numpy as np
+
+    from cropcast.functions.text import parse_day
+    from cropcast.operators import feeds, model, panel
+    from cropcast.plans import evaluation
+    from cropcast.sources.tables import Tables
+    from pyspark.sql import functions as F
+
+    t, week, weeks = Tables(spark, sf001), dt.timedelta(days=7), 2
+    actual = {(c, w): v for c, w, v in duck(sf001).execute(duckdb_sql.WEEKLY_TARGET_PRICE).fetchall()}
+    last = max(w for _, w in actual)
+    ahead = {(r.county, r.week_start): r for r in forecasting.forecast_every_step(spark, sf001).collect() if r.week_start in TARGETS}
+    holdouts = {}
+
+    def errors(step):
+        for v in (last - k * week for k in range(weeks)):
+            cutoff = v - (step - 1) * week
+            if cutoff not in holdouts:
+                before = parse_day("obs_date") < F.lit(cutoff)
+                p = panel.price_panel(feeds.weekly_covariate_price(t.market.where(before), t.template),
+                                      feeds.weekly_target_price(t.trader.where(before), t.template),
+                                      feeds.target_counties(t.template), centred=False, backfill=False)
+                holdouts[cutoff] = [tuple(r) for r in p.collect()], model.fit_price_model(forecasting.training_rows_of(p))
+            rows, m = holdouts[cutoff]
+            effects = {r.county_norm: r.effect for r in m.effects.collect()}
+            for c, (_, levels) in seeds(rows).items():
+                at = max(r[1] for r in rows)
+                while at < v:
+                    at += week
+                    xs = [levels[0], *levels]
+                    p_ = m.intercept + effects.get(c, 0.0) + sum(
+                        m.weights[j] * ((m.medians[j] if x is None else x) - m.means[j]) / m.scales[j] for j, x in enumerate(xs))
+                    levels = (p_, *levels[:2])
+                if actual.get((c, v)) is not None:
+                    yield c, actual[(c, v)] - p_
+
+    expected = {}
+    for step in {r.step for r in ahead.values()}:
+        for c, error in errors(step):
+            expected.setdefault((c, step), []).append(error)
+    got = evaluation.forecast_interval(spark, sf001, coverage=0.5, weeks=weeks).collect()
+    assert {(r.county, r.week_start) for r in got} == set(ahead) and expected
+    for r in got:
+        a = ahead[(r.county, r.week_start)]
+        found = expected.get((r.county, a.step), [])
+        assert r.n == len(found) and r.agr_pred == pytest.approx(a.agr_pred, rel=1e-9)
+        if found:
+            assert [r.lower, r.upper] == pytest.approx(list(a.agr_pred + np.quantile(found, [0.25, 0.75])), rel=1e-6)
+        else:
+            assert r.lower is None and r.upper is None
