@@ -56,8 +56,9 @@ class PieceLattice:
         self._spelled |= {piece_id: bytes([k]) for k, piece_id in enumerate(self._bytes)}
         self._unknown = min(score for _, score in self._pieces.values()) - 10
         self._n, self._max_words = n, max_words
-        # each word's losses against its best score, that score, and the ids as bytes
-        self._words: dict[str, tuple[float, list[float], list[bytes]]] = {}
+        # each word's best score, what its second choice loses and its best ids as bytes; the losses and ids of all choices
+        self._words: dict[str, tuple[float, float, bytes]] = {}
+        self._choices: dict[str, tuple[tuple[float, ...], tuple[bytes, ...]]] = {}
         keys = np.array([self._key(piece) for piece in self._pieces], np.uint64)
         order = np.argsort(keys)
         self._keys = keys[order]
@@ -109,18 +110,23 @@ class PieceLattice:
         """Segment the ``words`` that are not known yet."""
         if len(self._words) > self._max_words:
             self._words.clear()
+            self._choices.clear()
         by_length: dict[int, list[str]] = defaultdict(list)
         for word in words - self._words.keys():
             by_length[len(word) if len(word) <= SHORT else 0].append(word)
         alone = by_length.pop(0, [])
         for length, same in by_length.items():
-            size = (1 << 20) // (length * min(length, self._longest))
+            size = (1 << 18) // (length * min(length, self._longest))
             for k in range(0, len(same), size):
                 alone += self._learn_together(same[k : k + size])
         for word in alone:
             found = self.n_best(word)
             best = found[0][0]
-            self._words[word] = best, [best - x for x, _ in found], [np.array(ids, np.int32).tobytes() for _, ids in found]
+            self._remember(word, best, [best - x for x, _ in found], [np.array(ids, np.int32).tobytes() for _, ids in found])
+
+    def _remember(self, word: str, best: float, losses: list[float], ids: list[bytes]) -> None:
+        self._words[word] = best, losses[1] if len(losses) > 1 else math.inf, ids[0]
+        self._choices[word] = tuple(losses), tuple(ids)
 
     def _learn_together(self, words: list[str]) -> list[str]:
         """Segment words of one length; returns those that hold characters without a piece."""
@@ -141,11 +147,10 @@ class PieceLattice:
         whole = np.isfinite(scores[:, :, 0]).all(axis=1)
         scores[~whole, :, 0] = self._unknown
         best = np.zeros((len(words), length + 1))
-        lost = []  # by taking each piece instead of the best one with the same end
         for p in range(length):
-            reached = best[:, max(0, p + 1 - most) : p + 1][:, ::-1] + scores[:, p, : p + 1]
-            best[:, p + 1] = reached.max(axis=1)
-            lost.append(best[:, p + 1, None] - reached)
+            # what a path scores by each piece that ends here
+            scores[:, p, : p + 1] += best[:, max(0, p + 1 - most) : p + 1][:, ::-1]
+            best[:, p + 1] = scores[:, p].max(axis=1)
         # Open paths from the end: what they lose in all, where they stand, and the lengths of their pieces by end.
         # That loss is exact, so a path behind n others is never among the n best.
         loss = np.full((len(words), self._n), np.inf)
@@ -153,19 +158,22 @@ class PieceLattice:
         stands = np.full(loss.shape, length)
         taken = np.zeros((*loss.shape, length), np.int8)
         for p in range(length - 1, -1, -1):
-            here, width = stands == p + 1, lost[p].shape[1] + 1
-            options = np.empty((*loss.shape, width))
-            options[:, :, 0] = np.where(here, np.inf, loss)
-            options[:, :, 1:] = np.where(here, loss, np.inf)[:, :, None] + lost[p][:, None, :]
-            options = options.reshape(len(words), -1)
-            chosen = np.empty(loss.shape, np.int64)
+            at = np.flatnonzero(((stands == p + 1) & np.isfinite(loss)).any(axis=1))
+            own, each, width = loss[at], rows[: len(at), None], min(p + 1, most) + 1
+            here = stands[at] == p + 1
+            options = np.empty((*own.shape, width))
+            options[:, :, 0] = np.where(here, np.inf, own)
+            lost = best[at, p + 1, None] - scores[at, p, : p + 1]  # by taking each piece instead of the best one
+            options[:, :, 1:] = np.where(here, own, np.inf)[:, :, None] + lost[:, None, :]
+            options = options.reshape(len(at), own.shape[1] * width)
+            chosen = np.empty(own.shape, np.int64)
             for k in range(self._n):
                 chosen[:, k] = options.argmin(axis=1)
-                loss[:, k] = options[rows, chosen[:, k]]
-                options[rows, chosen[:, k]] = np.inf
+                own[:, k] = options[each[:, 0], chosen[:, k]]
+                options[each[:, 0], chosen[:, k]] = np.inf
             path, piece = chosen // width, chosen % width
-            stands, taken = stands[rows[:, None], path] - piece, taken[rows[:, None], path]
-            taken[:, :, p] = piece
+            loss[at], stands[at], taken[at] = own, stands[at[:, None], path] - piece, taken[at[:, None], path]
+            taken[at, :, p] = piece
         row, path, end = np.nonzero(taken)
         data = ids[row, end, taken[row, path, end] - 1].tobytes()
         ends = (np.cumsum(np.count_nonzero(taken, axis=2)) * 4).tolist()
@@ -173,7 +181,7 @@ class PieceLattice:
         for k, (word, score, losses, count) in enumerate(
             zip(words, best[:, -1].tolist(), loss.tolist(), np.isfinite(loss).sum(axis=1).tolist())
         ):
-            self._words[word] = score, losses[:count], parts[k * self._n : k * self._n + count]
+            self._remember(word, score, losses[:count], parts[k * self._n : k * self._n + count])
         return [words[k] for k in np.flatnonzero(~whole)]
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[list[tuple[float, np.ndarray]]]:
@@ -190,21 +198,21 @@ class PieceLattice:
             if text is None:
                 yield []
                 continue
-            words = list(map(self._words.__getitem__, text))
-            second = [losses[1] if len(losses) > 1 else math.inf for _, losses, _ in words]
+            scores, second, best = zip(*map(self._words.__getitem__, text))
             chosen: list[tuple[float, dict[int, int]]] = [(0.0, {})]
-            for k in heapq.nsmallest(self._n - 1, range(len(words)), key=second.__getitem__):
+            for k in heapq.nsmallest(self._n - 1, range(len(text)), key=second.__getitem__):
+                losses, _ = self._choices[text[k]]
                 options = [
                     (loss + more, changes | {k: choice} if choice else changes)
                     for loss, changes in chosen
-                    for choice, more in enumerate(words[k][1])
+                    for choice, more in enumerate(losses)
                 ]
                 chosen = heapq.nsmallest(self._n, options, key=lambda option: option[0])
-            total, best, found = sum(word[0] for word in words), [word[2][0] for word in words], []
+            total, found = sum(scores), []
             for loss, changes in chosen:
-                parts = best.copy()
+                parts = list(best)
                 for k, choice in changes.items():
-                    parts[k] = words[k][2][choice]
+                    parts[k] = self._choices[text[k]][1][choice]
                 found.append((total - loss, np.frombuffer(b"".join(parts), np.int32)))
             yield found
 
