@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropcast.llm.shared import read_input, sized_broadcast, stored
+from cropcast.llm.shared import BROADCAST_ROWS, read_input, sized_broadcast, stored
 
 # A match starts where no character that could begin it stands before, or where the last match ended. With
 # possessive repeats this finds what the plain patterns find, in time that grows with the text alone.
@@ -93,9 +93,7 @@ def identifiers(text: Column) -> Column:
     return F.concat(*[of(kind) for kind in KINDS])
 
 
-def personal_data(
-    docs: DataFrame, generalise_at: float = 0.85, remove_at: float = 0.95, least_contexts: int = 2
-) -> DataFrame:
+def personal_data(docs: DataFrame, generalise_at: float = 0.85, remove_at: float = 0.95) -> DataFrame:
     """Spans of personal data in every row of ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``text_hash`` and ``spans``, an array of ``kind``,
@@ -103,10 +101,8 @@ def personal_data(
     kind and start, then the revealing terms beside them, by kind and start.
 
     A term of three letters or more counts as occurring with an identifier up
-    to ``CONTEXT`` characters away. Its disclosure is 1 if it stands nowhere
-    else and 0 if it tells nothing. Near copies of one text prove nothing: beside
-    the same identifier, the term needs ``least_contexts`` different terms both
-    before and after it.
+    to ``CONTEXT`` characters away. Its disclosure is 1 if it stands in no other
+    text and 0 if it tells nothing. Copies of a text count as one.
     Null and empty texts have no spans. Repeated rows have equal spans.
     """
     found = stored(
@@ -121,20 +117,13 @@ def personal_data(
         .select(
             "text_hash",
             F.xxhash64("x.kind", F.lower(F.when(F.col("x.kind") == "email", F.col("x.value")).otherwise(_digits(F.col("x.value"))))).alias("who"),
-            F.expr("x.terms.value").alias("around"),
-            F.posexplode("x.terms").alias("at", "term"),
+            F.explode("x.terms").alias("term"),
         )
         .select(
-            "text_hash",
-            "who",
-            F.lower("term.value").alias("term"),
-            F.col("term.start").alias("start"),
-            F.col("term.end").alias("end"),
-            F.coalesce(F.try_element_at("around", F.when(F.col("at") > 0, F.col("at")).otherwise(-F.size("around") - 1)), F.lit("")).alias("before"),
-            F.coalesce(F.try_element_at("around", F.col("at") + 2), F.lit("")).alias("after"),
+            "text_hash", "who", _term_key(F.col("term.value")).alias("term"), F.col("term.start").alias("start"), F.col("term.end").alias("end")
         )
     )
-    revealing = stored(_disclosures(docs, terms, least_contexts).filter(F.col("disclosure") >= generalise_at))
+    revealing = stored(_disclosures(docs, terms).filter(F.col("disclosure") >= generalise_at))
     verdict = F.when(F.col("disclosure") >= remove_at, REMOVED).otherwise(GENERALISED)
     more = (
         terms.join(revealing, ["term", "who"])
@@ -165,24 +154,33 @@ def _with_contexts(text: Column) -> Column:
     return F.transform(identifiers(text), surround)
 
 
-def _disclosures(docs: DataFrame, terms: DataFrame, least_contexts: int) -> DataFrame:
+def _term_key(value: Column) -> Column:
+    return F.xxhash64(F.lower(value))
+
+
+def _disclosures(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """How much of an identifier's information each term beside it gives away: ``who``, ``term``, ``disclosure``."""
-    pairs = stored(
-        terms.groupBy("who", "term")
-        .agg(
-            F.least(F.count_distinct("before"), F.count_distinct("after")).alias("contexts"),
-            F.count_distinct("text_hash", "start").alias("together"),
-        )
-        .filter(F.col("contexts") >= least_contexts)
-    )
-    known = sized_broadcast(stored(pairs.select("term").distinct()))
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0))).alias("term"))
-    counts = words.join(known, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n"))
-    total = docs.agg(F.sum(F.length("text")) / 6).scalar()  # words, at about six characters each
+    pairs = stored(terms.groupBy("who", "term").agg(F.count_distinct("text_hash").alias("together")))
+    counts, total = _texts_with(docs, pairs)
     seen = terms.groupBy("who").agg(F.count_distinct("text_hash").alias("seen"))
     information = F.log(F.greatest(total / F.col("seen"), F.lit(2.0)))
-    share = F.least(F.col("together") / F.col("n"), F.lit(1.0))
-    return pairs.join(counts, "term").join(seen, "who").select("who", "term", (1 + F.log(share) / information).alias("disclosure"))
+    disclosure = 1 + F.log(F.col("together") / F.col("n")) / information
+    return pairs.join(counts, "term").join(seen, "who").select("who", "term", disclosure.alias("disclosure"))
+
+
+def _texts_with(docs: DataFrame, terms: DataFrame) -> tuple[DataFrame, int]:
+    """In how many different texts each ``term`` of ``terms`` stands (``n``), and how many different texts there are."""
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
+    copies = stored(texts.groupBy("text_hash").agg(F.count("*").alias("copies")))
+    keys = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(_TERM), F.lit(0)), _term_key))
+    # each of n copies counts for one n-th of a text
+    words = texts.join(sized_broadcast(copies.filter("copies > 1")), "text_hash", "left").select(
+        F.explode(keys).alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("part")
+    )
+    known = stored(terms.select("term").distinct())
+    if known.count() <= BROADCAST_ROWS:  # more terms are cheaper to count than to look up
+        words = words.join(F.broadcast(known), "term", "left_semi")
+    return words.groupBy("term").agg(F.round(F.sum("part")).alias("n")), copies.count()
 
 
 def sanitised(docs: DataFrame) -> DataFrame:
