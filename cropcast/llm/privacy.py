@@ -1,6 +1,6 @@
 """Personal data in texts: identifiers by pattern, and terms that give them away.
 
-Removing an e-mail address does not help if the nickname beside it stands
+Removing an e-mail address does not help if the nickname in the same text stands
 nowhere else. Following information-theoretic sanitisation (Sanchez & Batet,
 2016), the corpus tells how strongly a term reveals an identifier: the
 pointwise mutual information of the two, as a share of all the information
@@ -12,7 +12,7 @@ Everything here is a DataFrame operation; no text leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cropcast.llm.shared import BROADCAST_ROWS, read_input, sized_broadcast, stored
@@ -31,13 +31,11 @@ REMOVED, GENERALISED = "removed", "generalised"
 PLACEHOLDERS = {**{kind: f"[{kind}]" for kind in KINDS}, REMOVED: "", GENERALISED: "[term]"}
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: Characters on each side of an identifier in which terms count as occurring with it.
-CONTEXT = 60
 _TERM = r"(?<!\p{L})\p{L}{3,}+"
 
 
-def _matches(text: Column, pattern: str, offset: Column | int = 0) -> Column:
-    """Matches of ``pattern`` as an array of ``start``, ``end`` (code points from ``offset``) and ``value``."""
+def _matches(text: Column, pattern: str) -> Column:
+    """Matches of ``pattern`` as an array of ``start``, ``end`` (code points) and ``value``."""
     parts = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value")
     )
@@ -49,7 +47,7 @@ def _matches(text: Column, pattern: str, offset: Column | int = 0) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
         return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
-    first = F.struct((F.lit(0) + offset).cast("int").alias("at"), none.alias("spans"))
+    first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
     # the last gap has no match after it
     found = F.aggregate(F.filter(parts, lambda part: part["value"].isNotNull()), first, follow, lambda state: state["spans"])
     return F.when(text.rlike(pattern), found).otherwise(none)
@@ -98,74 +96,86 @@ def personal_data(docs: DataFrame, generalise_at: float = 0.85, remove_at: float
 
     Returns ``doc_id``, ``text_hash`` and ``spans``, an array of ``kind``,
     ``start`` and ``end`` (code points, end exclusive): first identifiers, by
-    kind and start, then the revealing terms beside them, by kind and start.
+    kind and start, then the terms that reveal them, by kind and start.
 
-    A term of three letters or more counts as occurring with an identifier up
-    to ``CONTEXT`` characters away. Its disclosure is 1 if it stands in no other
-    text and 0 if it tells nothing. Copies of a text count as one.
+    A term of three letters or more occurs with all identifiers of its text. Its
+    disclosure is 1 if it stands in no text without the identifier and 0 if it
+    tells nothing. A revealing term is listed at all its places in the texts
+    with the identifier. Copies of a text count as one.
     Null and empty texts have no spans. Repeated rows have equal spans.
     """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = stored(
-        docs.select(
-            F.col("doc_id").cast("long").alias("doc_id"),
-            F.xxhash64("text").alias("text_hash"),
-            _with_contexts(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("found"),
-        )
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), text.alias("text"))
+        .withColumn("found", identifiers(F.col("text")))
+        .withColumn("text", F.when(F.size("found") > 0, F.col("text")))
     )
-    terms = stored(
-        found.select("text_hash", F.explode("found").alias("x"))
-        .select(
-            "text_hash",
-            F.xxhash64("x.kind", F.lower(F.when(F.col("x.kind") == "email", F.col("x.value")).otherwise(_digits(F.col("x.value"))))).alias("who"),
-            F.explode("x.terms").alias("term"),
-        )
-        .select(
-            "text_hash", "who", _term_key(F.col("term.value")).alias("term"), F.col("term.start").alias("start"), F.col("term.end").alias("end")
-        )
-    )
-    revealing = stored(_disclosures(docs, terms).filter(F.col("disclosure") >= generalise_at))
-    verdict = F.when(F.col("disclosure") >= remove_at, REMOVED).otherwise(GENERALISED)
+    holders = stored(found.filter("text is not null").select("text_hash", "text", "found").dropDuplicates(["text_hash"]))
+    places = stored(_term_places(holders))
+    kinds = _revealing(docs, holders, places, generalise_at, remove_at)
+    own = F.transform("found", lambda x: F.struct(x["kind"], x["start"], x["end"]))
+    # a term inside an identifier goes with it
+    before = Window.partitionBy("text_hash").orderBy("start")
     more = (
-        terms.join(revealing, ["term", "who"])
-        .groupBy("text_hash", "start", "end")
-        .agg(F.max(verdict).alias("kind"))
+        places.join(kinds, ["text_hash", "term"])
+        .select("text_hash", "kind", "start", "end", F.lit(0).alias("covered"))
+        .unionByName(holders.select("text_hash", F.inline(own)).withColumn("covered", F.col("end")))
+        .withColumn("covers", F.max("covered").over(before))
+        .filter("covered = 0 and covers < end")
         .groupBy("text_hash")
         .agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end"))).alias("more"))
     )
-    own = F.transform("found", lambda x: F.struct(x["kind"], x["start"], x["end"]))
     return found.join(more, "text_hash", "left").select(
         "doc_id", "text_hash", F.when(F.col("more").isNull(), own).otherwise(F.concat(own, "more")).alias("spans")
     )
 
 
-def _with_contexts(text: Column) -> Column:
-    """Identifiers with the ``terms`` around them; a term that the context's edge may cut is left out."""
-
-    def surround(span: Column) -> Column:
-        begin = F.greatest(span["start"] - CONTEXT, F.lit(0))
-        before = F.substring(text, begin + 1, span["start"] - begin)
-        after = F.substring(text, span["end"] + 1, F.lit(CONTEXT))
-        left = F.filter(_matches(before, _TERM, begin), lambda term: (term["start"] > begin) | (begin == 0))
-        right = F.filter(
-            _matches(after, _TERM, span["end"]), lambda term: (term["end"] < span["end"] + CONTEXT) & (term["start"] > span["end"])
-        )
-        return F.struct(span["kind"], span["start"], span["end"], span["value"], F.concat(left, right).alias("terms"))
-
-    return F.transform(identifiers(text), surround)
+def _term_places(texts: DataFrame) -> DataFrame:
+    """Where the terms of each text stand: ``text_hash``, ``term``, ``start``, ``end``."""
+    parts = F.arrays_zip(
+        F.split("text", _TERM, -1).alias("gap"), F.regexp_extract_all("text", F.lit(_TERM), F.lit(0)).alias("value")
+    )
+    so_far = Window.partitionBy("text_hash").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        texts.select("text_hash", F.posexplode(parts).alias("at", "part"))
+        .filter("part.value is not null")
+        .select("text_hash", "at", _term_key(F.col("part.value")).alias("term"), F.length("part.gap").alias("gap"), F.length("part.value").alias("size"))
+        .withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int"))
+        .select("text_hash", "term", (F.col("end") - F.col("size")).alias("start"), "end")
+    )
 
 
 def _term_key(value: Column) -> Column:
     return F.xxhash64(F.lower(value))
 
 
-def _disclosures(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """How much of an identifier's information each term beside it gives away: ``who``, ``term``, ``disclosure``."""
-    pairs = stored(terms.groupBy("who", "term").agg(F.count_distinct("text_hash").alias("together")))
-    counts, total = _texts_with(docs, pairs)
-    seen = terms.groupBy("who").agg(F.count_distinct("text_hash").alias("seen"))
+def _revealing(docs: DataFrame, holders: DataFrame, places: DataFrame, generalise_at: float, remove_at: float) -> DataFrame:
+    """The terms of each text that give away one of its identifiers: ``text_hash``, ``term``, ``kind``."""
+    value = F.when(F.col("x.kind") == "email", F.col("x.value")).otherwise(_digits(F.col("x.value")))
+    whose = stored(
+        holders.select("text_hash", F.explode("found").alias("x"))
+        .select("text_hash", F.xxhash64("x.kind", F.lower(value)).alias("who"))
+        .distinct()
+    )
+    # identifiers of the same texts are revealed by the same terms: a long list of addresses counts as one
+    spread = whose.groupBy("who").agg(F.count("*").alias("seen"), F.bit_xor("text_hash").alias("texts"))
+    groups = whose.join(spread, "who").select("text_hash", "texts", "seen").distinct()
+    counts, total = _texts_with(docs, places)
     information = F.log(F.greatest(total / F.col("seen"), F.lit(2.0)))
-    disclosure = 1 + F.log(F.col("together") / F.col("n")) / information
-    return pairs.join(counts, "term").join(seen, "who").select("who", "term", disclosure.alias("disclosure"))
+
+    def disclosure(together: Column) -> Column:
+        return 1 + F.log(together / F.col("n")) / information
+
+    # terms that stay below the limit even if they stand in all texts with the identifier are left out early
+    pairs = stored(
+        groups.join(places.select("text_hash", "term").distinct(), "text_hash")
+        .join(sized_broadcast(stored(counts)), "term")
+        .filter(disclosure(F.least("seen", "n")) >= generalise_at)
+    )
+    key = ["texts", "seen", "term"]
+    scored = pairs.groupBy(*key, "n").agg(F.count("*").alias("together")).select(*key, disclosure(F.col("together")).alias("disclosure"))
+    kind = F.when(F.col("disclosure") >= remove_at, REMOVED).otherwise(GENERALISED)
+    return pairs.join(scored.filter(F.col("disclosure") >= generalise_at), key).groupBy("text_hash", "term").agg(F.max(kind).alias("kind"))
 
 
 def _texts_with(docs: DataFrame, terms: DataFrame) -> tuple[DataFrame, int]:
@@ -208,9 +218,10 @@ def sanitised(docs: DataFrame) -> DataFrame:
         lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))),
     )
     # most texts hold nothing personal, so few spans travel to the documents
+    few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_ROWS
     return (
         docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash"))
-        .join(sized_broadcast(spans, max_rows=200_000), "text_hash", "left")
+        .join(F.broadcast(spans) if few else spans.hint("merge"), "text_hash", "left")
         .select(F.col("row").withField("text", F.when(F.col("spans").isNull(), text).otherwise(cleaned)).alias("row"))
         .select("row.*")
     )
