@@ -126,17 +126,6 @@ def _meetings(coded: DataFrame, classes: DataFrame, min_cosine: float, max_dista
     busy = stored(
         filed.join(others.hint("merge"), [filed[c] == others[c] for c in cell] + [close, F.col("id") != F.col("other")], "left_semi")
     )
-    blocks = busy.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    shards = busy.count() // SHARD + 1
-    dealt = (
-        busy.join(blocks, cell)
-        .withColumn("own", F.expr("pmod(hash(id), blocks)"))
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("pair", F.xxhash64(*cell, F.least("own", "with"), F.greatest("own", "with")))
-        .withColumn("within", F.col("own") == F.col("with"))
-        .join(classes, "id")
-        .select("pair", "table", "masked", "own", "within", "id", "code", "weight", "v", F.pmod("pair", F.lit(shards)).alias("shard"))
-    )
 
     def compare(rows: pa.Table) -> pa.Table:
         columns = {name: rows[name].to_numpy() for name in rows.column_names if name != "v"}
@@ -149,7 +138,22 @@ def _meetings(coded: DataFrame, classes: DataFrame, min_cosine: float, max_dista
         some = links > 0
         return pa.table({"id": ids[some], "links": links[some].astype(np.int64), "other": _reach(ids, a, b)[some]})
 
-    return dealt.groupBy("shard").applyInArrow(compare, "id long, links long, other long")
+    return _dealt(busy).join(classes, "id").groupBy("shard").applyInArrow(compare, "id long, links long, other long")
+
+
+def _dealt(busy: DataFrame) -> DataFrame:
+    """The rows of each cell, once for each block that theirs is compared with, in shards of about ``SHARD`` rows."""
+    cell = ["table", "masked", "part"]
+    blocks = stored(busy.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")))
+    shards = (blocks.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0) // SHARD + 1
+    return (
+        busy.join(blocks, cell)
+        .withColumn("own", F.expr("pmod(hash(id), blocks)"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("pair", F.xxhash64(*cell, F.least("own", "with"), F.greatest("own", "with")))
+        .withColumn("within", F.col("own") == F.col("with"))
+        .select("pair", "table", "masked", "own", "within", "id", "code", F.pmod("pair", F.lit(shards)).alias("shard"))
+    )
 
 
 def _linked_pairs(

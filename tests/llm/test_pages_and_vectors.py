@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from cropcast.llm import embedding_dedup
 from cropcast.llm.components import connected_components
 from cropcast.llm.embedding_dedup import near_duplicate_vectors
 from cropcast.llm.host_reputation import judge_urls
@@ -29,6 +30,14 @@ def test_rules_then_reputation(spark):
     assert unlabelled.filter("rule is null and verdict <> 'allow'").count() == 0 and unlabelled.count() == len(urls)
 
 
+def test_a_crowded_cell_is_compared_in_small_shards(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 8)
+    monkeypatch.setattr(embedding_dedup, "SHARD", 200)
+    busy = spark.range(400).selectExpr("id", "id as code", "0 as table", "0 as masked", "7L as part")
+    sizes = [r["count"] for r in embedding_dedup._dealt(busy).groupBy("shard").count().collect()]
+    assert sum(sizes) == 400 * 50 and max(sizes) < 3 * 200
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((150, 32))
