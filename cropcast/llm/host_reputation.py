@@ -5,7 +5,8 @@ by beta-binomial priors: all pages inform each public suffix, the suffix its
 registered domains, and a domain its hosts. How strongly a level pulls is
 estimated from how much the rates of that level really differ (empirical
 Bayes). A page is blocked only where even the lower bound of the posterior is
-bad, so hosts with few labels stay allowed until there is evidence.
+bad, so hosts with few labels stay allowed until there is evidence. A host
+without labels is judged by its domain, or else by its suffix.
 """
 
 from __future__ import annotations
@@ -56,39 +57,47 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """The posterior share of bad pages of every host with labelled pages.
+    """The posterior share of bad pages of every host.
 
-    ``outcomes`` holds ``host`` and ``bad`` (boolean), a row per labelled page;
-    rows with a null in either are ignored. Returns ``host``, ``n`` labelled
-    pages, and the ``mean`` and standard deviation ``sd`` of the posterior.
+    ``outcomes`` holds ``host`` and ``bad`` (boolean, null for a page without
+    label), a row per page; rows without host are ignored. Returns ``host``,
+    ``n`` labelled pages, and the ``mean`` and standard deviation ``sd`` of the
+    posterior, null if no page at all has a label. Without labels of its own, a
+    host is as uncertain as its domain and suffix and the hosts in them together.
     An empty table gives an empty result.
     """
     labels = F.split("host", r"\.")
     last_two = F.concat_ws(".", F.slice(labels, -2, 2))
     own = F.when(last_two.isin(*TWO_LABEL_SUFFIXES), 3).otherwise(2)
     hosts = (
-        outcomes.filter("host is not null and bad is not null")
+        outcomes.filter("host is not null")
         .groupBy("host")
-        .agg(F.count("*").cast("double").alias("n"), F.sum(F.col("bad").cast("double")).alias("k"))
+        .agg(F.count("bad").cast("double").alias("n"), F.count_if("bad").cast("double").alias("k"))
         .withColumn("labels", F.size(labels))
         .withColumn("domain", F.concat_ws(".", F.slice(labels, -F.least(own, "labels"), F.least(own, "labels"))))
         .withColumn("suffix", F.when(own == 3, last_two).otherwise(F.element_at(labels, -1)))
     )
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
-    overall = suffixes.agg((F.sum("k") + 0.5) / (F.sum("n") + 1)).scalar()
-    suffixes = _with_strength(suffixes.withColumn("prior", overall))
+    overall = suffixes.agg(F.when(F.sum("n") > 0, (F.sum("k") + 0.5) / (F.sum("n") + 1))).scalar()
+    suffixes = _with_strength(suffixes.withColumn("prior", overall).withColumn("above", F.lit(1.0)))
     domains = _with_strength(_below(domains, suffixes, "suffix"))
     hosts = _with_strength(_below(hosts, domains, "domain"))
     weight = F.col("n") + F.col("m")
+    certain = F.when(F.col("n") > 0, F.lit(1.0)).otherwise(F.col("above")) * weight / (weight + 1)
     return hosts.withColumn("mean", (F.col("k") + F.col("m") * F.col("prior")) / weight).select(
-        "host", "n", "mean", F.sqrt(F.col("mean") * (1 - F.col("mean")) / (weight + 1)).alias("sd")
+        "host", "n", "mean", F.sqrt(F.col("mean") * (1 - F.col("mean")) * (1 - certain)).alias("sd")
     )
 
 
 def _below(groups: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
-    """Add each group's ``prior``: the posterior mean of its ``parent`` without the group's own pages."""
-    above = parents.select(parent, *[F.col(name).alias(f"parent_{name}") for name in ("n", "k", "m", "prior")])
+    """Add each group's ``prior``: the posterior mean of its ``parent`` without the group's own pages.
+
+    ``above`` is the share of ``p (1 - p)`` that the uncertainty of all levels above leaves.
+    """
+    weight = F.col("n") + F.col("m")
+    certain = (F.col("above") * weight / (weight + 1)).alias("above")
+    above = parents.select(parent, certain, *[F.col(name).alias(f"parent_{name}") for name in ("n", "k", "m", "prior")])
     bad = F.col("parent_k") - F.col("k") + F.col("parent_m") * F.col("parent_prior")
     return groups.join(above, parent).withColumn("prior", bad / (F.col("parent_n") - F.col("n") + F.col("parent_m")))
 
@@ -102,7 +111,8 @@ def _with_strength(groups: DataFrame) -> DataFrame:
     """
     p, n = F.col("prior"), F.col("n")
     spread = p * (1 - p)
-    between = F.sum(n * (F.pow(F.col("k") / n - p, 2) - spread / n)) / F.sum(n * spread)
+    # groups without labels give null and don't count
+    between = F.try_divide(F.sum(n * F.pow(F.try_divide(F.col("k"), n) - p, 2) - F.when(n > 0, spread)), F.sum(n * spread))
     strength = F.coalesce(1 / F.greatest(between, F.lit(1e-3)) - 1, F.lit(1.0))
     return groups.withColumn("m", groups.agg(F.greatest(strength, F.lit(1.0))).scalar())
 
@@ -119,14 +129,16 @@ def judge_urls(
     ``outcomes`` are the labelled pages: ``url`` and ``bad``. The longest
     fitting rule decides. Without one, a page is blocked where the posterior
     share of bad pages of its host exceeds ``max_bad`` by ``deviations``
-    standard deviations (1.645: with 95 % certainty). Pages of hosts without
-    labels, and null or malformed urls, are allowed.
+    standard deviations (1.645: with 95 % certainty). Hosts without labels have
+    the posterior of their domain, or else suffix. Null or malformed urls are allowed.
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``,
     ``host_labels`` and ``bad_bound``, the lower bound of that share.
     """
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    hosts = host_reputation(outcomes.select(url_host(F.col("url")).alias("host"), "bad").filter("host <> ''"))
+    labelled = outcomes.select(url_host(F.col("url")).alias("host"), "bad")
+    unlabelled = judged.select("host", F.lit(None).cast("boolean").alias("bad"))
+    hosts = host_reputation(labelled.unionByName(unlabelled).filter("host <> ''"))
     bound = F.greatest(F.col("mean") - deviations * F.col("sd"), F.lit(0.0))
     return (
         judged.join(hosts.select("host", "n", bound.alias("bad_bound")), "host", "left")

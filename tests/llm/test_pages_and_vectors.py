@@ -30,6 +30,15 @@ def test_rules_then_reputation(spark):
     assert unlabelled.filter("rule is null and verdict <> 'allow'").count() == 0 and unlabelled.count() == len(urls)
 
 
+def test_hosts_without_labels_follow_their_domain_or_suffix(spark):
+    labelled = [(f"http://h{k % 9}.bad.org/", True) for k in range(90)] + [(f"http://d{k % 9}.com/", False) for k in range(90)]
+    labelled += [(f"http://d{k % 9}.xyz/", True) for k in range(180)]
+    urls = ["http://new.bad.org/", "http://new.com/", "http://new.xyz/", "http://h1.bad.org/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = judge_urls(pages, spark.createDataFrame(labelled, "url string, bad boolean"), rules=()).orderBy("page_id").collect()
+    assert [(r.verdict, r.host_labels) for r in found] == [("block", 0), ("allow", 0), ("block", 0), ("block", 10)]
+
+
 def test_a_crowded_cell_is_compared_in_small_shards(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 8)
     monkeypatch.setattr(embedding_dedup, "SHARD", 200)
