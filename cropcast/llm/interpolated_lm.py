@@ -4,7 +4,8 @@ The probability of a word is a mixture of three maximum-likelihood estimates:
 the word after its predecessor, the word alone, and any word. How far the
 first two can be trusted depends on how often the predecessor was seen, so
 each range of context frequencies has its own weights, learnt by expectation
-maximisation on counts of held-out texts (Jelinek & Mercer, 1980).
+maximisation on training texts, each with its own n-grams deleted from the
+counts (Jelinek & Mercer, 1980). Texts that test the model teach it nothing.
 
 Neither counts nor texts ever meet in one place. Documents are dealt into
 blocks; a block sends its distinct n-grams to shards by hash, each shard adds
@@ -29,6 +30,8 @@ from cropcast.llm.shared import mixed, read_input, split_words, stored, word_has
 BLOCK_CHARS, SHARD_NGRAMS = 6_000_000, 3_000_000
 #: Estimates are grouped in steps of a quarter of a bit for learning the weights.
 STEPS = 4
+#: Every so many blocks of training texts, one teaches the weights.
+WEIGHTS_EVERY = 10
 _END = mixed(np.array([1], np.uint64))[0]
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -84,7 +87,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     totals = stored(_totals(dealt, shards))
     size = totals.filter("order = 1").groupBy("shard").agg(F.first("known").alias("known"), F.first("all").alias("all"))
     known, trained = size.agg(F.coalesce(F.sum("known"), F.lit(0)), F.coalesce(F.sum("all"), F.lit(0))).first()
-    weights = learn_weights(_held_out_counts(dealt.filter("held_out"), totals.filter("block < 0"), shards, known, trained))
+    teaches = f"block >= 0 and block % {WEIGHTS_EVERY} = 0"
+    weights = learn_weights(_deleted_counts(dealt.filter(teaches), totals.filter(teaches), shards, known, trained))
 
     def score(_: tuple, texts: pa.Table, counts: pa.Table) -> pa.Table:
         tokens, sizes = _tokens(texts["text"].cast(pa.binary()))
@@ -178,9 +182,9 @@ def _range(context: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(context + 1)).astype(np.int64)
 
 
-def _estimates(context, single, pair, known: int, trained: int) -> np.ndarray:
+def _estimates(context, single, pair, known: int | np.ndarray, trained: int | np.ndarray) -> np.ndarray:
     """The estimates to be mixed: after the predecessor, alone, and of any word, a new one included."""
-    return np.stack([pair / np.maximum(context, 1), single / max(trained, 1), np.full(len(single), 1 / (known + 1))])
+    return np.stack([pair / np.maximum(context, 1), single / np.maximum(trained, 1), np.full(len(single), 1 / (known + 1))])
 
 
 def _mixture(weights: np.ndarray, context, single, pair, known: int, trained: int) -> np.ndarray:
@@ -188,14 +192,27 @@ def _mixture(weights: np.ndarray, context, single, pair, known: int, trained: in
     return (mixed_by * _estimates(context, single, pair, known, trained)).sum(axis=0)
 
 
-def _held_out_counts(dealt: DataFrame, totals: DataFrame, shards: int, known: int, trained: int) -> pd.DataFrame:
-    """How many held-out tokens have which estimates, in steps: a table whose size doesn't follow the corpus."""
+def _own_counts(grams: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How often each n-gram stands in its own text; ``text`` numbers the texts."""
+    _, which, counts = np.unique(mixed(grams + mixed(text.astype(np.uint64) + _PAIR)), return_inverse=True, return_counts=True)
+    return counts[which]
+
+
+def _deleted_counts(dealt: DataFrame, totals: DataFrame, shards: int, known: int, trained: int) -> pd.DataFrame:
+    """How many training tokens have which estimates from all other texts, in steps: a table whose size doesn't follow the corpus."""
 
     def count(_: tuple, texts: pa.Table, counts: pa.Table) -> pa.Table:
-        tokens, _sizes = _tokens(texts["text"].cast(pa.binary()))
+        tokens, sizes = _tokens(texts["text"].cast(pa.binary()))
         context, single, pair = _counts(tokens, counts, shards)
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        own = _own_counts(tokens, text)
+        # words that stand in this text alone are unknown without it
+        lost = np.bincount(text, (single == own) / own, len(sizes)).round()
+        # the first token follows an end, which every text has once
+        context, single, pair = context - np.append(1, own[:-1]), single - own, pair - _own_counts(_pairs(tokens), text)
         with np.errstate(divide="ignore"):
-            steps = np.maximum(np.log2(_estimates(context, single, pair, known, trained)) * STEPS, -999).round()
+            estimates = _estimates(context, single, pair, known - lost[text], trained - sizes[text])
+            steps = np.maximum(np.log2(estimates) * STEPS, -999).round()
         table = pd.DataFrame({"range": _range(context), "after": steps[0], "alone": steps[1], "any": steps[2]}).astype("int64")
         return pa.Table.from_pandas(table.value_counts().rename("n").reset_index(), preserve_index=False)
 
@@ -206,7 +223,7 @@ def _held_out_counts(dealt: DataFrame, totals: DataFrame, shards: int, known: in
 def learn_weights(counts: pd.DataFrame, rounds: int = 50) -> np.ndarray:
     """Mixture weights for each range of context frequencies, by expectation maximisation.
 
-    ``counts`` has the estimates of held-out tokens as steps of log2 (-999: 0)
+    ``counts`` has the estimates of tokens from other texts as steps of log2 (-999: 0)
     and how many tokens ``n`` have them. Ranges without any share the weights
     of all ranges together. The estimate of any word keeps a weight of at
     least one in 100,000, so that no text is impossible.
