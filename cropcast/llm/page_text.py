@@ -88,6 +88,7 @@ LABELLED_BLOCKS = [
         (3, 0.0, 2, 0.0, 1, 0.0), (8, 0.0, 3, 0.0, 2, 0.0), (20, 0.1, 8, 0.0, 3, 0.0), (2, 0.0, 20, 0.1, 2, 1.0),
         (14, 0.0, 2, 0.0, 0, 0.0), (5, 0.0, 0, 0.0, 3, 0.0), (11, 0.2, 5, 0.0, 1, 1.0), (6, 0.0, 11, 0.2, 3, 0.7),
         (5, 1.0, 9, 0.0, 23, 0.0), (8, 1.0, 4, 1.0, 14, 0.1), (3, 1.0, 0, 0.0, 35, 0.0),
+        (24, 0.0, 4, 1.0, 2, 0.0), (3, 0.0, 8, 1.0, 3, 0.0), (1, 0.0, 2, 1.0, 0, 0.0), (40, 0.1, 5, 1.0, 1, 0.0),
     ]],
     *[LabelledBlock(*row, ARTICLE, False) for row in [
         (3, 1.0, 60, 0.0, 4, 1.0), (4, 1.0, 3, 1.0, 2, 1.0), (2, 1.0, 4, 1.0, 5, 0.0), (1, 1.0, 1, 1.0, 1, 1.0),
