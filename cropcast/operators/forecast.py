@@ -15,32 +15,33 @@ not grow with the horizon.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropcast.operators.model import PriceModel, with_effect
+from cropcast.operators.model import PriceModel, PriceModels
 
 KEY = "county_norm"
 WEEK = "week_start"
 TARGET_WEEKS = (dt.date(2025, 11, 24), dt.date(2025, 12, 1))
 
 
-def seed_state(panel: DataFrame, value: str = "kamis_smooth") -> DataFrame:
-    """Last week and last three ``value``s per county, newest first.
+def seed_state(panel: DataFrame, value: str = "kamis_smooth", by: Sequence[str] = ()) -> DataFrame:
+    """Last week and last three ``value``s per county, newest first; ``by`` names further keys of a series.
 
     Short histories repeat by row count, not by nulls: two rows give
     (newest, older, older), one row gives its value three times, and a null
     value stays null in its slot. Ranking keeps at most three rows per county
     through a window group limit before the aggregate.
     """
-    w = Window.partitionBy(KEY).orderBy(F.col(WEEK).desc())
-    top = panel.select(KEY, WEEK, value, F.row_number().over(w).alias("_rn")).where("_rn <= 3")
+    w = Window.partitionBy(*by, KEY).orderBy(F.col(WEEK).desc())
+    top = panel.select(*by, KEY, WEEK, value, F.row_number().over(w).alias("_rn")).where("_rn <= 3")
 
     def slot(i: int) -> Column:
         return F.max(F.when(F.col("_rn") == i, F.col(value)))
 
-    agg = top.groupBy(KEY).agg(
+    agg = top.groupBy(*by, KEY).agg(
         F.max(WEEK).alias("last_week"),
         F.count(F.lit(1)).alias("_n"),
         slot(1).alias("_v1"),
@@ -49,6 +50,7 @@ def seed_state(panel: DataFrame, value: str = "kamis_smooth") -> DataFrame:
     )
     n = F.col("_n")
     return agg.select(
+        *by,
         KEY,
         "last_week",
         F.col("_v1").alias("lag1"),
@@ -65,7 +67,7 @@ def price_step_inputs(l1: Column, l2: Column, l3: Column) -> list[Column]:
     return [l1, l1, l2, l3]
 
 
-def _path(model: PriceModel, steps: Column, inputs=price_step_inputs) -> Column:
+def _path(model: PriceModel | PriceModels, steps: Column, inputs=price_step_inputs) -> Column:
     """Array of predictions for steps 1..steps from the state columns lag1..lag3."""
     init = F.struct(
         F.col("lag1").cast("double").alias("l1"),
@@ -90,24 +92,28 @@ def _path(model: PriceModel, steps: Column, inputs=price_step_inputs) -> Column:
 
 
 def forecast_paths(
-    state: DataFrame, model: PriceModel, origin: Column, end: dt.date, inputs=price_step_inputs
+    state: DataFrame, model: PriceModel | PriceModels, origin: Column, end: dt.date | Column, inputs=price_step_inputs
 ) -> DataFrame:
     """Every weekly step from ``origin`` (a date column or literal) through ``end``.
 
-    Returns (county, week_start, step, agr_pred). An origin on or after
-    ``end`` yields no rows for that county.
+    Returns (county, week_start, step, agr_pred), after the group and setting
+    when there are several models. An origin on or after ``end`` yields no rows
+    for that county.
     """
+    several = [*model.by, "setting"] if isinstance(model, PriceModels) else []
+    last = end if isinstance(end, Column) else F.lit(end)
     # The origin may be a scalar subquery, which Spark does not allow inside
     # a higher-order function, so the step count is projected first.
-    staged = with_effect(state, model).select(
-        KEY, "lag1", "lag2", "lag3", "effect", origin.alias("_origin")
-    ).withColumn("_steps", F.floor(F.datediff(F.lit(end), F.col("_origin")) / 7).cast("int"))
-    staged = staged.select(KEY, "_origin", _path(model, F.col("_steps"), inputs).alias("_preds"))
+    staged = model.attach(state.withColumn("_origin", origin))
+    staged = staged.withColumn("_steps", F.floor(F.datediff(last, F.col("_origin")) / 7).cast("int"))
+    staged = staged.select(*several, KEY, "_origin", _path(model, F.col("_steps"), inputs).alias("_preds"))
     return staged.select(
+        *several,
         F.col(KEY).alias("county"),
         "_origin",
         F.posexplode("_preds").alias("_pos", "agr_pred"),
     ).select(
+        *several,
         "county",
         F.date_add("_origin", (F.col("_pos") + 1) * 7).alias(WEEK),
         (F.col("_pos") + 1).cast("int").alias("step"),
@@ -115,6 +121,13 @@ def forecast_paths(
     )
 
 
+def forecasts_by_group(panel: DataFrame, models: PriceModels, end: dt.date | Column) -> DataFrame:
+    """Steps of every county from the last week of its group's panel through ``end``."""
+    state = seed_state(panel, by=models.by)
+    origin = F.max("last_week").over(Window.partitionBy(*models.by))
+    return forecast_paths(state.withColumn("last_week", origin), models, F.col("last_week"), end)
+
+
 def forecast_every_step(panel: DataFrame, model: PriceModel, end: dt.date = TARGET_WEEKS[-1]) -> DataFrame:
     """Steps from the panel's global last week through ``end`` for every county with rows."""
     origin = panel.select(F.max(WEEK)).scalar()
@@ -131,7 +144,7 @@ def forecast_target_weeks(
 
 def forecast_two_steps(panel: DataFrame, model: PriceModel) -> DataFrame:
     """Two steps from each county's own last week, one wide row per county."""
-    state = with_effect(seed_state(panel), model)
+    state = model.attach(seed_state(panel))
     p1 = model.linear([F.col("lag1"), F.col("lag1"), F.col("lag2"), F.col("lag3")], F.col("effect"))
     staged = state.select(KEY, "last_week", "lag1", "lag2", "effect", p1.alias("agr_pred_h1"))
     p2 = model.linear(

@@ -7,29 +7,29 @@ one unscaled 0/1 indicator, in ascending code-point order. The fit minimises
     sum((y - b - w.x)^2) / (2n) + alpha * l1_ratio * |w|_1
                                 + alpha * (1 - l1_ratio) / 2 * |w|^2
 
-with an unpenalised intercept, through Spark ML's ``LinearRegression``.
-Spark scales the label by its standard deviation ``s`` before solving, which
-divides the L2 term by ``s``; passing ``regParam = a*r + a*(1-r)*s`` and
-``elasticNetParam = a*r / regParam`` restores the objective above.
-
-Only summary statistics and coefficients reach the Spark driver: four medians
-(computed exactly without gathering a column, see ``stats``), means and
-deviations, and one coefficient per feature.
+with an unpenalised intercept. It reads the training rows once, after their
+medians: what it needs of them are sums per county (see ``elastic_net``).
+
+Only summary statistics and coefficients of a single model reach the Spark
+driver. Many models, such as one for each past week or commodity, are fitted
+side by side on the executors and stay a DataFrame.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from cropcast.operators.elastic_net import SumsOfCounties, county_sums, fit_sums
 from cropcast.operators.features import NUMERIC_FEATURES
-from cropcast.operators.stats import exact_medians
+from cropcast.operators.stats import exact_medians, medians_by
+from cropcast.sources.storage import snapshot
 
 KEY = "county_norm"
 LABEL = "agri_price"
@@ -65,7 +65,6 @@ class PriceModel:
     counties: list[str]
     effects: DataFrame
     n: int
-    extra: dict = field(default_factory=dict)
 
     def z(self, j: int, x: Column) -> Column:
         """Impute-and-scale expression of numeric feature ``j`` applied to ``x``."""
@@ -79,30 +78,14 @@ class PriceModel:
             out = out + F.lit(self.weights[j]) * self.z(j, x)
         return out
 
-
-def _filled_moments(n: int, k: int, mean: float | None, var: float | None, median: float | None):
-    """Mean and population deviation after replacing the ``n - k`` nulls by the median.
-
-    Combines the non-null group (k values, its mean and population variance)
-    with the imputed group (n - k copies of the median) exactly, so no second
-    pass over the data is needed.
-    """
-    z = n - k
-    if k == 0:
-        return (median if median is not None else 0.0), 0.0
-    m = median if median is not None else 0.0
-    if z == 0 or (var == 0.0 and m == mean):
-        # nothing imputed, or imputed with the constant value itself: keep
-        # the exact figures so a constant column keeps a deviation of 0
-        return mean, math.sqrt(var)
-    total_mean = (k * mean + z * m) / n
-    ss = k * (var + (mean - total_mean) ** 2) + z * (m - total_mean) ** 2
-    return total_mean, math.sqrt(max(ss / n, 0.0))
+    def attach(self, df: DataFrame, key: str = KEY) -> DataFrame:
+        """``df`` with each row's county effect (null when the county has no indicator)."""
+        return df.join(self.effects.withColumnRenamed(KEY, key), key, "left")
 
 
-def _solve_penalties(alpha: float, l1_ratio: float, label_sd: float) -> tuple[float, float]:
-    reg = alpha * l1_ratio + alpha * (1 - l1_ratio) * label_sd
-    return reg, (alpha * l1_ratio / reg if reg > 0 else 0.0)
+def _above_median(feature: str, median: Column) -> Column:
+    """A feature less its median, so that imputed values are 0 and sums stay small."""
+    return F.coalesce(F.col(feature).cast("double") - median, F.lit(0.0))
 
 
 def fit_price_model(
@@ -111,82 +94,102 @@ def fit_price_model(
     label: str = LABEL,
     alpha: float = ALPHA,
     l1_ratio: float = L1_RATIO,
-    tol: float = 1e-12,
-    max_iter: int = 500,
+    tol: float = 1e-9,
+    max_iter: int = 20_000,
 ) -> PriceModel:
     """Fit the pooled model on training rows (county_norm, features..., agri_price)."""
     spark: SparkSession = train.sparkSession
     feats = list(features or NUMERIC_FEATURES)
     train = train.select(KEY, *feats, F.col(label).alias(LABEL)).persist()
     try:
-        stats = train.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg(LABEL).alias("ybar"),
-            F.stddev_samp(LABEL).alias("ysd_samp"),
-            *[F.count(c).alias(f"k{j}") for j, c in enumerate(feats)],
-            *[F.avg(c).alias(f"a{j}") for j, c in enumerate(feats)],
-            *[F.var_pop(c).alias(f"v{j}") for j, c in enumerate(feats)],
-        ).first()
-        n = stats["n"]
-        effects_empty = spark.createDataFrame([], EFFECTS_SCHEMA)
-        if n == 0:
-            return PriceModel(feats, [None] * len(feats), [0.0] * len(feats), [1.0] * len(feats),
-                              [0.0] * len(feats), 0.0, [], effects_empty, 0)
-        exact = exact_medians(train, feats, counts={c: stats[f"k{j}"] for j, c in enumerate(feats)})
+        exact = exact_medians(train, feats)
         medians = [exact[c] for c in feats]
-        filled = [F.coalesce(F.col(c), F.lit(medians[j]).cast("double")) for j, c in enumerate(feats)]
-        means, scales = [], []
-        for j in range(len(feats)):
-            mean, sd = _filled_moments(n, stats[f"k{j}"], stats[f"a{j}"], stats[f"v{j}"], medians[j])
-            means.append(mean)
-            scales.append(sd if sd not in (None, 0.0) else 1.0)
-        indexer = StringIndexer(
-            inputCol=KEY, outputCol="_county_idx", stringOrderType="alphabetAsc"
-        ).fit(train)
-        counties = list(indexer.labels)
-        z_cols = [
-            ((x - F.lit(means[j])) / F.lit(scales[j])).alias(f"_z{j}") for j, x in enumerate(filled)
-        ]
-        scaled = indexer.transform(train.select(KEY, LABEL, *z_cols))
-        onehot = OneHotEncoder(inputCols=["_county_idx"], outputCols=["_county_vec"], dropLast=False)
-        scaled = onehot.fit(scaled).transform(scaled)
-        assembled = VectorAssembler(
-            inputCols=[f"_z{j}" for j in range(len(feats))] + ["_county_vec"],
-            outputCol="features",
-        ).transform(scaled)
-
-        n_features = len(feats) + len(counties)
-        label_sd = stats["ysd_samp"]
-        if label_sd is None or label_sd == 0.0:
-            weights = [0.0] * n_features
-            intercept = float(stats["ybar"])
-        else:
-            reg, enet = _solve_penalties(alpha, l1_ratio, label_sd)
-            lr = LinearRegression(
-                featuresCol="features",
-                labelCol=LABEL,
-                regParam=reg,
-                elasticNetParam=enet,
-                standardization=False,
-                fitIntercept=True,
-                solver="l-bfgs",
-                tol=tol,
-                maxIter=max_iter,
-            )
-            fitted = lr.fit(assembled)
-            if fitted.summary.totalIterations >= max_iter:
-                raise RuntimeError(f"the fit did not converge in {max_iter} iterations")
-            weights = [float(v) for v in fitted.coefficients.toArray()]
-            intercept = float(fitted.intercept)
-        effects = spark.createDataFrame(
-            list(zip(counties, weights[len(feats):])), EFFECTS_SCHEMA
-        )
-        return PriceModel(feats, medians, means, scales, weights[: len(feats)], intercept,
-                          counties, effects, n)
+        values = [_above_median(c, F.lit(medians[j] or 0.0)) for j, c in enumerate(feats)]
+        sums = sorted(county_sums(train, values, F.col(LABEL)).collect(), key=lambda row: row[KEY].encode())
+        if not sums:
+            return PriceModel(feats, [None] * len(feats), [0.0] * len(feats), [1.0] * len(feats),
+                              [0.0] * len(feats), 0.0, [], spark.createDataFrame([], EFFECTS_SCHEMA), 0)
+        data = SumsOfCounties({c: [row[c] for row in sums] for c in sums[0].asDict() if c != KEY}, len(feats))
+        fit = fit_sums(data, alpha, l1_ratio, max_iter=max_iter, tol=tol)
+        counties = [row[KEY] for row in sums]
+        effects = spark.createDataFrame(list(zip(counties, fit.effects.tolist())), EFFECTS_SCHEMA)
+        means = [(m or 0.0) + float(mean) for m, mean in zip(medians, fit.means)]
+        return PriceModel(feats, medians, means, fit.scales.tolist(), fit.weights.tolist(), float(fit.intercept), counties, effects, fit.n)
     finally:
         train.unpersist()
 
 
+@dataclass
+class PriceModels:
+    """Models of several groups of rows, each fitted with one or more penalties.
+
+    ``table`` has for each group, ``setting`` (the number of the penalty) and
+    county its ``effect``, and a row without a county that holds the rest of
+    the model.
+    """
+
+    table: DataFrame
+    by: tuple[str, ...]
+
+    def attach(self, df: DataFrame, key: str = KEY) -> DataFrame:
+        """``df`` for every setting, with its group's model and its county's effect; groups without a model drop out."""
+        models = self.table.where(F.col(KEY).isNull()).select(*self.by, "setting", "_model")
+        effects = self.table.where(F.col(KEY).isNotNull()).select(*self.by, "setting", F.col(KEY).alias(key), "effect")
+        return df.join(models, list(self.by)).join(effects, [*self.by, "setting", key], "left")
+
+    def linear(self, xs: list[Column], effect: Column) -> Column:
+        """``b + e + sum_j w_j z_j(x_j)`` for feature values ``xs`` of a row with its model attached."""
+        model = F.col("_model")
+        out = model["intercept"] + F.coalesce(effect, F.lit(0.0))
+        for j, x in enumerate(xs):
+            above = F.coalesce(x - model["medians"][j], F.lit(0.0))
+            out = out + model["weights"][j] * (above - model["means"][j]) / model["scales"][j]
+        return out
+
+
+_MODEL = "struct<n:long,intercept:double,weights:array<double>,medians:array<double>,means:array<double>,scales:array<double>>"
+
+
+def fit_price_models(
+    train: DataFrame,
+    by: Sequence[str],
+    features: Sequence[str] = tuple(NUMERIC_FEATURES),
+    label: str = LABEL,
+    settings: Sequence[tuple[float, float]] = ((ALPHA, L1_RATIO),),
+    impute: bool = True,
+) -> PriceModels:
+    """Fit a model for each group of ``by`` and each ``(alpha, l1_ratio)`` of ``settings``, all in one job.
+
+    The training rows are read once for all models; each fit of a group starts
+    from the one before. Without ``impute`` the features must not be null, and
+    there may be any number of groups; with it, their medians pass through the
+    driver.
+    """
+    feats = list(features)
+    medians = F.array(*[F.lit(0.0)] * len(feats))
+    if impute:
+        found = [(*group, [each[c] or 0.0 for c in feats]) for group, each in medians_by(train, feats, by).items()]
+        schema = ", ".join([f"`{c}` {train.schema[c].dataType.simpleString()}" for c in by] + ["_medians array<double>"])
+        train, medians = train.join(train.sparkSession.createDataFrame(found, schema), list(by)), F.col("_medians")
+    train = train.withColumn("_medians", medians)
+    values = [_above_median(c, F.col("_medians")[j]) for j, c in enumerate(feats)]
+    sums = county_sums(train, values, F.col(label), [*by, "_medians"])
+
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        data, found, out = SumsOfCounties(group, len(feats)), None, []
+        for k, setting in enumerate(settings):
+            found = fit_sums(data, *setting, start=found)
+            model = {"n": found.n, "intercept": float(found.intercept), "medians": group["_medians"].iloc[0]}
+            model |= {name: getattr(found, name) for name in ("weights", "means", "scales")}
+            rows = group[[*by, KEY]].assign(setting=k, effect=found.effects, _model=None)
+            out += [rows, rows.head(1).assign(**{KEY: None, "effect": np.nan, "_model": [model]})]
+        return pd.concat(out)
+
+    keys = ", ".join(f"`{c}` {train.schema[c].dataType.simpleString()}" for c in by)
+    fits = sums.groupBy(*by).applyInPandas(fit, f"{keys}, {KEY} string, setting int, effect double, _model {_MODEL}")
+    return PriceModels(snapshot(fits), tuple(by))
+
+
 def parameter_table(model: PriceModel) -> DataFrame:
     """One row per parameter: intercept, numeric features with their imputation
     and scaling, and ``county=<name>`` indicator weights."""
@@ -207,15 +210,9 @@ def parameter_table(model: PriceModel) -> DataFrame:
     return fixed.unionByName(counties)
 
 
-def with_effect(df: DataFrame, model: PriceModel, key: str = KEY) -> DataFrame:
-    """Attach each row's county effect (null when the county has no indicator)."""
-    eff = model.effects.withColumnRenamed(KEY, key)
-    return df.join(eff, key, "left")
-
-
 def predict(rows: DataFrame, model: PriceModel) -> DataFrame:
     """Rows plus ``prediction`` from their own four feature values."""
-    joined = with_effect(rows, model)
+    joined = model.attach(rows)
     xs = [F.col(c) for c in model.features]
     return joined.withColumn("prediction", model.linear(xs, F.col("effect"))).drop("effect")
 
@@ -224,7 +221,7 @@ def design_matrix(rows: DataFrame, model: PriceModel) -> DataFrame:
     """The model's input vector per training row as ``array<double>``.
 
     Four scaled numerics, then one indicator per training county in
-    ascending order; built with the same indexer and encoder the fit uses.
+    ascending order.
     """
     spark = rows.sparkSession
     z = [model.z(j, F.col(c)).alias(f"_z{j}") for j, c in enumerate(model.features)]

@@ -1,106 +1,75 @@
-"""Exact medians without gathering a column into one task.
+"""Exact medians by counting, without gathering a column into one task or the driver.
 
-The sketch's values at the two middle ranks are verified with one counting
-pass (a value v sits at 0-based rank k exactly when fewer than k+1 values
-are below it and more than k are at or below it); this settles the usual
-case in two small jobs. Otherwise a quantile sketch (``percentile_approx``,
-rank error at most n/accuracy) brackets the two middle ranks; one pass counts the values below the
-bracket, and only the distinct values inside it, with their counts, reach
-the Spark driver - about 4n/accuracy of them at most - to locate the exact
-middle values. All columns share each pass. If ties or sketch error leave a
-middle rank outside the bracket, the bracket widens and the step repeats.
+A quantile sketch first brackets the middle of each column. A counting pass
+then deals the values to bins - below the bracket, equal slices of it, above -
+and keeps of each bin only its count and its smallest and largest value. The
+bin that holds a middle rank becomes the next range, until a range is a single
+value. So a range always shrinks, however many values are equal, and all
+columns and groups share each pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-def _verified_candidates(df: DataFrame, pending: dict[str, int], accuracy: int) -> dict[str, float]:
-    """Medians whose sketch candidates pass the exact rank check."""
-    ranks = {c: ((n - 1) // 2, n // 2) for c, n in pending.items()}
-    qs = {c: [(k + 0.5) / n for k in ranks[c]] for c, n in pending.items()}
-    cand = df.agg(*[F.percentile_approx(c, qs[c], accuracy).alias(c) for c in pending]).first().asDict()
-    checks = []
-    for c in pending:
-        for i in (0, 1):
-            v = F.lit(float(cand[c][i]))
-            checks.append(F.count(F.when(F.col(c) < v, 1)).alias(f"{c}__lt{i}"))
-            checks.append(F.count(F.when(F.col(c) <= v, 1)).alias(f"{c}__le{i}"))
-    got = df.agg(*checks).first().asDict()
-    out = {}
-    for c in pending:
-        ok = all(got[f"{c}__lt{i}"] <= ranks[c][i] < got[f"{c}__le{i}"] for i in (0, 1))
-        if ok:
-            out[c] = (float(cand[c][0]) + float(cand[c][1])) / 2.0
-    return out
+BINS = 1024
+_STATE = "column string, rank long, skip long, low double, high double, least double, most double"
 
 
-def exact_medians(
-    df: DataFrame, columns: list[str], accuracy: int = 10000, counts: dict[str, int] | None = None
-) -> dict[str, float | None]:
-    """Median of the non-null values of each column (mean of the two middle values for even counts).
+def medians_by(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), accuracy: int = 10000) -> dict[tuple, dict[str, float | None]]:
+    """Medians of the non-null values of ``columns`` for each group of ``by`` (mean of the two middle values for even counts).
 
-    ``counts`` (non-null values per column), when the caller has them from
-    another aggregate, saves a pass.
+    A row for each group and column reaches the driver, so ``by`` should name a
+    few groups with non-null keys. A column without values has a null median.
     """
-    if not columns:
-        return {}
-    if counts is None:
-        counts = df.agg(*[F.count(c).alias(c) for c in columns]).first().asDict()
-    result: dict[str, float | None] = {c: None for c in columns}
-    pending = {c: counts[c] for c in columns if counts[c]}
-    if pending:
-        for c, v in _verified_candidates(df, pending, accuracy).items():
-            result[c] = v
-            del pending[c]
-    delta = 2.0 / accuracy
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
+    values = df.select(*by, F.explode(pairs).alias("_pair")).select(*by, "_pair.*")
+    keys = [*by, "column"]
+    around = [0.5 - 1 / accuracy, 0.5 + 1 / accuracy]
+    bounds = values.groupBy(*keys).agg(
+        F.count("value").alias("n"), F.min("value").alias("least"), F.max("value").alias("most"),
+        F.percentile_approx("value", around, accuracy).alias("middle"),
+    ).collect()
+    found: dict[tuple, dict[str, list[float]]] = {}
+    pending = []
+    for row in bounds:
+        group = tuple(row[c] for c in by)
+        found.setdefault(group, {})[row["column"]] = []
+        for rank in {(row["n"] - 1) // 2, row["n"] // 2} if row["n"] else ():
+            pending.append((*group, row["column"], rank, 0, *row["middle"], row["least"], row["most"]))
+    schema = ", ".join([f"`{c}` {df.schema[c].dataType.simpleString()}" for c in by] + [_STATE])
     while pending:
-        qs = {}
-        for c, n in pending.items():
-            lo_q = max(0.0, ((n - 1) // 2 + 1) / n - delta)
-            hi_q = min(1.0, (n // 2 + 1) / n + delta)
-            qs[c] = (lo_q, hi_q)
-        bounds = df.agg(
-            *[F.percentile_approx(c, list(qs[c]), accuracy).alias(c) for c in pending]
-        ).first().asDict()
-        lo = {c: float(bounds[c][0]) if delta < 1 else None for c in pending}
-        hi = {c: float(bounds[c][1]) if delta < 1 else None for c in pending}
-        below = df.agg(
-            *[
-                F.count(F.when(F.col(c) < F.lit(lo[c]), 1)).alias(c) if lo[c] is not None else F.lit(0).alias(c)
-                for c in pending
-            ]
-        ).first().asDict()
-        parts = []
-        for c in pending:
-            cond = F.col(c).isNotNull()
-            if lo[c] is not None:
-                cond = cond & (F.col(c) >= F.lit(lo[c])) & (F.col(c) <= F.lit(hi[c]))
-            parts.append(
-                df.where(cond).groupBy(F.col(c).cast("double").alias("value")).count()
-                .select(F.lit(c).alias("column"), "value", "count")
-            )
-        inside = parts[0]
-        for p in parts[1:]:
-            inside = inside.unionByName(p)
-        values: dict[str, list[tuple[float, int]]] = {}
-        for r in inside.collect():
-            values.setdefault(r["column"], []).append((r["value"], r["count"]))
-        done = []
-        for c, n in pending.items():
-            ranks = [(n - 1) // 2, n // 2]
-            picked = []
-            seen = below[c]
-            for v, k in sorted(values.get(c, [])):
-                while len(picked) < 2 and seen <= ranks[len(picked)] < seen + k:
-                    picked.append(v)
-                seen += k
-            if len(picked) == 2:
-                result[c] = (picked[0] + picked[1]) / 2.0
-                done.append(c)
-        for c in done:
-            del pending[c]
-        delta = 1.0 if delta * 4 >= 0.5 else delta * 4
-    return result
+        ranges = _ranges_of_ranks(values, df.sparkSession.createDataFrame(pending, schema), keys).collect()
+        pending = []
+        for row in ranges:
+            group = tuple(row[c] for c in by)
+            if row["least"] == row["most"]:
+                found[group][row["column"]].append(row["least"])
+            else:
+                pending.append((*group, row["column"], row["rank"], row["skip"], row["least"], row["most"], row["least"], row["most"]))
+    return {group: {c: sum(x) / len(x) if x else None for c, x in each.items()} for group, each in found.items()}
+
+
+def _ranges_of_ranks(values: DataFrame, pending: DataFrame, keys: list[str]) -> DataFrame:
+    """For each rank sought the smallest and largest value of the bin that holds it, and the count of values before it."""
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    # quarters can't overflow where the difference of two values would
+    share = (value / 4 - low / 4) / F.when(high > low, high / 4 - low / 4)
+    inside = F.coalesce(F.least(F.floor(share * BINS), F.lit(BINS - 1)), F.lit(0))
+    bin_of = F.when(value < low, -1).when(value > high, BINS).otherwise(inside)
+    binned = values.join(F.broadcast(pending), keys).where(value.between(F.col("least"), F.col("most")))
+    counts = binned.groupBy(*keys, "rank", "skip", bin_of.alias("bin")).agg(
+        F.count("value").alias("n"), F.min("value").alias("least"), F.max("value").alias("most")
+    )
+    upto = F.col("skip") + F.sum("n").over(Window.partitionBy(*keys, "rank").orderBy("bin"))
+    before = upto - F.col("n")
+    placed = counts.select(*keys, "rank", "least", "most", before.alias("skip"), upto.alias("_upto"))
+    return placed.where((F.col("skip") <= F.col("rank")) & (F.col("rank") < F.col("_upto")))
+
+
+def exact_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> dict[str, float | None]:
+    """Median of the non-null values of each column over all rows."""
+    return {**dict.fromkeys(columns), **medians_by(df, columns, accuracy=accuracy).get((), {})} if columns else {}

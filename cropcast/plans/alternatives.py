@@ -111,7 +111,7 @@ def forecast_then_map(spark: SparkSession, data_dir: str, targets: tuple[dt.date
     ).where(F.col(WEEK).isin(*targets))
     map_rows = p.where(F.col("kamis_smooth").isNotNull() & F.col("agri_price").isNotNull())
     mapping = model.fit_price_model(map_rows, features=["kamis_smooth"], label="agri_price")
-    staged = model.with_effect(cov_path.withColumnRenamed("county", KEY), mapping)
+    staged = mapping.attach(cov_path.withColumnRenamed("county", KEY))
     pred = mapping.linear([F.col("agr_pred")], F.col("effect"))
     return staged.select(
         F.col(KEY).alias("county"), WEEK, F.col("agr_pred").alias("kamis_forecast"), pred.alias("agr_pred")

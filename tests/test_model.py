@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cropcast.operators import model as M
+from cropcast.operators.stats import medians_by
 from cropcast.plans import forecasting as fc
 from cropcast.sources.tables import Tables
 
@@ -32,7 +34,7 @@ def test_fit_satisfies_kkt(spark, sf001):
     m = M.fit_price_model(rows)
     assert m.n == rows.count() > 0
     viol, intercept_grad = kkt_violation(m, rows)
-    assert viol < 1e-4
+    assert viol < 1e-6
     assert intercept_grad < 1e-6
 
 
@@ -73,17 +75,36 @@ def test_exact_medians_match_numpy(spark):
     assert exact_medians(spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,)], "x double"), ["x"]) == {"x": 2.5}
 
 
-def test_filled_moments_match_direct_computation():
-    from cropcast.operators.model import _filled_moments
-
-    vals = [3.0, 7.5, 1.25, 9.0]
-    m, k = 5.0, len(vals)
-    filled = vals + [m] * 3
-    mean, sd = _filled_moments(len(filled), k, float(np.mean(vals)), float(np.var(vals)), m)
-    assert mean == pytest.approx(float(np.mean(filled)), rel=1e-12)
-    assert sd == pytest.approx(float(np.std(filled)), rel=1e-12)
-    assert _filled_moments(5, 3, 0.1, 0.0, 0.1) == (0.1, 0.0)
-    assert _filled_moments(3, 3, 0.1, 0.0, 0.1) == (0.1, 0.0)
+def test_moments_count_imputed_values(spark):
+    values = [3.0, 7.5, 1.25, 9.0, None, None, None]
+    rows = [("A" if k % 2 else "B", v, 0.1, 0.1 if k else None, None, float(k)) for k, v in enumerate(values)]
+    m = M.fit_price_model(spark.createDataFrame(rows, "county_norm string, a double, b double, c double, d double, agri_price double"), features=["a", "b", "c", "d"])
+    filled = [5.25 if v is None else v for v in values]
+    assert m.medians == [5.25, 0.1, 0.1, None] and m.scales[1:] == [1.0, 1.0, 1.0] and m.means[1:] == [0.1, 0.1, 0.0]
+    assert m.means[0] == pytest.approx(np.mean(filled), rel=1e-12) and m.scales[0] == pytest.approx(np.std(filled), rel=1e-12)
+
+
+def test_medians_of_groups_with_ties_and_outliers(spark):
+    rng = np.random.default_rng(1)
+    rows = [(k % 3, float(x)) for k, x in enumerate([*rng.choice([1.0, 2.0, 2.5], 9000), *10.0 ** rng.uniform(-300, 300, 3001), -1e308, 1e308])]
+    df = spark.createDataFrame(rows, "part int, x double").repartition(3)
+    found = medians_by(df, ["x"], ["part"], accuracy=50)
+    assert {k[0]: v["x"] for k, v in found.items()} == {k: float(np.median([x for part, x in rows if part == k])) for k in range(3)}
+
+
+def test_many_models_equal_single_ones(spark):
+    rng = np.random.default_rng(4)
+    rows = [(k % 2, f"c{k % 5}", *[None if j == 0 and k % 7 == 0 else float(x) for j, x in enumerate(rng.normal(40, 5, 4))], float(rng.normal(30 + k % 5, 2))) for k in range(400)]
+    df = spark.createDataFrame(rows, "part int, county_norm string, kamis_smooth double, kamis_smooth_lag1 double, kamis_smooth_lag2 double, kamis_smooth_lag3 double, agri_price double")
+    settings = [(0.05, 0.2), (0.01, 0.8)]
+    models = M.fit_price_models(df, ["part"], settings=settings)
+    found = models.attach(df).withColumn("p", models.linear([F.col(c) for c in M.NUMERIC_FEATURES], F.col("effect")))
+    for part in (0, 1):
+        for k, (alpha, l1_ratio) in enumerate(settings):
+            own = df.where(f"part = {part}")
+            want = sorted(r.prediction for r in M.predict(own, M.fit_price_model(own, alpha=alpha, l1_ratio=l1_ratio)).collect())
+            got = sorted(r.p for r in found.where(f"part = {part} and setting = {k}").collect())
+            assert got == pytest.approx(want, abs=1e-6) and len(got) == 200
 
 
 def test_boosted_trees_fit_with_many_counties(spark):
