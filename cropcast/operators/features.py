@@ -7,6 +7,8 @@ weeks, so one row back may be several weeks back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,18 +42,18 @@ def feature_table(panel: DataFrame) -> DataFrame:
     return panel.select(*cols)
 
 
-def covariate_lags(panel: DataFrame, lags=(1, 2, 3)) -> DataFrame:
+def covariate_lags(panel: DataFrame, lags=(1, 2, 3), by: Sequence[str] = ()) -> DataFrame:
     """Panel plus the smoothed covariate's row lags (the notebook's feature set)."""
-    w = series_window()
+    w = series_window([*by, KEY])
     return panel.select(
         "*", *[F.lag("kamis_smooth", k).over(w).alias(f"kamis_smooth_lag{k}") for k in lags]
     )
 
 
-def training_rows(features: DataFrame) -> DataFrame:
+def training_rows(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows with covariate lags 1-3 and the target present; the current covariate may be null."""
     need = ["kamis_smooth_lag1", "kamis_smooth_lag2", "kamis_smooth_lag3", "agri_price"]
     cond = F.lit(True)
     for c in need:
         cond = cond & F.col(c).isNotNull()
-    return features.where(cond).select(*TRAINING_COLUMNS)
+    return features.where(cond).select(*by, *TRAINING_COLUMNS)

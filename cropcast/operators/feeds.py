@@ -10,6 +10,8 @@ large share of all rows therefore costs no more than its share of map tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,25 +95,25 @@ def by_raw_texts(df: DataFrame, keys: list[str], aggs: list[Column]) -> DataFram
     return typed.withColumn(WEEK, week_start("obs_day"))
 
 
-def white_maize_weekly_sums(market: DataFrame, counties: DataFrame | None = None) -> DataFrame:
-    """Sum and count of white-maize prices per county and week (``_sum``, ``_n``).
+def white_maize_weekly_sums(market: DataFrame, counties: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Sum and count of white-maize prices per county and week (``_sum``, ``_n``), and per column ``by`` if given.
 
     Sums and counts add up across batches of rows, which makes this the
     state an incremental refresh keeps.
     """
     price = parse_price("wholesale")
     pairs = by_raw_texts(
-        commodity_filter(market), [], [F.sum(price).alias("_sum"), F.count(price).alias("_n")]
+        commodity_filter(market), list(by), [F.sum(price).alias("_sum"), F.count(price).alias("_n")]
     )
     if counties is not None:
         pairs = only_counties(pairs, counties)
-    return pairs.groupBy(KEY, WEEK).agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+    return pairs.groupBy(*by, KEY, WEEK).agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
 
 
-def mean_of_sums(sums: DataFrame, value_name: str) -> DataFrame:
+def mean_of_sums(sums: DataFrame, value_name: str, by: Sequence[str] = ()) -> DataFrame:
     """Weekly means from (county_norm, week_start, _sum, _n); null where no price counted."""
     return sums.select(
-        KEY, WEEK, F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias(value_name)
+        *by, KEY, WEEK, F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias(value_name)
     )
 
 
@@ -131,17 +133,19 @@ def weekly_covariate_price(market: DataFrame, template: DataFrame) -> DataFrame:
     return white_maize_weekly(market, target_counties(template))
 
 
-def deduplicated_transactions(trader: DataFrame, counties: DataFrame) -> DataFrame:
+def deduplicated_transactions(trader: DataFrame, counties: DataFrame, more: Sequence[Column] = ()) -> DataFrame:
     """One observation per txn_id of white-maize trader rows in the given counties.
 
     Re-sent transactions repeat their row exactly, so grouping by
     (county, week, txn_id) collapses them; the partial aggregate drops most
     copies before the shuffle, and hashing on txn_id spreads a busy county
-    over all reducers.
+    over all reducers. ``more`` holds further aggregates over the copies, of
+    which the feed may have a column ``known``.
     """
-    obs = typed_observations(commodity_filter(trader), keep=("txn_id",))
+    known = [c for c in ("known",) if c in trader.columns]
+    obs = typed_observations(commodity_filter(trader), keep=("txn_id", *known))
     obs = only_counties(obs, counties)
-    return obs.groupBy(KEY, WEEK, "txn_id").agg(F.max("price").alias("price"))
+    return obs.groupBy(KEY, WEEK, "txn_id").agg(F.max("price").alias("price"), *more)
 
 
 def weekly_target_price(

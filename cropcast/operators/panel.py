@@ -13,6 +13,8 @@ A panel row is one (county, week). Two layouts exist:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,17 +34,18 @@ PANEL_COLUMNS = [KEY, WEEK, "kamis_price", "kamis_smooth", "agri_price"]
 
 
 def covariate_on_grid(
-    grid: DataFrame, covariate: DataFrame, centred: bool, backfill: bool = True
+    grid: DataFrame, covariate: DataFrame, centred: bool, backfill: bool = True, by: Sequence[str] = ()
 ) -> DataFrame:
     """Fill and smooth the covariate over a gap-free grid.
 
     Without ``backfill`` only the forward fill runs, so leading gaps stay
     null and no value is read from a later week.
     """
-    filled = fill_gaps("kamis_price") if backfill else forward_fill("kamis_price")
-    dense = densify(grid, covariate, "kamis_price").select(KEY, WEEK, filled.alias("kamis_price"))
-    smooth = centred_mean("kamis_price") if centred else trailing_mean("kamis_price")
-    return dense.select(KEY, WEEK, "kamis_price", smooth.alias("kamis_smooth"))
+    keys = [*by, KEY]
+    filled = fill_gaps("kamis_price", keys) if backfill else forward_fill("kamis_price", keys)
+    dense = densify(grid, covariate, "kamis_price", keys).select(*keys, WEEK, filled.alias("kamis_price"))
+    smooth = centred_mean("kamis_price", keys) if centred else trailing_mean("kamis_price", keys)
+    return dense.select(*keys, WEEK, "kamis_price", smooth.alias("kamis_smooth"))
 
 
 def price_panel(
@@ -51,6 +54,7 @@ def price_panel(
     counties: DataFrame,
     centred: bool = True,
     backfill: bool = True,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Global-grid panel with centred smoothing and a full outer join.
 
@@ -62,13 +66,15 @@ def price_panel(
 
     ``centred=False, backfill=False`` gives the honest variant for holdout
     scoring: a trailing mean and forward fills only, so no row reads a
-    later week.
+    later week. Columns ``by`` of all three inputs tell apart panels that are
+    built side by side, such as one for each past week.
     """
-    grid = global_week_grid(covariate, counties)
-    cov = covariate_on_grid(grid, covariate, centred=centred, backfill=backfill)
-    joined = cov.join(target.select(KEY, WEEK, "agri_price"), [KEY, WEEK], "full")
-    smooth = fill_gaps("kamis_smooth") if backfill else forward_fill("kamis_smooth")
-    return joined.select(KEY, WEEK, "kamis_price", smooth.alias("kamis_smooth"), "agri_price")
+    keys = [*by, KEY]
+    grid = global_week_grid(covariate, counties, by=by)
+    cov = covariate_on_grid(grid, covariate, centred=centred, backfill=backfill, by=by)
+    joined = cov.join(target.select(*keys, WEEK, "agri_price"), [*keys, WEEK], "full")
+    smooth = fill_gaps("kamis_smooth", keys) if backfill else forward_fill("kamis_smooth", keys)
+    return joined.select(*keys, WEEK, "kamis_price", smooth.alias("kamis_smooth"), "agri_price")
 
 
 def trailing_panel(covariate: DataFrame, target: DataFrame) -> DataFrame:

@@ -31,12 +31,16 @@ def mondays(lo: Column, hi: Column) -> Column:
     ).otherwise(F.array().cast("array<date>"))
 
 
-def global_week_grid(weekly: DataFrame, keys: DataFrame, key: str = KEY) -> DataFrame:
+def global_week_grid(weekly: DataFrame, keys: DataFrame, key: str = KEY, by: Sequence[str] = ()) -> DataFrame:
     """Every Monday of ``weekly``'s overall range for every row of ``keys``.
 
     The two bounds are one scalar subquery, evaluated once and inlined as
-    literals, so the grid is a per-key explode with no join at all.
+    literals, so the grid is a per-key explode with no join at all. With ``by``,
+    each of its groups has a range of its own.
     """
+    if by:
+        bounds = weekly.groupBy(*by).agg(F.min(WEEK).alias("_lo"), F.max(WEEK).alias("_hi"))
+        return keys.join(bounds, list(by)).select(*by, key, F.explode(mondays(F.col("_lo"), F.col("_hi"))).alias(WEEK))
     lo = weekly.select(F.min(WEEK)).scalar()
     hi = weekly.select(F.max(WEEK)).scalar()
     # Each bound is referenced once so Spark merges them into one subquery;

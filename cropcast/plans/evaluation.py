@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-from multiprocessing.pool import ThreadPool
+from collections.abc import Sequence
+from itertools import product
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,16 +70,39 @@ def approx_feature_medians(spark: SparkSession, data_dir: str, accuracy: int = 1
     return wide.select(stacked.alias("_r")).select("_r.feature", "_r.n", "_r.median")
 
 
-def _holdout_forecast(
-    covariate: DataFrame, target: DataFrame, counties: DataFrame, cutoff: dt.date, end: dt.date
-) -> DataFrame | None:
-    """Every step from ``cutoff`` through ``end`` by weekly means that all lie before ``cutoff``.
+def holdout_forecasts(
+    covariate: DataFrame,
+    target: DataFrame,
+    counties: DataFrame,
+    cutoffs: Sequence[dt.date],
+    weeks: int,
+    settings: Sequence[tuple[float, float]] = ((model.ALPHA, model.L1_RATIO),),
+) -> DataFrame:
+    """Forecasts of the ``weeks`` Mondays from each of ``cutoffs`` (Mondays) on, by what was known before it.
 
-    None when they hold no training rows. No step of the panel reads a later week.
+    Takes weekly means and returns ``cutoff``, ``setting`` (the place of the
+    penalty in ``settings``), ``county``, ``week_start`` and ``agr_pred``. No
+    step of a panel reads a later week. All panels are built in one job and all
+    models fitted in another; a cutoff without training rows has no forecasts.
     """
-    p = snapshot(panel.price_panel(covariate, target, counties, centred=False, backfill=False))
-    m = model.fit_price_model(fc.training_rows_of(p))
-    return forecast.forecast_every_step(p, m, end).where(F.col(WEEK) >= F.lit(cutoff)) if m.n else None
+    by = ["cutoff"]
+    dates = F.array(*[F.lit(day) for day in cutoffs]) if cutoffs else F.array().cast("array<date>")
+
+    def known(weekly: DataFrame) -> DataFrame:
+        return weekly.withColumn("cutoff", F.explode(dates)).where(F.col(WEEK) < F.col("cutoff"))
+
+    each = counties.withColumn("cutoff", F.explode(dates))
+    p = snapshot(panel.price_panel(known(covariate), known(target), each, centred=False, backfill=False, by=by))
+    rows = snapshot(feat.training_rows(feat.covariate_lags(p, by=by), by=by))
+    models = model.fit_price_models(rows, by, settings=settings)
+    ahead = forecast.forecasts_by_group(p, models, F.date_add("cutoff", 7 * (weeks - 1)))
+    return ahead.where(F.col(WEEK) >= F.col("cutoff")).select("cutoff", "setting", "county", WEEK, "agr_pred")
+
+
+def _past_weeks(target: DataFrame, weeks_before: Sequence[int]) -> list[dt.date]:
+    """Mondays so many weeks before the last week of ``target``; none if it is empty."""
+    last = target.agg(F.max(WEEK)).first()[0]
+    return [last - dt.timedelta(days=7 * k) for k in weeks_before] if last else []
 
 
 def holdout_backtest(
@@ -94,21 +116,10 @@ def holdout_backtest(
     uses a trailing mean and forward fills only.
     """
     t = Tables(spark, data_dir)
-    full_target = fc.target_weekly(t)
-    none = spark.createDataFrame([], "county_norm string, n bigint, mae double, rmse double, blended double")
-    if cutoff is None:
-        last = full_target.agg(F.max(WEEK)).first()[0]
-        if last is None:
-            return none
-        cutoff = last - dt.timedelta(days=7 * weeks)
-    before = parse_day("obs_date") < F.lit(cutoff)
-    cov = feeds.weekly_covariate_price(t.market.where(before), t.template)
-    tgt = feeds.weekly_target_price(t.trader.where(before), t.template)
-    horizon_end = cutoff + dt.timedelta(days=7 * (weeks - 1))
-    preds = _holdout_forecast(cov, tgt, feeds.target_counties(t.template), cutoff, horizon_end)
-    if preds is None:
-        return none
-    scored = preds.join(_actual(full_target), ["county", WEEK])
+    cov, tgt = fc.covariate_weekly(t), fc.target_weekly(t)
+    cutoffs = [cutoff] if cutoff else _past_weeks(tgt, [weeks])
+    preds = holdout_forecasts(cov, tgt, feeds.target_counties(t.template), cutoffs, weeks)
+    scored = preds.join(_actual(tgt), ["county", WEEK])
     return scored.groupBy(F.col("county").alias(KEY)).agg(*error_aggregates("agri_price", "agr_pred"))
 
 
@@ -116,43 +127,58 @@ def _actual(target: DataFrame) -> DataFrame:
     return target.where(F.col("agri_price").isNotNull()).select(F.col(KEY).alias("county"), WEEK, "agri_price")
 
 
-def forecast_interval(
-    spark: SparkSession, data_dir: str, coverage: float = 0.8, weeks: int = 12, parallelism: int = 4
+def tune_price_model(
+    spark: SparkSession,
+    data_dir: str,
+    alphas: Sequence[float] = (0.01, 0.05, 0.25),
+    l1_ratios: Sequence[float] = (0.2, 0.5, 0.8),
+    weeks: int = 8,
+    holdouts: int = 3,
 ) -> DataFrame:
+    """Error of every pair of penalty and mix over several holdout periods, with the best pair chosen.
+
+    The periods of ``weeks`` weeks follow each other up to the last target
+    week. Each row covers the same ``n`` pairs of county and week; without any,
+    the errors are null and no pair is chosen. Of equally good pairs the one
+    with the stronger penalty, then the larger mix, is chosen.
+    """
+    t = Tables(spark, data_dir)
+    cov, tgt = fc.covariate_weekly(t), fc.target_weekly(t)
+    # a large penalty has few weights, and smaller ones start from there
+    settings = sorted(product(alphas, l1_ratios), reverse=True)
+    cutoffs = _past_weeks(tgt, [weeks * (k + 1) for k in range(holdouts)])
+    preds = holdout_forecasts(cov, tgt, feeds.target_counties(t.template), cutoffs, weeks, settings)
+    errors = preds.join(_actual(tgt), ["county", WEEK]).groupBy("setting").agg(*error_aggregates("agri_price", "agr_pred"))
+    every = spark.createDataFrame([(k, *map(float, setting)) for k, setting in enumerate(settings)], "setting int, alpha double, l1_ratio double")
+    scored = snapshot(every.join(errors, "setting", "left"))
+    best = scored.where("blended is not null").select(F.min_by("setting", F.struct("blended", "setting"))).scalar()
+    return scored.select(
+        "alpha", "l1_ratio", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mae", "rmse", "blended",
+        F.coalesce(F.col("setting") == best, F.lit(False)).alias("chosen"),
+    )
+
+
+def forecast_interval(spark: SparkSession, data_dir: str, coverage: float = 0.8, weeks: int = 12) -> DataFrame:
     """The forecast of the target weeks with the range that past forecast errors suggest.
 
     A target week lies some weeks after the end of the panel. Each of the last
     ``weeks`` Mondays with target prices is forecast from as far away, by a
     model that knows only what came before. ``lower`` and ``upper`` add to the
     forecast the quantiles of a county's ``n`` errors that hold the middle
-    ``coverage`` of them; both are null without errors. Models are fitted
-    ``parallelism`` at a time.
+    ``coverage`` of them; both are null without errors.
     """
     t = Tables(spark, data_dir)
     cov, tgt = fc.covariate_weekly(t), fc.target_weekly(t)
     counties = snapshot(feeds.target_counties(t.template))
     p = snapshot(panel.price_panel(cov, tgt, counties))
-    origin, last = p.agg(F.max(WEEK)).first()[0], tgt.agg(F.max(WEEK)).first()[0]
+    origin = p.agg(F.max(WEEK)).first()[0]
     steps = [(week - origin).days // 7 for week in forecast.TARGET_WEEKS if week > origin] if origin else []
-    past = [last - dt.timedelta(days=7 * k) for k in range(weeks)] if last else []
+    past = _past_weeks(tgt, range(weeks))
     # a model with a given cutoff serves every week that lies one of the steps after it
-    wanted: dict[dt.date, list[dt.date]] = {}
-    for step in steps:
-        for week in past:
-            wanted.setdefault(week - dt.timedelta(days=7 * (step - 1)), []).append(week)
-
-    def forecast_from(cutoff: dt.date) -> DataFrame | None:
-        before = F.col(WEEK) < F.lit(cutoff)
-        found = _holdout_forecast(cov.where(before), tgt.where(before), counties, cutoff, max(wanted[cutoff]))
-        if found is None:
-            return None
-        step = (F.datediff(WEEK, F.lit(cutoff)) / 7 + 1).cast("int")
-        return found.where(F.col(WEEK).isin(wanted[cutoff])).select("county", WEEK, step.alias("step"), "agr_pred")
-
-    with ThreadPool(parallelism) as pool:
-        forecasts = [x for x in pool.map(inheritable_thread_target(spark)(forecast_from), wanted) if x is not None]
-    none = spark.createDataFrame([], f"county string, {WEEK} date, step int, agr_pred double")
-    errors = reduce(DataFrame.unionByName, forecasts, none).join(_actual(tgt), ["county", WEEK])
+    cutoffs = sorted({week - dt.timedelta(days=7 * (step - 1)) for week in past for step in steps})
+    step = (F.datediff(WEEK, F.col("cutoff")) / 7 + 1).cast("int")
+    forecasts = holdout_forecasts(cov, tgt, counties, cutoffs, max(steps, default=1)).withColumn("step", step)
+    errors = forecasts.where(F.col("step").isin(steps) & F.col(WEEK).isin(past)).join(_actual(tgt), ["county", WEEK])
     ranges = errors.groupBy("county", "step").agg(
         F.count(F.col("agri_price") - F.col("agr_pred")).alias("n"),
         F.percentile(F.col("agri_price") - F.col("agr_pred"), [(1 - coverage) / 2, (1 + coverage) / 2]).alias("range"),
