@@ -1,17 +1,17 @@
 """Centroids, distances and exact nearest neighbours without all-pairs joins.
 
-Nearest-neighbour search buckets points into latitude/longitude cells of
-``w`` degrees and joins each query only with candidates in its own and the
-eight surrounding cells (longitude wraps at the antimeridian). Any candidate
-outside that block is at least ``bound(w, lat)`` km away, so a query whose
-k-th neighbour is closer than the bound is final. Unresolved queries move on
-to cells four times wider; at 180 degrees the block covers the globe. Work
-per query is proportional to the candidates near it, not to all points.
+Nearest-neighbour search divides the cube around the globe into ever smaller
+cubes and knows how many candidates each holds. On every level a query keeps the
+cubes that can hold one of its nearest: those no farther than a distance within
+which it surely has enough. Only candidates in the last cubes left are measured,
+so a query far away from all others costs no more than one among them, and
+neither the poles nor the antimeridian are special.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,124 +22,80 @@ from cropcast.sources.storage import snapshot
 KEY = "county_norm"
 
 
-def _columns(w: float) -> int:
-    """How many cells of equal width, ``w`` degrees or a little more, go around the globe."""
-    return max(1, math.floor(360.0 / w))
+#: Halvings of the finest cubes along each axis, about 200 m a side, and halvings from one level to the next.
+FINEST, STEP = 16, 2
 
 
-def _cells(lat: Column, lon: Column, w: float) -> tuple[Column, Column]:
-    n_lon = _columns(w)
-    return (
-        F.floor((lat + 90.0) / w).cast("long"),
-        F.pmod(F.floor((lon + 180.0) * (n_lon / 360.0)).cast("long"), F.lit(n_lon)),
-    )
+def _axes(lat: Column, lon: Column) -> list[Column]:
+    """The point of a sphere of radius 1 with its centre at 0."""
+    lat, lon = F.radians(lat), F.radians(lon)
+    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
 
 
-def _neighbour_cells(lat: Column, lon: Column, w: float) -> Column:
-    n_lon = _columns(w)
-    ci, cj = _cells(lat, lon, w)
-    cells = [
-        F.struct((ci + di).alias("ci"), F.pmod(cj + dj, F.lit(n_lon)).alias("cj"))
-        for di in (-1, 0, 1)
-        for dj in (-1, 0, 1)
-    ]
-    return F.array_distinct(F.array(*cells))
+def _cube(level: int) -> Column:
+    """One number for the cube of ``level`` that holds the finest cube (x, y, z)."""
+    x, y, z = (F.shiftright(F.col(axis).cast("long"), FINEST - level) for axis in "xyz")
+    return F.shiftleft(F.shiftleft(x, FINEST) + y, FINEST) + z
 
 
-def _bound_km(lat: Column, w: float) -> Column:
-    """Lower bound on the distance from a query to any candidate outside its 3x3 block."""
-    if w >= 180.0:
-        return F.lit(float("inf"))
-    wr = math.radians(w)
-    by_lat = EARTH_RADIUS_KM * wr
-    far_lat = F.least(F.abs(F.radians(lat)) + F.lit(wr), F.lit(math.pi / 2))
-    a = F.cos(F.radians(lat)) * F.cos(far_lat) * F.lit(math.sin(wr / 2) ** 2)
-    by_lon = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.greatest(a, F.lit(0.0))))
-    return F.least(F.lit(by_lat), by_lon)
+def _reach(level: int) -> tuple[Column, Column]:
+    """The least and the greatest straight distance from a query (_qx, _qy, _qz) to a cube of ``level``."""
+    side = 2.0 / 2**level
+    near = far = F.lit(0.0)
+    for axis in "xyz":
+        from_low = F.col(f"_q{axis}") + 1.0 - F.shiftright(F.col(axis), FINEST - level) * side
+        near = near + F.pow(F.greatest(-from_low, from_low - side, F.lit(0.0)), 2)
+        far = far + F.pow(F.greatest(F.abs(from_low), F.abs(from_low - side)), 2)
+    return F.sqrt(near), F.sqrt(far)
 
 
 def nearest_neighbours(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    qkey: str = "qkey",
-    ckey: str = "ckey",
-    by: tuple[str, ...] = (),
-    start_deg: float | None = None,
-    growth: float = 2.0,
+    queries: DataFrame, candidates: DataFrame, k: int, qkey: str = "qkey", ckey: str = "ckey", by: tuple[str, ...] = (), crowd: int | None = None
 ) -> DataFrame:
     """The ``k`` nearest candidates of each query, exactly, ties broken by candidate key.
 
     ``queries``: (qkey, *by, lat, lon); ``candidates``: (ckey, *by, lat, lon,
     extra columns...). Candidates must share the query's ``by`` values and
     have a different key. Returns (qkey, *by, rank, ckey, km, extra...) with
-    up to ``k`` rows per query. Each widening round keeps only unresolved
-    queries. The first cell width, unless given, comes from the candidates'
-    density so that a typical 3x3 block holds a few times ``k`` points.
+    up to ``k`` rows per query. Cubes are divided until none holds more than
+    ``crowd`` candidates, by default a few times ``k``, or they are the finest.
     """
-    by = list(by)
-    if start_deg is None:
-        start_deg = starting_width(candidates, k, by)
+    by, crowd = list(by), crowd or 4 * (k + 1)
     extra = [c for c in candidates.columns if c not in {ckey, "lat", "lon", *by}]
-    pending = queries.select(qkey, *by, "lat", "lon")
-    results = []
-    w = start_deg
-    while True:
-        final = w >= 180.0
-        ci, cj = _cells(F.col("lat"), F.col("lon"), w)
-        cand = candidates.select(
-            ckey, *by, F.col("lat").alias("_clat"), F.col("lon").alias("_clon"), *extra,
-            ci.alias("ci"), cj.alias("cj"),
-        )
-        q = pending.select(
-            qkey, *by, "lat", "lon", F.explode(_neighbour_cells(F.col("lat"), F.col("lon"), w)).alias("_cell")
-        ).select(qkey, *by, "lat", "lon", F.col("_cell.ci").alias("ci"), F.col("_cell.cj").alias("cj"))
-        pairs = q.join(cand, ["ci", "cj", *by]).where(F.col(qkey) != F.col(ckey))
-        pairs = pairs.select(
-            qkey, *by, ckey, *extra, "lat",
-            haversine_km(F.col("lat"), F.col("lon"), F.col("_clat"), F.col("_clon")).alias("km"),
-        )
-        rank_w = Window.partitionBy(qkey, *by).orderBy(F.col("km").asc(), F.col(ckey).asc())
-        top = pairs.withColumn("rank", F.row_number().over(rank_w)).where(F.col("rank") <= k)
-        per_q = Window.partitionBy(qkey, *by)
-        top = top.withColumn("_found", F.count(F.lit(1)).over(per_q)).withColumn(
-            "_kth", F.max("km").over(per_q)
+    finest = [F.least(F.floor((x + 1.0) * 2 ** (FINEST - 1)), F.lit(2**FINEST - 1)).cast("int").alias(axis)
+              for axis, x in zip("xyz", _axes(F.col("lat"), F.col("lon")))]
+    # of candidates in one place only the first few keys can be among the nearest
+    here = F.row_number().over(Window.partitionBy(*by, "lat", "lon").orderBy(ckey))
+    placed = snapshot(candidates.withColumn("_here", here).where(F.col("_here") <= k + 1).select(ckey, *by, *extra, "lat", "lon", *finest))
+    cubes = placed.groupBy(*by, *"xyz").agg(F.count(F.lit(1)).alias("n"))
+    levels = range(STEP, FINEST + 1, STEP)
+    fullest = {
+        row["level"]: row["n"]
+        for row in reduce(DataFrame.unionByName, [
+            cubes.groupBy(*by, _cube(level)).agg(F.sum("n").alias("n")).agg(F.lit(level).alias("level"), F.max("n").alias("n")) for level in levels
+        ]).collect()
+    }
+    depth = next((level for level in levels if (fullest[level] or 0) <= crowd), FINEST)
+
+    query = [qkey, *by]
+    at = [x.alias(f"_q{axis}") for axis, x in zip("xyz", _axes(F.col("lat"), F.col("lon")))]
+    open_cubes = queries.select(*query, F.col("lat").alias("_qlat"), F.col("lon").alias("_qlon"), *at, F.lit(0).cast("long").alias("_in"))
+    for level in range(STEP, depth + 1, STEP):
+        parts = cubes.groupBy(*by, _cube(level - STEP).alias("_in"), _cube(level).alias("_cube")).agg(
+            F.sum("n").alias("n"), *[F.min(axis).alias(axis) for axis in "xyz"]
         )
-        done_cond = F.lit(True) if final else (
-            (F.col("_found") == k) & (F.col("_kth") < _bound_km(F.col("lat"), w))
-        )
-        top = snapshot(top.withColumn("_done", done_cond))
-        results.append(top.where("_done").select(qkey, *by, "rank", ckey, "km", *extra))
-        if final:
-            break
-        resolved = top.where("_done").select(qkey, *by).distinct()
-        pending = snapshot(pending.join(resolved, [qkey, *by], "left_anti"))
-        if pending.isEmpty():
-            break
-        w = min(180.0, w * growth)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def starting_width(candidates: DataFrame, k: int, by: list[str]) -> float:
-    """Cell width in degrees at which a 3x3 block holds about ``4k`` candidates.
-
-    Uses the candidates' bounding box and count per ``by`` group (one small
-    aggregate); any width is correct, this one only saves widening rounds.
-    """
-    per = candidates.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.max("lat") - F.min("lat")).alias("dlat"),
-        (F.max("lon") - F.min("lon")).alias("dlon"),
-    )
-    row = per.agg(F.avg("n"), F.avg("dlat"), F.avg("dlon")).first()
-    n, dlat, dlon = row
-    if not n:
-        return 180.0
-    area = max(dlat or 0.0, 0.01) * max(dlon or 0.0, 0.01)
-    return float(min(180.0, max(0.01, math.sqrt(4.0 * k * area / (9.0 * n)) * 1.5)))
+        near, far = _reach(level)
+        met = open_cubes.join(parts, [*by, "_in"]).withColumn("_near", near).withColumn("_far", far)
+        # so many candidates lie no farther than this; one may be the query itself
+        upto = F.sum("n").over(Window.partitionBy(*query).orderBy("_far"))
+        enough = F.min(F.when(F.col("_upto") > k, F.col("_far"))).over(Window.partitionBy(*query))
+        met = met.withColumn("_upto", upto).withColumn("_enough", enough)
+        kept = met.where(F.col("_enough").isNull() | (F.col("_near") <= F.col("_enough") + 1e-9))
+        open_cubes = kept.select(*[c for c in open_cubes.columns if c != "_in"], F.col("_cube").alias("_in"))
+    pairs = open_cubes.join(placed.withColumn("_in", _cube(depth)), [*by, "_in"]).where(F.col(qkey) != F.col(ckey))
+    km = haversine_km(F.col("_qlat"), F.col("_qlon"), F.col("lat"), F.col("lon"))
+    rank = F.row_number().over(Window.partitionBy(*query).orderBy("km", ckey))
+    return pairs.withColumn("km", km).withColumn("rank", rank).where(F.col("rank") <= k).select(*query, "rank", ckey, "km", *extra)
 
 
 def present_counties(market: DataFrame) -> DataFrame:

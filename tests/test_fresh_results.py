@@ -63,11 +63,23 @@ def test_pairs_within_equal_brute_force(spark):
         assert all(math.isclose(found[a, b], _km(spots[a], spots[b]), abs_tol=1e-6) for a, b in near)
 
 
-def test_nearest_across_the_antimeridian_at_any_cell_width(spark):
+def test_nearest_across_the_antimeridian_at_any_depth(spark):
     spots, points = _globe(spark)
     queries = points.select(F.col("county_norm").alias("qkey"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    for width in (50.0, 100.0):
-        near = geo.nearest_neighbours(queries, queries.withColumnRenamed("qkey", "ckey"), 1, start_deg=width)
+    for crowd in (1, 40, 1000):
+        near = geo.nearest_neighbours(queries, queries.withColumnRenamed("qkey", "ckey"), 1, crowd=crowd)
         for row in near.collect():
             least = min(_km(spots[row.qkey], spot) for name, spot in spots.items() if name != row.qkey)
             assert math.isclose(row.km, least, abs_tol=1e-6)
+
+
+def test_distant_queries_find_the_nearest_of_a_crowd(spark):
+    rng = random.Random(6)
+    crowd = [(f"c{k}", rng.uniform(-1, 1), rng.uniform(36, 38)) for k in range(3000)] + [(f"t{k}", 0.5, 37.0) for k in range(500)]
+    cands = spark.createDataFrame(crowd, "ckey string, lat double, lon double")
+    queries = spark.createDataFrame([("north", 89.0, 0.0), ("island", -40.0, -170.0), ("c7", *crowd[7][1:])], "qkey string, lat double, lon double")
+    near = geo.nearest_neighbours(queries, cands, 3)
+    found = {(row.qkey, row["rank"]): (row.ckey, row.km) for row in near.collect()}
+    for name, *spot in map(tuple, queries.collect()):
+        best = sorted((_km(spot, (lat, lon)), key) for key, lat, lon in crowd if key != name)[:3]
+        assert [found[name, k + 1][0] for k in range(3)] == [key for _, key in best]
