@@ -17,6 +17,7 @@ from cropcast.operators.quality import release_week_start
 
 RELEASE_COMMODITY = "White_Maize"
 HISTORY_COLUMNS = ["county", "week_start", "commodity_classification", "price", "published_at"]
+HISTORY_SCHEMA = "county string, week_start date, commodity_classification string, price double, published_at timestamp"
 
 
 def conform_releases(releases: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropcast.operators import releases as rel
+from cropcast.sources.bucketed import read_buckets, update_buckets
 from cropcast.sources.storage import shared_dir
 from cropcast.sources.tables import Tables
-from cropcast.sources.tablestore import read_table_version, replace_table, table_exists
+from cropcast.sources.tablestore import replace_table
 
 
 def history_path(spark: SparkSession, data_dir: str) -> str:
@@ -22,18 +23,21 @@ def upsert_releases(releases: DataFrame, path: str) -> DataFrame:
     """Merge conformed releases into the history at ``path``; later publications win.
 
     Rejected rows (unreadable week or no county) are written next to the
-    history for inspection. The history is a versioned table: each upsert
-    adds a version and never rewrites an earlier one. Applying the same releases twice leaves the
-    table unchanged, and a publication for a held week replaces only that
-    week's row.
+    history for inspection. The history lies in buckets of counties, and only
+    those with a new or corrected price are rewritten. Applying the same
+    releases twice writes nothing the second time, and a publication for a held
+    week replaces only that week's row.
     """
-    spark = releases.sparkSession
     conformed = rel.conform_releases(releases)
-    replace_table(conformed.where(F.col("reject_reason").isNotNull()), f"{path.rstrip('/')}_rejected")
-    new = rel.accepted(conformed)
-    if table_exists(spark, path):
-        new = read_table_version(spark, path).select(*rel.HISTORY_COLUMNS).unionByName(new)
-    return replace_table(rel.latest_per_week(new), path)
+    rejected = conformed.where(F.col("reject_reason").isNotNull())
+    if not rejected.isEmpty():
+        replace_table(rejected, f"{path.rstrip('/')}_rejected")
+    return update_buckets(rel.accepted(conformed), path, rel.HISTORY_SCHEMA, "county", rel.latest_per_week)
+
+
+def release_history(spark: SparkSession, path: str) -> DataFrame:
+    """The target history at ``path``; empty before the first release."""
+    return read_buckets(spark, path.rstrip("/"), rel.HISTORY_SCHEMA)
 
 
 def append_weekly_release(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

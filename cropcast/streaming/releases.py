@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropcast.operators import releases as rel
-from cropcast.plans.releases import upsert_releases
+from cropcast.plans.releases import release_history, upsert_releases
 from cropcast.plans.submission import published_submission, run_submission
 from cropcast.sources.tables import RELEASES_SCHEMA, Tables
 from cropcast.sources.tablestore import read_table_version, replace_table, table_exists
@@ -38,13 +38,6 @@ def start_release_upsert(spark: SparkSession, source_dir: str, history: str, out
     return writer.start()
 
 
-def release_history(spark: SparkSession, history: str) -> DataFrame:
-    """The target history at ``history``; empty before the first release."""
-    if not table_exists(spark, history):
-        return rel.accepted(rel.conform_releases(spark.createDataFrame([], RELEASES_SCHEMA)))
-    return read_table_version(spark, history).select(*rel.HISTORY_COLUMNS)
-
-
 def run_release_upsert(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Apply every arrived release file; return the target history."""
     history = f"{out_dir}/history"

@@ -1,12 +1,14 @@
 """Jobs that stop between two writes, or run again in the same place, end where an undisturbed run ends."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from cropcast.plans import incremental, ingest, submission
+from cropcast.plans import incremental, ingest, releases, submission
+from cropcast.sources.bucketed import superseded_folders
 from cropcast.sources.tables import RELEASES_SCHEMA
 from cropcast.streaming.releases import run_refresh_forecast
 
@@ -49,10 +51,12 @@ def test_stream_publishes_after_a_stop_and_without_releases(spark, data_root, tm
     data = f"{data_root}/odd"
     spark.read.parquet(f"{data}/weekly_releases.parquet").write.parquet(str(tmp_path / "releases"))
     expected = rows(submission.weekly_refresh_job(spark, data, str(tmp_path / "batch")))
-    with monkeypatch.context() as patch, pytest.raises(Exception):
-        stop_after(patch, 2)  # the history is written, the submission is not
-        run_refresh_forecast(spark, str(tmp_path / "releases"), data, str(tmp_path / "out"))
-    assert rows(run_refresh_forecast(spark, str(tmp_path / "releases"), data, str(tmp_path / "out"))) == expected
+    for writes in (1, 2, 3):  # rejected releases, the history, the list of its folders; then the submission is missing
+        out = str(tmp_path / f"out-{writes}")
+        with monkeypatch.context() as patch, pytest.raises(Exception):
+            stop_after(patch, writes)
+            run_refresh_forecast(spark, str(tmp_path / "releases"), data, out)
+        assert rows(run_refresh_forecast(spark, str(tmp_path / "releases"), data, out)) == expected
 
     spark.createDataFrame([], RELEASES_SCHEMA).write.parquet(str(tmp_path / "none"))
     alone = run_refresh_forecast(spark, str(tmp_path / "none"), data, str(tmp_path / "out-none"))
@@ -69,3 +73,19 @@ def test_jobs_run_again_in_the_same_folder(spark, data_root, tmp_path):
 def test_an_empty_feed_gives_an_empty_table(spark, data_root, tmp_path):
     spark.read.parquet(f"{data_root}/odd/market_prices.parquet").limit(0).write.parquet(f"{tmp_path}/market_prices.parquet")
     assert ingest.ingest_market_feed(spark, str(tmp_path), str(tmp_path / "out")).count() == 0
+
+
+def test_a_small_release_rewrites_few_buckets(spark, data_root, tmp_path, monkeypatch):
+    path, written = str(tmp_path / "history"), []
+    weekly = spark.read.parquet(f"{data_root}/odd/weekly_releases.parquet")
+    before = rows(releases.upsert_releases(weekly, path))
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, to, *args, **more: (written.append(to), write(self, to, *args, **more))[1])
+    assert rows(releases.upsert_releases(weekly.where("county is not null and week like '2025-%'"), path)) == before and written == []
+    # an invented correction of one county's price
+    one = weekly.where("avg_price_per_kg is not null and week like '2025-%'").limit(1).withColumn("avg_price_per_kg", F.lit(99.5))
+    after = rows(releases.upsert_releases(one.withColumn("published_at", F.expr("timestamp'2026-06-01'")), path))
+    assert len(after) == len(before) and len(set(after) - set(before)) == 1
+    rewritten = next(to for to in written if "/rows/" in to)
+    assert len(list(Path(rewritten).glob("bucket=*"))) == 1
+    assert len(superseded_folders(spark, path)) == 1
