@@ -12,6 +12,8 @@ export without a publication time takes the file's modification time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -68,3 +70,21 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return raw.select(*cols)
+
+
+#: Holds the whole text of a line with too few or too many fields.
+BAD_LINE = "bad_line"
+
+
+def read_csv_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Every line of headed CSV files without quoting: ``columns`` as text, and ``bad_line``.
+
+    A line with another number of fields has its whole text in ``bad_line`` and
+    nulls elsewhere. An empty field is null; quote characters and white space
+    are ordinary text.
+    """
+    schema = ", ".join(f"`{c}` string" for c in [*columns, BAD_LINE])
+    reader = spark.read.schema(schema).option("header", True).option("quote", "").option("escape", "")
+    lines = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", BAD_LINE).csv(path)
+    # Spark also fills the columns of a bad line as far as they go
+    return lines.select(*[F.when(F.col(BAD_LINE).isNull(), F.col(c)).alias(c) for c in columns], BAD_LINE)

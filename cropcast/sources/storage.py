@@ -8,6 +8,7 @@ is a fresh local folder created and registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 
@@ -41,3 +42,13 @@ def snapshot(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through Hadoop's file system API when the session exposes it."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    except Exception:
+        return os.path.exists(path)

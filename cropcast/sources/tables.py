@@ -22,6 +22,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from cropcast.sources.storage import path_exists
+
 MARKET_SCHEMA = StructType(
     [
         StructField("market_id", LongType()),
@@ -82,16 +84,6 @@ SCHEMAS = {
 }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Hadoop's file system API when the session exposes it."""
-    try:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-    except Exception:
-        return os.path.exists(path)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema.
 
@@ -100,7 +92,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     path = os.path.join(data_dir, f"{name}.parquet")
     csv_path = os.path.join(data_dir, f"{name}.csv")
-    if not _exists(spark, path) and _exists(spark, csv_path):
+    if not path_exists(spark, path) and path_exists(spark, csv_path):
         from cropcast.sources.csv_feeds import read_csv_table
 
         return read_csv_table(spark, csv_path, SCHEMAS[name])

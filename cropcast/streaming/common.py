@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -19,13 +18,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def latest_emission(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the values of the last batch that emitted it (update-mode output)."""
-    changes = spark.read.parquet(path)
-    last = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-    return last.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()

@@ -3,7 +3,9 @@
 The streaming aggregate keeps a running sum and count per (county, week)
 with no watermark, so a row that lands months after its week still updates
 it; the state is bounded by the number of county-weeks. Update mode emits
-only the weeks a batch touched.
+only the weeks a batch touched, for those who follow the changes. The current
+means are read from the state itself, so their cost doesn't grow with the
+number of batches.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cropcast.operators import feeds
 from cropcast.sources.tables import MARKET_SCHEMA
-from cropcast.streaming.common import latest_emission, read_arrivals, run_to_end, write_batch
+from cropcast.sources.storage import path_exists
+from cropcast.streaming.common import read_arrivals, run_to_end, write_batch
 
 KEYS = ["county_norm", "week_start"]
 
@@ -37,7 +40,17 @@ def start_weekly_covariate_means(
     return writer.start()
 
 
+def current_means(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The mean of each county-week after the last complete batch, from the stream's state; none before the first."""
+    checkpoint = f"{out_dir}/_checkpoint"
+    if not path_exists(spark, f"{checkpoint}/state"):
+        return spark.createDataFrame([], "county_norm string, week_start date, kamis_price double")
+    total = F.col("value")
+    mean = F.when(total["count"] > 0, total["sum"] / total["count"])
+    return spark.read.format("statestore").load(checkpoint).select("key.*", mean.alias("kamis_price"))
+
+
 def run_weekly_covariate_means(spark: SparkSession, source_dir: str, template: DataFrame, out_dir: str) -> DataFrame:
     """Process every arrived file; return the current mean of each county-week."""
     run_to_end(start_weekly_covariate_means(spark, source_dir, template, out_dir))
-    return latest_emission(spark, f"{out_dir}/changes", KEYS, ["kamis_price"])
+    return current_means(spark, out_dir)

@@ -58,3 +58,16 @@ def test_trader_export_without_ids_counts_each_row(spark, tmp_path):
     df = read_csv_table(spark, str(p), TRADER_SCHEMA)
     assert df.columns == [f.name for f in TRADER_SCHEMA.fields]
     assert df.select("txn_id").distinct().count() == 2
+
+
+def test_lines_with_too_few_or_too_many_fields_keep_their_text(spark, tmp_path):
+    from cropcast.plans.ingest import import_market_csv, read_bad_lines
+
+    good = ['"Old" market, Kugabi\t,White_Maize,2025-01-06,41.5,', "M,,,2025-02-30,-,50"]
+    bad = ["M,Kugabi,White_Maize,2025-01-06,2,961,50", "M,Kugabi,White_Maize,2025-01-06", '"M, N",K,W,2025-01-06,1,2']
+    (tmp_path / "feed.csv").write_text("\n".join(["market,county,commodity,date,wholesale,retail", *good, *bad]) + "\n")
+    found = import_market_csv(spark, str(tmp_path / "feed.csv"), str(tmp_path / "out"))
+    rows = sorted((tuple(row) for row in found.where("bad_line is null").collect()), key=str)
+    assert [(row[0], row[1], row[2], str(row[3]), *row[4:]) for row in rows] == [
+        ('"Old" market', "Kugabi", "White_Maize", "2025-01-06", 41.5, None, None), ("M", None, None, "None", None, 50.0, None)]
+    assert sorted(row[0] for row in read_bad_lines(spark, str(tmp_path / "out")).collect()) == sorted(bad)
