@@ -59,8 +59,8 @@ def near_duplicate_vectors(
     ``component_id`` (smallest ``vec_id`` reachable) and ``kept`` (whether that
     is its own), one row per input row. Cosines are taken in double precision.
     Null or zero vectors, and those with null or non-finite components, link
-    with nothing. A repeated row counts as one more vector. Vectors of another
-    length than the most common one raise an error.
+    with nothing, and so do vectors of another length than the most common one.
+    A repeated row counts as one more vector.
 
     The rotation is learnt on the ``sample_rows`` rows with the smallest id
     hashes; every row is indexed. A pair is missed if its codes differ in more
@@ -71,6 +71,9 @@ def near_duplicate_vectors(
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
     unusable = F.exists("v", lambda x: x.isNull() | F.isnan(x)) | ~length.between(1e-150, 1e150)
     rows = rows.withColumn("v", F.when(~unusable & F.col("vec_id").isNotNull(), F.transform("v", lambda x: x / length)))
+    common = rows.filter("v is not null").groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    if common:
+        rows = rows.withColumn("v", F.when(F.size("v") == common["size"], F.col("v")))
     classes = stored(
         rows.filter("v is not null").groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"))
     )

@@ -30,8 +30,6 @@ from cropcast.llm.shared import mixed, read_input, split_words, stored, word_has
 BLOCK_CHARS, SHARD_NGRAMS = 6_000_000, 3_000_000
 #: Estimates are grouped in steps of a quarter of a bit for learning the weights.
 STEPS = 4
-#: Every so many blocks of training texts, one teaches the weights.
-WEIGHTS_EVERY = 10
 _END = mixed(np.array([1], np.uint64))[0]
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -59,11 +57,11 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
 
 
 def _in_shards(grams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct n-grams ordered by shard, where each shard starts, and which of them each given one is."""
+    """Distinct n-grams in order, the shard of each, and which of them each given one is."""
     distinct, which = np.unique(grams, return_inverse=True)
     # shards are ranges of hashes, so the sorted order is also the order by shard
-    edges = np.array([(k << 64) // shards for k in range(shards)], np.uint64)
-    return distinct, np.append(np.searchsorted(distinct, edges), len(distinct)), which
+    shard = (distinct >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    return distinct, shard.astype(np.int64), which
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -87,8 +85,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     totals = stored(_totals(dealt, shards))
     size = totals.filter("order = 1").groupBy("shard").agg(F.first("known").alias("known"), F.first("all").alias("all"))
     known, trained = size.agg(F.coalesce(F.sum("known"), F.lit(0)), F.coalesce(F.sum("all"), F.lit(0))).first()
-    teaches = f"block >= 0 and block % {WEIGHTS_EVERY} = 0"
-    weights = learn_weights(_deleted_counts(dealt.filter(teaches), totals.filter(teaches), shards, known, trained))
+    weights = learn_weights(_deleted_counts(dealt.filter("block >= 0"), totals.filter("block >= 0"), shards, known, trained))
 
     def score(_: tuple, texts: pa.Table, counts: pa.Table) -> pa.Table:
         tokens, sizes = _tokens(texts["text"].cast(pa.binary()))
@@ -114,7 +111,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
 def _totals(dealt: DataFrame, shards: int) -> DataFrame:
     """For each block, shard and ``order`` of n-gram, the training counts of the block's n-grams.
 
-    ``totals`` holds them as 32-bit numbers in the order of ``_in_shards``;
+    ``totals`` holds them as 64-bit numbers in the order of ``_in_shards``;
     ``known`` and ``all`` are the shard's distinct and total n-grams in training.
     """
 
@@ -122,36 +119,39 @@ def _totals(dealt: DataFrame, shards: int) -> DataFrame:
         tokens, _ = _tokens(texts["text"].cast(pa.binary()))
         block, rows = texts["block"][0].as_py(), []
         for order, grams in ((1, tokens), (2, _pairs(tokens))):
-            distinct, edges, which = _in_shards(grams, shards)
+            distinct, shard, which = _in_shards(grams, shards)
             counts = np.bincount(which, minlength=len(distinct)).astype(np.uint32) * np.uint32(block >= 0)
+            starts = np.flatnonzero(np.diff(shard, prepend=-1))
             rows += [
-                (shard, order, block, distinct[a:b].tobytes(), counts[a:b].tobytes())
-                for shard, (a, b) in enumerate(zip(edges[:-1], edges[1:]))
-                if a < b
+                (int(shard[a]), order, block, distinct[a:b].tobytes(), counts[a:b].tobytes())
+                for a, b in zip(starts, np.append(starts[1:], len(shard)))
             ]
         return pa.Table.from_pandas(pd.DataFrame(rows, columns=["shard", "order", "block", "grams", "counts"]), preserve_index=False)
 
-    def add(asked: pa.Table) -> pa.Table:
-        grams = [np.frombuffer(x.as_py(), np.uint64) for x in asked["grams"]]
-        distinct, which = np.unique(np.concatenate(grams), return_inverse=True)
-        counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in asked["counts"]])
-        sums = np.bincount(which, counts, len(distinct)).astype(np.uint32)
-        parts = np.split(sums[which], np.cumsum([len(x) for x in grams])[:-1])
-        n = asked.num_rows
-        return pa.table(
-            {
-                "shard": asked["shard"],
-                "order": asked["order"],
-                "block": asked["block"],
-                "totals": pa.array([x.tobytes() for x in parts], pa.binary()),
-                "known": np.full(n, np.count_nonzero(sums)),
-                "all": np.full(n, sums.sum(dtype=np.int64)),
-            }
-        )
-
     asked = dealt.groupBy("block").applyInArrow(ask, "shard long, order long, block long, grams binary, counts binary")
     return asked.groupBy("order", "shard").applyInArrow(
-        add, "shard long, order long, block long, totals binary, known long, all long"
+        add_up, "shard long, order long, block long, totals binary, known long, all long"
+    )
+
+
+def add_up(asked: pa.Table) -> pa.Table:
+    """The sums over all blocks of the counts that they sent to one shard, in the order in which each block asked."""
+    grams = [np.frombuffer(x.as_py(), np.uint64) for x in asked["grams"]]
+    distinct, which = np.unique(np.concatenate(grams), return_inverse=True)
+    counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in asked["counts"]])
+    sums = np.zeros(len(distinct), np.uint64)
+    np.add.at(sums, which, counts.astype(np.uint64))
+    parts = np.split(sums[which], np.cumsum([len(x) for x in grams])[:-1])
+    n = asked.num_rows
+    return pa.table(
+        {
+            "shard": asked["shard"],
+            "order": asked["order"],
+            "block": asked["block"],
+            "totals": pa.array([x.tobytes() for x in parts], pa.binary()),
+            "known": np.full(n, np.count_nonzero(sums)),
+            "all": np.full(n, sums.sum(dtype=np.int64)),
+        }
     )
 
 
@@ -164,7 +164,7 @@ def _counts(tokens: np.ndarray, counts: pa.Table, shards: int) -> tuple[np.ndarr
             for shard, kind, data in zip(counts["shard"].to_pylist(), counts["order"].to_pylist(), counts["totals"].to_pylist())
             if kind == order
         )
-        totals[order] = np.frombuffer(b"".join(data for _, data in own), np.uint32).astype(np.int64)
+        totals[order] = np.frombuffer(b"".join(data for _, data in own), np.int64)
     distinct, _, which = _in_shards(tokens, shards)
     single = totals[1][which]
     ends = totals[1][np.searchsorted(distinct, _END)]

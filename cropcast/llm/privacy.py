@@ -32,6 +32,10 @@ PLACEHOLDERS = {**{kind: f"[{kind}]" for kind in KINDS}, REMOVED: "", GENERALISE
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _TERM = r"(?<!\p{L})\p{L}{3,}+"
+#: Between two terms, tells that the second one begins a sentence, a line or a quotation.
+_SENTENCE_END = r"""[.!?:;\n\r"'“”„«»()*#-]"""
+#: Matches that are gathered together.
+RUN = 128
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -41,16 +45,29 @@ def _matches(text: Column, pattern: str) -> Column:
     )
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
+    def size(part: Column) -> Column:
+        return F.length(part["gap"]) + F.length(part["value"])
+
     def follow(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.length(part["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
+        end = state["at"] + size(part)
+        span = F.struct((end - F.length(part["value"])).alias("start"), end.alias("end"), part["value"].alias("value"))
         return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
-    first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    # the last gap has no match after it
-    found = F.aggregate(F.filter(parts, lambda part: part["value"].isNotNull()), first, follow, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    def run(state: Column, some: Column) -> Column:
+        spans = F.aggregate(some, F.struct(state["at"].alias("at"), none.alias("spans")), follow, lambda last: last["spans"])
+        end = F.aggregate(some, state["at"], lambda at, part: at + size(part))
+        return F.struct(end.alias("at"), F.array_append(state["runs"], spans).alias("runs"))
+
+    def gather(found: Column) -> Column:
+        # appending copies an array, so matches are gathered in short runs and these put together at the end
+        starts = F.sequence(F.lit(0), F.floor(F.size(found) / RUN).cast("int"))
+        runs = F.transform(starts, lambda k: F.slice(found, k * RUN + 1, F.lit(RUN)))
+        first = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int,value:string>>>").alias("runs"))
+        return F.flatten(F.aggregate(runs, first, run, lambda last: last["runs"]))
+
+    # the last gap has no match after it; in an array of its own the list is made once and not for every run
+    found = F.array(F.filter(parts, lambda part: part["value"].isNotNull()))
+    return F.when(text.rlike(pattern), F.transform(found, gather)[0]).otherwise(none)
 
 
 def _digits(value: Column) -> Column:
@@ -100,8 +117,11 @@ def personal_data(docs: DataFrame, generalise_at: float = 0.85, remove_at: float
 
     A term of three letters or more occurs with all identifiers of its text. Its
     disclosure is 1 if it stands in no text without the identifier and 0 if it
-    tells nothing. A revealing term is listed at all its places in the texts
-    with the identifier. Copies of a text count as one.
+    tells nothing. Rare words can stand beside an identifier by chance, so a
+    revealing term must also look like a name: in some text with an identifier
+    it has a capital inside a sentence, or it is part of an address. It is
+    then listed at all its places in the texts with the identifier. Copies of a
+    text count as one.
     Null and empty texts have no spans. Repeated rows have equal spans.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -131,17 +151,18 @@ def personal_data(docs: DataFrame, generalise_at: float = 0.85, remove_at: float
 
 
 def _term_places(texts: DataFrame) -> DataFrame:
-    """Where the terms of each text stand: ``text_hash``, ``term``, ``start``, ``end``."""
+    """Where the terms of each text stand, and whether they have a capital inside a sentence there: ``text_hash``, ``term``, ``start``, ``end``, ``named``."""
     parts = F.arrays_zip(
         F.split("text", _TERM, -1).alias("gap"), F.regexp_extract_all("text", F.lit(_TERM), F.lit(0)).alias("value")
     )
+    named = F.col("part.value").rlike(r"^\p{Lu}") & ~F.col("part.gap").rlike(_SENTENCE_END)
     so_far = Window.partitionBy("text_hash").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     return (
         texts.select("text_hash", F.posexplode(parts).alias("at", "part"))
         .filter("part.value is not null")
-        .select("text_hash", "at", _term_key(F.col("part.value")).alias("term"), F.length("part.gap").alias("gap"), F.length("part.value").alias("size"))
+        .select("text_hash", "at", _term_key(F.col("part.value")).alias("term"), F.length("part.gap").alias("gap"), F.length("part.value").alias("size"), named.alias("named"))
         .withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int"))
-        .select("text_hash", "term", (F.col("end") - F.col("size")).alias("start"), "end")
+        .select("text_hash", "term", (F.col("end") - F.col("size")).alias("start"), "end", "named")
     )
 
 
@@ -166,9 +187,13 @@ def _revealing(docs: DataFrame, holders: DataFrame, places: DataFrame, generalis
     def disclosure(together: Column) -> Column:
         return 1 + F.log(together / F.col("n")) / information
 
+    addresses = F.transform("found", lambda x: F.regexp_extract_all(F.substring_index(x["value"], "@", 1), F.lit(_TERM), F.lit(0)))
+    in_addresses = holders.select(F.explode(F.flatten(addresses)).alias("term")).select(_term_key(F.col("term")).alias("term"))
+    names = stored(places.filter("named").select("term").unionByName(in_addresses).distinct())
+
     # terms that stay below the limit even if they stand in all texts with the identifier are left out early
     pairs = stored(
-        groups.join(places.select("text_hash", "term").distinct(), "text_hash")
+        groups.join(places.join(sized_broadcast(names), "term", "left_semi").select("text_hash", "term").distinct(), "text_hash")
         .join(sized_broadcast(stored(counts)), "term")
         .filter(disclosure(F.least("seen", "n")) >= generalise_at)
     )

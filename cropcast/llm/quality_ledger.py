@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cropcast.llm.shared import read_input, split_words, window_hashes, word_hashes
 
@@ -86,17 +87,17 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     where rule k of ``RULES`` fails. A null text measures 0 everywhere and so
     has too few words. Repeated rows and null ids are measured like others.
     """
-    return _measured(docs.select(F.col("doc_id").cast("long").alias("row"), "text"), "long").withColumnRenamed("row", "doc_id")
+    return _measured(docs.select(F.col("doc_id").cast("long").alias("row"), "text")).withColumnRenamed("row", "doc_id")
 
 
 def good_documents(docs: DataFrame, policy: str) -> DataFrame:
     """The rows of ``docs`` in which no rule of ``policy`` fails, with all their columns."""
     rows = docs.select(F.struct("*").alias("row"), "text")
-    return apply_policy(_measured(rows, rows.schema["row"].dataType.simpleString()), policy).filter("kept").select("row.*")
+    return apply_policy(_measured(rows), policy).filter("kept").select("row.*")
 
 
-def _measured(rows: DataFrame, kind: str) -> DataFrame:
-    """``row`` (of type ``kind``) with the measurements and failure bits of the ``text`` beside it."""
+def _measured(rows: DataFrame) -> DataFrame:
+    """``row`` with the measurements and failure bits of the ``text`` beside it."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,9 +105,9 @@ def _measured(rows: DataFrame, kind: str) -> DataFrame:
             columns = [pa.array(column, pa.int64()) for column in zip(*values)] or [pa.array([], pa.int64())] * len(_MEASURES)
             yield pa.RecordBatch.from_arrays([batch["row"], *columns], ["row", *_MEASURES])
 
-    measured = rows.withColumn("text", F.col("text").cast("string")).mapInArrow(
-        measure, f"row {kind}, " + ", ".join(f"{name} long" for name in _MEASURES)
-    )
+    # a schema rather than its text, in which odd column names would need quotes
+    schema = StructType([StructField("row", rows.schema["row"].dataType), *[StructField(name, LongType()) for name in _MEASURES]])
+    measured = rows.withColumn("text", F.col("text").cast("string")).mapInArrow(measure, schema)
     failures = F.lit(0).cast("long")
     for k, rule in enumerate(RULES):
         failures = failures.bitwiseOR(F.when(F.expr(rule.failed), F.lit(1 << k)).otherwise(F.lit(0)).cast("long"))

@@ -43,7 +43,8 @@ RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", least=18),
     SecretRule("hex", r"[0-9a-f]{16,}"),
     SecretRule("key_block", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
-    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+    # starting only where a token can't have begun before keeps the search from trying every part of a long one
+    SecretRule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     SecretRule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )

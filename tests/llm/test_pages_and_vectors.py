@@ -52,7 +52,7 @@ def test_vectors_equal_all_pairs(spark):
     centres = rng.standard_normal((150, 32))
     near = np.repeat(centres[:12], 40, axis=0) + rng.standard_normal((480, 32)) * 0.12
     vectors = np.concatenate([centres, near, centres[:5], centres[:5] * 3]).astype(np.float32)
-    odd = [None, [0.0] * 32, [float("nan")] * 32, [None] * 32, [float("inf")] + [0.0] * 31, []]
+    odd = [[1.0] * 31, [1.0] * 31, None, [0.0] * 32, [float("nan")] * 32, [None] * 32, [float("inf")] + [0.0] * 31, []]
     rows = [(k, x, 0) for k, x in enumerate([*vectors.tolist(), *odd])]
     found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, id int")).orderBy("vec_id").collect()
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
