@@ -51,11 +51,12 @@ def boosted_tree_forecast(spark: SparkSession, data_dir: str, targets: tuple[dt.
     """
     checkpoint_root(spark)
     p = snapshot(fc.price_panel_of(Tables(spark, data_dir)))
-    pipe, medians, levels = fit_boosted_trees(fc.training_rows_of(p))
+    rows = snapshot(fc.training_rows_of(p))
     origin = p.agg(F.max(WEEK)).first()[0]
     schema = "county string, week_start date, agr_pred double"
-    if origin is None or origin >= max(targets):
+    if origin is None or origin >= max(targets) or rows.isEmpty():
         return spark.createDataFrame([], schema)
+    pipe, medians, levels = fit_boosted_trees(rows)
     overall = levels.agg(F.avg("county_level")).scalar()
     state = (
         forecast.seed_state(p)

@@ -127,11 +127,16 @@ def panel_changes_since_checkpoint(
 ) -> DataFrame:
     """Panel rows that change when rows loaded after ``checkpoint`` are applied.
 
-    Default checkpoint: 30 days before the latest market ``loaded_at``.
+    Default checkpoint: 30 days before the latest market ``loaded_at``; an
+    empty market feed then gives no rows.
     """
     t = Tables(spark, data_dir)
     if checkpoint is None:
         latest = t.market.agg(F.max("loaded_at")).first()[0]
+        if latest is None:
+            # without market rows no time is known from which to look for changes
+            none = panel_as_of(t, None).limit(0)
+            return panel_changes(none, none)
         checkpoint = latest - dt.timedelta(days=30)
     state = state_dir or shared_dir(spark, "panel_state", hashlib.sha1(data_dir.encode()).hexdigest()[:12])
     return refresh_panel(t, state, checkpoint)

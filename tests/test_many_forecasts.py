@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cropcast.operators import model
-from cropcast.plans import all_series, evaluation, forecasting, reports, revisions, submission
+from cropcast.plans import all_series, alternatives, evaluation, forecasting, incremental, reports, revisions, submission
 from cropcast.sources.tables import Tables
 
 
@@ -97,5 +97,9 @@ def test_empty_feeds(spark, data_root, tmp_path, empty):
     path = _copy(spark, d, tmp_path, **{empty: none})
     assert all_series.forecast_all_series(spark, path).count() == 0 or empty != "market_prices"
     assert revisions.forecast_revisions(spark, path).count() == 0 or empty == "trader_prices"  # releases hold target prices too
+    if empty == "market_prices":
+        changes = incremental.panel_changes_since_checkpoint(spark, path)
+        assert changes.count() == 0 and changes.columns[2] == "change"
+        assert alternatives.boosted_tree_forecast(spark, path).count() == 0
     tuned = evaluation.tune_price_model(spark, path).collect()
     assert len(tuned) == 9 and (empty == "weekly_releases" or all(row["n"] == 0 and row["mae"] is None and not row["chosen"] for row in tuned))
