@@ -26,6 +26,9 @@ DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 # least one digit.
 PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 
+# A number whose whole part is split into threes by commas.
+GROUPED_NUMBER = r"^[+-]?\d{1,3}(,\d{3})+(\.\d*)?\z"
+
 # Separator between the county and the week number in a forecast id.
 ID_SEPARATOR = "_Week_"
 
@@ -65,6 +68,12 @@ def parse_price(c: str | Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def read_price(c: str | Column) -> Column:
+    """A price text as a double, also with edge white space, a final '/=' or thousands commas: '2,961/=' is 2961."""
+    text = F.regexp_replace(F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS)), r"/=\z", "")
+    return parse_price(F.when(text.rlike(GROUPED_NUMBER), F.translate(text, ",", "")).otherwise(text))
+
+
 def week_start(day: str | Column) -> Column:
     """Monday on or before the day (weeks run Monday to Sunday)."""
     return F.trunc(_col(day), "week")

@@ -424,7 +424,75 @@ WHERE m.week_median > 0 AND o.price >= 20 * m.week_median"""
 
 WIDENED_FEED_UNION = "SELECT * FROM trader_prices UNION ALL BY NAME SELECT * FROM weekly_releases"
 
+_TEXT = f"regexp_replace(regexp_replace(wholesale, '^{_WS}+|{_WS}+$', '', 'g'), '/=$', '')"
+_READ = f"(CASE WHEN regexp_full_match({_TEXT}, '[+-]?\\d{{1,3}}(,\\d{{3}})+(\\.\\d*)?') THEN replace({_TEXT}, ',', '') ELSE {_TEXT} END)"
+
+REPAIRED = f"""read AS (
+  SELECT * FROM (
+    SELECT 'market_prices' AS feed, market_id AS source_id, {_norm('county')} AS county, commodity_classification,
+           {_day('obs_date')} AS obs_date, wholesale AS price_text, {_price(_READ)} AS number FROM market_prices
+    UNION ALL
+    SELECT 'trader_prices', txn_id, {_norm('county')}, commodity_classification, {_day('obs_date')}, wholesale, {_price(_READ)}
+    FROM (SELECT DISTINCT * FROM trader_prices))
+  WHERE county IS NOT NULL AND obs_date IS NOT NULL),
+usual AS (SELECT feed, county, quantile_cont(number, 0.5) AS m FROM read GROUP BY feed, county),
+repaired AS (
+  SELECT feed, source_id, county, commodity_classification, obs_date, price_text,
+         CASE WHEN m > 0 AND number >= 20 * m THEN number / 90 ELSE number END AS price,
+         CASE WHEN number IS NULL THEN NULL WHEN m > 0 AND number >= 20 * m THEN 'bag'
+              WHEN {_price('price_text')} IS NULL THEN 'text' ELSE 'none' END AS repair
+  FROM read JOIN usual USING (feed, county))"""
+
+REPAIR_FEED_PRICES = f"WITH {REPAIRED} SELECT * FROM repaired"
+
+SEASONAL_PRICE_DEVIATION = f"""WITH {REPAIRED},
+w AS (
+  SELECT county, commodity_classification, {_monday('obs_date')} AS week_start, avg(price) AS price
+  FROM repaired WHERE feed = 'market_prices' AND price IS NOT NULL GROUP BY ALL),
+n AS (
+  SELECT a.county, a.commodity_classification, a.week_start, a.price, count(b.price) AS n_weeks, avg(b.price) AS normal_price
+  FROM w a LEFT JOIN w b ON a.county = b.county AND a.commodity_classification IS NOT DISTINCT FROM b.commodity_classification
+    AND a.week_start - b.week_start >= 350 AND (a.week_start - b.week_start + 14) % 364 <= 28
+  GROUP BY ALL)
+SELECT *, CASE WHEN normal_price <> 0 THEN price / normal_price - 1 END AS deviation FROM n"""
+
+BEST_SELLING_COUNTY = f"""WITH {REPAIRED},
+w AS (
+  SELECT county, {_monday('obs_date')} AS week_start, avg(price) AS price, any_value(latitude) AS lat, any_value(longitude) AS lon
+  FROM repaired JOIN county_centroids ON county = county_norm
+  WHERE feed = 'market_prices' AND price IS NOT NULL AND contains(commodity_classification, 'White_Maize')
+  GROUP BY ALL),
+p AS (
+  SELECT a.county, a.week_start, a.price, b.county AS sell_county, b.price AS sell_price,
+         CASE WHEN a.county = b.county THEN 0.0 ELSE 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) END AS km
+  FROM w a JOIN w b ON a.week_start = b.week_start)
+SELECT county, week_start, price, sell_county, km, sell_price, sell_price - 0.01 * km - price AS gain
+FROM p WHERE km <= 150
+QUALIFY row_number() OVER (PARTITION BY county, week_start ORDER BY sell_price - 0.01 * km DESC, sell_county) = 1"""
+
+LEADING_MARKET_COUNTIES = f"""WITH {TARGETS}, {TGT},
+src AS (
+  SELECT {_norm('county')} AS s, {_monday(_day('obs_date'))} AS week, avg({_price('wholesale')}) AS price
+  FROM market_prices WHERE contains(commodity_classification, 'White_Maize') GROUP BY ALL),
+own AS (SELECT county_norm AS c, week_start AS week, agri_price AS price, count(*) OVER (PARTITION BY county_norm) AS weeks
+        FROM tgt WHERE agri_price IS NOT NULL),
+pairs AS (
+  SELECT c, s, lag, any_value(weeks) AS weeks, count(*) AS n, corr(own.price, src.price) AS corr,
+         max(own.price) - min(own.price) > 1e-9 * max(abs(own.price)) AND max(src.price) - min(src.price) > 1e-9 * max(abs(src.price)) AS varies
+  FROM own, range(5) r(lag), src
+  WHERE src.week = own.week - CAST(7 * lag AS INTEGER) AND src.price IS NOT NULL AND s IS NOT NULL GROUP BY c, s, lag),
+best AS (SELECT * FROM pairs WHERE n > 2 AND 2 * n >= weeks AND varies
+         QUALIFY row_number() OVER (PARTITION BY c, s ORDER BY round(corr, 12) DESC, lag) = 1)
+SELECT c AS county_norm, CAST(row_number() OVER (PARTITION BY c ORDER BY round(corr, 12) DESC, s) AS INTEGER) AS rank,
+       s AS source_county, CAST(lag AS INTEGER) AS lag_weeks, n, corr
+FROM best QUALIFY rank <= 3"""
+
 STATEMENTS = {
+    "repair_feed_prices": REPAIR_FEED_PRICES,
+    "seasonal_price_deviation": SEASONAL_PRICE_DEVIATION,
+    "best_selling_county": BEST_SELLING_COUNTY,
+    "leading_market_counties": LEADING_MARKET_COUNTIES,
     "weekly_covariate_price": WEEKLY_COVARIATE_PRICE,
     "weekly_target_price": WEEKLY_TARGET_PRICE,
     "global_week_grid": GLOBAL_WEEK_GRID,

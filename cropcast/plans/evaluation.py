@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cropcast.functions.metrics import error_aggregates
 from cropcast.functions.text import normalize_key, parse_day
 from cropcast.operators import features as feat
-from cropcast.operators import feeds, forecast, model, panel
+from cropcast.operators import feeds, forecast, model, panel, repair
 from cropcast.plans import forecasting as fc
 from cropcast.plans.releases import history_path, upsert_releases
 from cropcast.sources.storage import snapshot
@@ -158,6 +158,53 @@ def tune_price_model(
     )
 
 
+METHODS = ["model", "model_unrepaired", "last_price", "market_price", "last_year"]
+
+
+def compare_forecast_methods(spark: SparkSession, data_dir: str, weeks: int = 8, holdouts: int = 3) -> DataFrame:
+    """Error of the price model and of simple forecasts over past periods, by weeks ahead.
+
+    The periods are those of ``tune_price_model``. Prices are repaired ones;
+    'model_unrepaired' is the model as made from prices as given. The others
+    carry on a county's last trader price ('last_price'), its last market price
+    ('market_price') or its price 52 weeks before ('last_year'). All methods are
+    judged on the same ``n`` cases, those that every one of them can forecast;
+    without any, the errors are null.
+    """
+    t = Tables(spark, data_dir)
+    counties = snapshot(feeds.target_counties(t.template))
+    cov = snapshot(repair.weekly_repaired(repair.repaired_market(t.market), "kamis_price", counties))
+    tgt = snapshot(repair.weekly_repaired(repair.repaired_trader(t.trader), "agri_price", counties))
+    cutoffs = _past_weeks(tgt, [weeks * (k + 1) for k in range(holdouts)])
+    on = ["cutoff", "county", WEEK]
+
+    def modelled(covariate: DataFrame, target: DataFrame, name: str) -> DataFrame:
+        return holdout_forecasts(covariate, target, counties, cutoffs, weeks).select(*on, F.col("agr_pred").alias(name))
+
+    dates = F.array(*[F.lit(day) for day in cutoffs]) if cutoffs else F.array().cast("array<date>")
+
+    def latest(weekly: DataFrame, price: str, name: str) -> DataFrame:
+        known = weekly.where(F.col(price).isNotNull()).withColumn("cutoff", F.explode(dates)).where(F.col(WEEK) < F.col("cutoff"))
+        return known.groupBy("cutoff", F.col(KEY).alias("county")).agg(F.max_by(price, WEEK).alias(name))
+
+    actual = _actual(tgt)
+    year_before = actual.select("county", F.date_add(WEEK, 364).alias(WEEK), F.col("agri_price").alias("last_year"))
+    cases = (
+        modelled(cov, tgt, "model")
+        .join(modelled(fc.covariate_weekly(t), fc.target_weekly(t), "model_unrepaired"), on)
+        .join(actual, ["county", WEEK])
+        .join(year_before, ["county", WEEK])
+        .join(latest(tgt, "agri_price", "last_price"), ["cutoff", "county"])
+        .join(latest(cov, "kamis_price", "market_price"), ["cutoff", "county"])
+        .dropna(subset=METHODS)
+    )
+    ahead = (F.datediff(WEEK, "cutoff") / 7 + 1).cast("int").alias("weeks_ahead")
+    forecasts = F.explode(F.array(*[F.struct(F.lit(m).alias("method"), F.col(m).alias("forecast")) for m in METHODS])).alias("_f")
+    errors = cases.select(ahead, "agri_price", forecasts).groupBy("_f.method", "weeks_ahead").agg(*error_aggregates("agri_price", F.col("_f.forecast")))
+    every = spark.createDataFrame(list(product(METHODS, range(1, weeks + 1))), "method string, weeks_ahead int")
+    return every.join(errors, ["method", "weeks_ahead"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
+
+
 def forecast_interval(spark: SparkSession, data_dir: str, coverage: float = 0.8, weeks: int = 12) -> DataFrame:
     """The forecast of the target weeks with the range that past forecast errors suggest.
 

@@ -13,6 +13,7 @@ import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CONF = "spark.checkpoint.dir"
 
@@ -44,6 +45,12 @@ def snapshot(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def small_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """A snapshot of ``df`` for the smaller side of a join, broadcast only when it has at most ``max_rows`` rows."""
+    kept = snapshot(df)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's file system API when the session exposes it."""
     try:
