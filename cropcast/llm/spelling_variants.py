@@ -68,7 +68,8 @@ def near_words(words: DataFrame) -> DataFrame:
     signed = signed.select("word", "n", F.explode(F.array(*keys)).alias("_key"))
     others = signed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "_key")
     met = (F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1)
-    pairs = signed.join(others, "_key").where(met).select("word", "n", "near", "near_n").distinct()
+    # Spark judges the exploded side by the files below it, a small part of its size, and would broadcast it
+    pairs = signed.join(others.hint("merge"), "_key").where(met).select("word", "n", "near", "near_n").distinct()
     both = F.array(
         F.struct("word", "n", "near", "near_n"),
         F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")),
@@ -100,8 +101,8 @@ def spelling_variants(texts: DataFrame, least_length: int = 6, least_count: int
     )
     roots = _roots(near.where("form is not null").select("word", F.col("form").alias("root")))
     return (
-        words.join(near, "word", "left")
-        .join(roots, "word", "left")
+        words.join(near.hint("merge"), "word", "left")
+        .join(roots.hint("merge"), "word", "left")
         .select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n")
     )
 
@@ -110,7 +111,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     """Follows ``root`` from word to word to its end; each round doubles the steps taken, and counts grow with each step."""
     while True:
         ahead = forms.select(F.col("word").alias("root"), F.col("root").alias("_further"))
-        longer = stored(forms.join(ahead, "root", "left").select("word", F.coalesce("_further", "root").alias("root"), F.col("_further").isNotNull().alias("_moved")))
+        longer = stored(forms.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("_further", "root").alias("root"), F.col("_further").isNotNull().alias("_moved")))
         forms = longer.select("word", "root")
         if longer.where("_moved").isEmpty():
             return forms

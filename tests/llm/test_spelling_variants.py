@@ -5,7 +5,8 @@ from collections import Counter
 
 import pytest
 
-from cropcast.llm.spelling_variants import dropped_letters, spelling_variants
+from cropcast.llm.shared import stored
+from cropcast.llm.spelling_variants import dropped_letters, near_words, spelling_variants
 
 
 def _one_edit(a, b):
@@ -48,6 +49,13 @@ def test_odd_input(spark):
         spelling_variants(none, least_length=5)
 
 
+def test_no_table_of_words_is_broadcast(spark):
+    words = stored(spark.createDataFrame([("kitale", 9), ("kitales", 5)], "word string, n long"))
+    for found in (near_words(words), spelling_variants(spark.createDataFrame([("kitale " * 30 + "kitales " * 5,)], "text string"))):
+        assert found.count() == 2
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("parts, groups", [(1, 5), (2, 3), (3, 1)])
 def test_near_multisets_share_a_signature(parts, groups):
     rng = random.Random(parts)
