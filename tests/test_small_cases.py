@@ -245,3 +245,12 @@ def test_ingest_keeps_plus_quarantine_equals_input(spark, sf001, tmp_path):
     assert quarantined.columns == raw.columns + ["reject_reason"]
     back = quarantined.drop("reject_reason")
     assert back.exceptAll(raw).count() == 0
+
+
+def test_ingest_writes_rows_without_sorting_them_into_folders(spark, sf001, tmp_path):
+    from cropcast.plans import ingest
+
+    ingest.ingest_market_feed(spark, sf001, str(tmp_path))
+    version = tmp_path / "rows" / "v=000001"
+    assert list(version.glob("*.parquet")) and not [x for x in version.iterdir() if x.is_dir()]
+    assert {r.outcome for r in spark.read.parquet(str(version)).select("outcome").distinct().collect()} == {"kept", "quarantined"}
