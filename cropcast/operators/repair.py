@@ -1,8 +1,9 @@
 """Prices as they were meant: numbers read from loosely written texts, bag prices turned into prices per kg.
 
 A county's usual price is the median of everything read for it. It comes from
-counts of equal prices, so a county with a third of all rows costs no more than
-its distinct prices; the rows themselves are never sorted or gathered.
+counts of equal price texts, each read once, so a county with a third of all rows
+costs no more than its distinct texts; the rows themselves are never sorted or
+gathered.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropcast.functions.text import normalize_key, parse_day, parse_price, read_price, week_start
+from cropcast.functions.text import is_plain_number, leading_day, parse_day, read_price, strip_space, week_start
 from cropcast.operators.feeds import KEY, WEEK, commodity_filter, only_counties
 from cropcast.sources.storage import small_side
 
@@ -20,33 +21,37 @@ BAG_RATIO = 20
 
 
 def _usable(feed: DataFrame, name: str, source_id: str) -> DataFrame:
-    """Rows with a county and a valid date, with the number that their price text holds."""
-    return feed.select(
+    """Rows with a county and a valid date, both of which are checked once only."""
+    usable = feed.where((strip_space("county") != "") & parse_day("obs_date").isNotNull())
+    return usable.select(
         F.lit(name).alias("feed"),
         F.col(source_id).alias("source_id"),
-        normalize_key("county").alias("county"),
+        strip_space("county").alias("county"),
         "commodity_classification",
-        parse_day("obs_date").alias("obs_date"),
+        leading_day("obs_date").alias("obs_date"),
         F.col("wholesale").alias("price_text"),
-        read_price("wholesale").alias("number"),
-    ).where("county is not null and obs_date is not null")
+    )
 
 
-def county_medians(rows: DataFrame, value: str, by: list[str]) -> DataFrame:
-    """The exact ``median`` of non-null ``value`` for each group of ``by``; the mean of the middle two for even counts."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
-    group = Window.partitionBy(*by)
-    upto = counts.withColumn("_upto", F.sum("_n").over(group.orderBy(value))).withColumn("_all", F.sum("_n").over(group))
-    low = F.min(F.when(F.col("_upto") * 2 >= F.col("_all"), F.col(value)))
-    high = F.min(F.when(F.col("_upto") * 2 > F.col("_all"), F.col(value)))
-    return upto.groupBy(*by).agg((low / 2 + high / 2).alias("median"))
+def county_medians(rows: DataFrame) -> DataFrame:
+    """The exact ``median`` of all numbers that a county's price texts hold; the mean of the middle two for even counts."""
+    texts = rows.groupBy("county", "price_text").agg(F.count(F.lit(1)).alias("_n"))
+    read = texts.select("county", read_price("price_text").alias("number"), "_n")
+    # texts without a number count 0; a filter would move below the first grouping and read the text of every row
+    counts = read.groupBy("county", "number").agg(F.sum(F.when(F.col("number").isNull(), 0).otherwise(F.col("_n"))).alias("_n"))
+    group = Window.partitionBy("county")
+    upto = counts.withColumn("_upto", F.sum("_n").over(group.orderBy("number"))).withColumn("_all", F.sum("_n").over(group))
+    low = F.min(F.when(F.col("_upto") * 2 >= F.col("_all"), F.col("number")))
+    high = F.min(F.when(F.col("_upto") * 2 > F.col("_all"), F.col("number")))
+    return upto.groupBy("county").agg((low / 2 + high / 2).alias("median"))
 
 
 def _repaired(rows: DataFrame) -> DataFrame:
-    usual = small_side(county_medians(rows, "number", ["county"]))
+    usual = small_side(county_medians(rows))
+    rows = rows.withColumn("number", read_price("price_text"))
     number, text = F.col("number"), F.col("price_text")
     bag = F.coalesce((F.col("median") > 0) & (number >= BAG_RATIO * F.col("median")), F.lit(False))
-    repair: Column = F.when(bag, "bag").when(parse_price(text).isNull(), "text").otherwise("none")
+    repair: Column = F.when(bag, "bag").when(is_plain_number(text), "none").otherwise("text")
     return rows.join(usual, "county", "left").select(
         "feed",
         "source_id",

@@ -5,9 +5,10 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from cropcast.functions.text import read_price
 from cropcast.operators.leading import leading_series
 from cropcast.operators.market_index import market_index
-from cropcast.operators.repair import repaired_market
+from cropcast.operators.repair import county_medians, repaired_market
 
 MONDAY = dt.date(2024, 1, 1)
 
@@ -29,6 +30,27 @@ def test_prices_are_read_and_repaired(spark):
     }
 
 
+def test_loose_numbers(spark):
+    texts = {
+        "+1,234.": 1234.0, "-.5/=": -0.5, "\u00a012,345.6/=\u2003": 12345.6, "0" * 400 + "7": 7.0, "0" * 400 + "7/=": 7.0, "9" * 400: None, "9" * 400 + "/=": None,
+        "41.5 /=": None, "41/=/=": None, "1234,567": None, ",123": None, "1e3": None, ".": None, "/=": None, " ": None, "": None,
+    }
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert {r["text"]: r["number"] for r in rows.select("text", read_price("text").alias("number")).collect()} == texts
+
+
+def test_medians_read_each_price_text_once(spark, tmp_path):
+    rows = [("Kitale", text) for text in ("10", "10", " 10", "2,000/=", "30", "-", None)] + [("Thika", "-")]
+    spark.createDataFrame(rows, "county string, price_text string").write.parquet(str(tmp_path / "rows"))
+    medians = county_medians(spark.read.parquet(str(tmp_path / "rows")))
+    assert {r["county"]: r["median"] for r in medians.collect()} == {"Kitale": 10.0, "Thika": None}
+    innermost, scanned = None, medians._jdf.queryExecution().optimizedPlan()
+    while scanned.children().nonEmpty():
+        scanned, above = scanned.children().head(), scanned
+        innermost = above if above.nodeName() == "Aggregate" else innermost
+    assert "RLIKE" not in innermost.children().head().toString()
+
+
 @pytest.mark.parametrize("part", [500_000, 10])
 def test_index_equals_least_squares(spark, part):
     rng = np.random.default_rng(5)
