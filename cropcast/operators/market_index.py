@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropcast.sources.storage import snapshot
+
 #: Prices per market and week that one task takes of a county.
 PART = 500_000
 
@@ -70,7 +72,8 @@ def market_index(prices: DataFrame, part: int = PART) -> DataFrame:
     county's first week has 100. A week has a null index if no chain of markets
     links it to the first one. At most about ``part`` averages meet in one task.
     """
-    cells = prices.groupBy("county", "source_id", "week_start").agg(F.log(F.avg("price")).alias("log_price"))
+    # kept, as four steps read the averages and would each read all prices again
+    cells = snapshot(prices.groupBy("county", "source_id", "week_start").agg(F.log(F.avg("price")).alias("log_price")))
     cells = cells.withColumn("week", F.datediff("week_start", F.lit("1970-01-05").cast("date")))
     sizes = cells.groupBy("county").agg(F.ceil(F.count(F.lit(1)) / part).cast("int").alias("parts"))
     dealt = cells.join(sizes, "county").select(

@@ -51,6 +51,14 @@ def test_medians_read_each_price_text_once(spark, tmp_path):
     assert "RLIKE" not in innermost.children().head().toString()
 
 
+def test_index_reads_the_prices_once(spark, tmp_path):
+    prices = spark.createDataFrame([("Kitale", 1, week(k), 10.0 + k) for k in range(3)], "county string, source_id long, week_start date, price double")
+    prices.write.parquet(str(tmp_path / "prices"))
+    found = market_index(spark.read.parquet(str(tmp_path / "prices")))
+    assert "parquet" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 3
+
+
 @pytest.mark.parametrize("part", [500_000, 10])
 def test_index_equals_least_squares(spark, part):
     rng = np.random.default_rng(5)
