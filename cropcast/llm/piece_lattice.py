@@ -7,18 +7,20 @@ among the n best (Nagata, 1994).
 
 No piece reaches from a word into the space after it, so words are segmented
 alone and remembered, and a document's n best follow from those of its words.
-Short words of one length are searched together, as arrays.
+Only the few words that lose least by their second choice can differ between
+them, so only these are searched for more than their best segmentation. Short
+words are searched together, as arrays.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
 import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ SLICE = 256
 #: Longer words are searched one by one.
 SHORT = 40
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: What is left of a key, to look it up in a table, after this shift.
+_SHIFT = np.uint64(44)
 
 
 class PieceLattice:
@@ -56,15 +60,26 @@ class PieceLattice:
         self._spelled |= {piece_id: bytes([k]) for k, piece_id in enumerate(self._bytes)}
         self._unknown = min(score for _, score in self._pieces.values()) - 10
         self._n, self._max_words = n, max_words
-        # each word's best score, what its second choice loses and its best ids as bytes; the losses and ids of all choices
-        self._words: dict[str, tuple[float, float, bytes]] = {}
-        self._choices: dict[str, tuple[tuple[float, ...], tuple[bytes, ...]]] = {}
+        self._forget()
         keys = np.array([self._key(piece) for piece in self._pieces], np.uint64)
         order = np.argsort(keys)
-        self._keys = keys[order]
+        self._keys = np.append(keys[order], np.uint64(2**64 - 1))
         self._ids, self._scores = (np.array(x)[order] for x in zip(*self._pieces.values()))
-        self._likely = np.zeros(1 << 20, bool)
-        self._likely[keys >> np.uint64(44)] = True
+        # by the first bits of a key: how many pieces have them, and the first of these
+        shared = np.bincount((keys >> _SHIFT).astype(np.int64), minlength=1 << 20)
+        self._likely, self._most_shared = shared > 0, int(shared.max())
+        self._first = (np.cumsum(shared) - shared).astype(np.int32)
+
+    def _forget(self) -> None:
+        """Start without known words."""
+        # a new word gets the next number
+        self._numbers: defaultdict[str, int] = defaultdict()
+        self._numbers.default_factory = self._numbers.__len__
+        # by number: the best score, what the second choice loses, and where the best ids start and end
+        self._best, self._second = np.empty(0), np.empty(0)
+        self._bounds, self._spellings = np.empty((0, 2), np.int64), np.empty(0, np.int32)
+        # what all choices lose and their ids, of the words that were asked for
+        self._choices: dict[str, tuple[list[float], list[np.ndarray]]] = {}
 
     @staticmethod
     def _key(piece: str) -> int:
@@ -106,83 +121,135 @@ class PieceLattice:
                 heapq.heappush(heap, (loss, start, opened, score + behind, (ids_here, tail)))
         return found
 
-    def _learn(self, words: set[str]) -> None:
-        """Segment the ``words`` that are not known yet."""
-        if len(self._words) > self._max_words:
-            self._words.clear()
-            self._choices.clear()
-        by_length: dict[int, list[str]] = defaultdict(list)
-        for word in words - self._words.keys():
-            by_length[len(word) if len(word) <= SHORT else 0].append(word)
-        alone = by_length.pop(0, [])
-        for length, same in by_length.items():
+    def _alike(self, words: list[str]) -> Iterator[tuple[np.ndarray, list[str], np.ndarray]]:
+        """The short ones of ``words`` in groups of similar length: their places, themselves and their lengths."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        left = np.argsort(lengths, kind="stable")
+        left = left[: np.count_nonzero(lengths <= SHORT)]
+        while len(left):
+            # the longest words first, as many as fit
+            length = int(lengths[left[-1]])
             size = (1 << 18) // (length * min(length, self._longest))
-            for k in range(0, len(same), size):
-                alone += self._learn_together(same[k : k + size])
-        for word in alone:
-            found = self.n_best(word)
-            best = found[0][0]
-            self._remember(word, best, [best - x for x, _ in found], [np.array(ids, np.int32).tobytes() for _, ids in found])
-
-    def _remember(self, word: str, best: float, losses: list[float], ids: list[bytes]) -> None:
-        self._words[word] = best, losses[1] if len(losses) > 1 else math.inf, ids[0]
-        self._choices[word] = tuple(losses), tuple(ids)
-
-    def _learn_together(self, words: list[str]) -> list[str]:
-        """Segment words of one length; returns those that hold characters without a piece."""
-        length = len(words[0])
-        most, rows = min(length, self._longest), np.arange(len(words))
-        letters = np.array(words, f"U{length}").view(np.uint32).reshape(-1, length).astype(np.uint64) + np.uint64(1)
-        # of the piece of k + 1 characters that ends after position p, at [:, p, k]
-        scores, ids = np.full((len(words), length, most), -np.inf), np.zeros((len(words), length, most), np.int32)
+            left, at = left[:-size], left[-size:]
+            yield at, [words[k] for k in at.tolist()], lengths[at]
+
+    def _learn(self) -> None:
+        """Find the best segmentation of the words that have a number but none yet, and what their second choice loses."""
+        words = list(islice(self._numbers, len(self._best), None))
+        best, second, bounds = np.empty(len(words)), np.empty(len(words)), np.empty((len(words), 2), np.int64)
+        spellings, end, alone = [self._spellings], len(self._spellings), np.ones(len(words), bool)
+        for at, group, lengths in self._alike(words):
+            whole, best[at], second[at], sizes, ids = self._best_of(group, lengths)
+            alone[at] = ~whole
+            bounds[at, 1] = end + np.cumsum(sizes)
+            bounds[at, 0] = bounds[at, 1] - sizes
+            spellings.append(ids)
+            end += len(ids)
+        for k in np.flatnonzero(alone).tolist():
+            found = self.n_best(words[k])
+            losses = [found[0][0] - score for score, _ in found]
+            self._choices[words[k]] = losses, [np.array(ids, np.int32) for _, ids in found]
+            best[k], second[k] = found[0][0], losses[1] if len(losses) > 1 else np.inf
+            bounds[k] = end, end + len(found[0][1])
+            spellings.append(self._choices[words[k]][1][0])
+            end += len(found[0][1])
+        self._best, self._second = np.concatenate([self._best, best]), np.concatenate([self._second, second])
+        self._bounds, self._spellings = np.concatenate([self._bounds, bounds]), np.concatenate(spellings)
+
+    def _match(self, words: list[str], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The scores and ids of the piece of k + 1 characters that ends after position p of each word, at [k, p].
+
+        Also returns which words have pieces for all their characters. Others get the score of unknown ones there.
+        """
+        length, count = int(lengths.max()), len(words)
+        most = min(length, self._longest)
+        letters = np.array(words, f"U{length}").view(np.uint32).reshape(count, length).T.astype(np.uint64, "C") + np.uint64(1)
+        scores, ids = np.full((most, length, count), -np.inf), np.zeros((most, length, count), np.int32)
         keys = np.zeros_like(letters)
         for k in range(most):
-            keys = (keys[:, : length - k] + letters[:, k:]) * _FACTOR
-            row, start = np.nonzero(self._likely[keys >> np.uint64(44)])
-            wanted = keys[row, start]
-            at = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
+            keys = (keys[: length - k] + letters[k:]) * _FACTOR
+            start = np.flatnonzero(self._likely[keys >> _SHIFT])
+            wanted = keys.reshape(-1)[start]
+            at = self._first[wanted >> _SHIFT]
+            for _ in range(self._most_shared - 1):
+                at += self._keys[at] < wanted
             same = self._keys[at] == wanted
-            row, end, at = row[same], start[same] + k, at[same]
-            scores[row, end, k], ids[row, end, k] = self._scores[at], self._ids[at]
-        whole = np.isfinite(scores[:, :, 0]).all(axis=1)
-        scores[~whole, :, 0] = self._unknown
-        best = np.zeros((len(words), length + 1))
+            start, at = start[same], at[same]
+            scores[k, k:].reshape(-1)[start], ids[k, k:].reshape(-1)[start] = self._scores[at], self._ids[at]
+        unknown = np.isneginf(scores[0])
+        scores[0][unknown] = self._unknown
+        return scores, ids, ~(unknown & (np.arange(length)[:, None] < lengths)).any(axis=0)
+
+    def _best_of(self, words: list[str], lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The best segmentation of each word.
+
+        Returns which words have pieces for all their characters (what is
+        returned for others means nothing), the best scores, what the second
+        choice loses, how many ids the best one has, and the ids of all.
+        """
+        scores, ids, whole = self._match(words, lengths)
+        most, length, count = scores.shape
+        # up to each position: the scores of the two best paths, and the length of the last piece of the best one
+        best, second = np.full((2, length + 1, count), -np.inf)
+        best[0] = 0
+        last = np.zeros((length, count), np.int8)
         for p in range(length):
-            # what a path scores by each piece that ends here
-            scores[:, p, : p + 1] += best[:, max(0, p + 1 - most) : p + 1][:, ::-1]
-            best[:, p + 1] = scores[:, p].max(axis=1)
-        # Open paths from the end: what they lose in all, where they stand, and the lengths of their pieces by end.
-        # That loss is exact, so a path behind n others is never among the n best.
-        loss = np.full((len(words), self._n), np.inf)
-        loss[:, 0] = 0
-        stands = np.full(loss.shape, length)
-        taken = np.zeros((*loss.shape, length), np.int8)
+            for k in range(min(p + 1, most)):
+                score = best[p - k] + scores[k, p]
+                np.maximum(last[p], (score > best[p + 1]) * np.int8(k + 1), out=last[p])
+                np.maximum(second[p + 1], np.minimum(score, best[p + 1]), out=second[p + 1])
+                np.maximum(second[p + 1], second[p - k] + scores[k, p], out=second[p + 1])
+                np.maximum(best[p + 1], score, out=best[p + 1])
+        stands = lengths.astype(np.int8)
         for p in range(length - 1, -1, -1):
-            at = np.flatnonzero(((stands == p + 1) & np.isfinite(loss)).any(axis=1))
-            own, each, width = loss[at], rows[: len(at), None], min(p + 1, most) + 1
-            here = stands[at] == p + 1
-            options = np.empty((*own.shape, width))
-            options[:, :, 0] = np.where(here, np.inf, own)
-            lost = best[at, p + 1, None] - scores[at, p, : p + 1]  # by taking each piece instead of the best one
-            options[:, :, 1:] = np.where(here, own, np.inf)[:, :, None] + lost[:, None, :]
-            options = options.reshape(len(at), own.shape[1] * width)
-            chosen = np.empty(own.shape, np.int64)
-            for k in range(self._n):
-                chosen[:, k] = options.argmin(axis=1)
-                own[:, k] = options[each[:, 0], chosen[:, k]]
-                options[each[:, 0], chosen[:, k]] = np.inf
-            path, piece = chosen // width, chosen % width
-            loss[at], stands[at], taken[at] = own, stands[at[:, None], path] - piece, taken[at[:, None], path]
-            taken[at, :, p] = piece
-        row, path, end = np.nonzero(taken)
-        data = ids[row, end, taken[row, path, end] - 1].tobytes()
-        ends = (np.cumsum(np.count_nonzero(taken, axis=2)) * 4).tolist()
-        parts = [data[a:b] for a, b in zip([0, *ends], ends)]
-        for k, (word, score, losses, count) in enumerate(
-            zip(words, best[:, -1].tolist(), loss.tolist(), np.isfinite(loss).sum(axis=1).tolist())
-        ):
-            self._remember(word, score, losses[:count], parts[k * self._n : k * self._n + count])
-        return [words[k] for k in np.flatnonzero(~whole)]
+            last[p] *= stands == p + 1
+            stands -= last[p]
+        row, end = np.nonzero(last.T)
+        each = np.arange(count)
+        return (
+            whole, best[lengths, each], best[lengths, each] - second[lengths, each],
+            np.bincount(row, minlength=count), ids[last[end, row] - 1, end, row],
+        )
+
+    def _choose(self, words: set[str]) -> None:
+        """Find all ``n`` best segmentations of ``words``."""
+        n = self._n
+        for _, group, lengths in self._alike(list(words - self._choices.keys())):
+            scores, ids, _ = self._match(group, lengths)
+            _, length, count = scores.shape
+            best = np.zeros((length + 1, count))
+            for p in range(length):
+                # what a path scores by each piece that ends here
+                into = scores[: p + 1, p]
+                into += best[p + 1 - len(into) : p + 1][::-1]
+                into.max(axis=0, out=best[p + 1])
+            # Open paths from the end: what they lose in all, where they stand, and the lengths of their pieces by end.
+            # That loss is exact, so a path behind n others is never among the n best.
+            loss = np.full((count, n), np.inf)
+            loss[:, 0] = 0
+            stands = np.repeat(lengths[:, None], n, axis=1)
+            taken = np.zeros((count, n, length), np.int8)
+            for p in range(length - 1, -1, -1):
+                at = np.flatnonzero(((stands == p + 1) & np.isfinite(loss)).any(axis=1))
+                own, here, each = loss[at], stands[at] == p + 1, np.arange(len(at))
+                lost = (best[p + 1, at] - scores[: p + 1, p, at]).T  # by taking each piece instead of the best one
+                width = lost.shape[1] + 1
+                options = np.empty((len(at), n, width))
+                options[:, :, 0] = np.where(here, np.inf, own)
+                options[:, :, 1:] = np.where(here, own, np.inf)[:, :, None] + lost[:, None, :]
+                options = options.reshape(len(at), n * width)
+                chosen = np.empty(own.shape, np.int64)
+                for k in range(n):
+                    chosen[:, k] = options.argmin(axis=1)
+                    own[:, k] = options[each, chosen[:, k]]
+                    options[each, chosen[:, k]] = np.inf
+                path, piece = chosen // width, chosen % width
+                loss[at], stands[at], taken[at] = own, stands[at[:, None], path] - piece, taken[at[:, None], path]
+                taken[at, :, p] = piece
+            for k, word in enumerate(group):
+                ends = [np.flatnonzero(path) for path in taken[k, np.isfinite(loss[k])]]
+                spelled = [ids[path[end] - 1, end, k] for path, end in zip(taken[k], ends)]
+                self._choices[word] = loss[k, : len(ends)].tolist(), spelled
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[list[tuple[float, np.ndarray]]]:
         """The ``n`` best segmentations of each document, as scores and ids; none for null.
@@ -192,28 +259,39 @@ class PieceLattice:
         any other, so only the ``n - 1`` words that lose least can differ from
         the best segmentation.
         """
-        split = [None if text is None else PART.findall(" " + text) for text in texts]
-        self._learn({word for words in split if words for word in words})
-        for text in split:
-            if text is None:
+        if len(self._numbers) > self._max_words:
+            self._forget()
+        split = [[] if text is None else PART.findall(" " + text) for text in texts]
+        words = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(split)), np.int64)
+        self._learn()
+        # the best ids of all words, one after another
+        first, sizes = self._bounds[words, 0], self._bounds[words, 1] - self._bounds[words, 0]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        best = self._spellings[np.arange(ends[-1]) + np.repeat(first - ends[:-1], sizes)]
+        scores, second = self._best[words], self._second[words]
+        starts = np.cumsum([0, *map(len, split)]).tolist()
+        least = [np.argsort(second[a:b], kind="stable")[: self._n - 1].tolist() for a, b in zip(starts, starts[1:])]
+        self._choose({text[k] for text, places in zip(split, least) for k in places})
+        for text, places, start, stop in zip(split, least, starts, starts[1:]):
+            if not text:
                 yield []
                 continue
-            scores, second, best = zip(*map(self._words.__getitem__, text))
             chosen: list[tuple[float, dict[int, int]]] = [(0.0, {})]
-            for k in heapq.nsmallest(self._n - 1, range(len(text)), key=second.__getitem__):
-                losses, _ = self._choices[text[k]]
+            for k in places:
                 options = [
                     (loss + more, changes | {k: choice} if choice else changes)
                     for loss, changes in chosen
-                    for choice, more in enumerate(losses)
+                    for choice, more in enumerate(self._choices[text[k]][0])
                 ]
                 chosen = heapq.nsmallest(self._n, options, key=lambda option: option[0])
-            total, found = sum(scores), []
+            total = float(scores[start:stop].sum())
+            found = []
             for loss, changes in chosen:
-                parts = list(best)
-                for k, choice in changes.items():
-                    parts[k] = self._choices[text[k]][1][choice]
-                found.append((total - loss, np.frombuffer(b"".join(parts), np.int32)))
+                parts, at = [], start
+                for k, choice in sorted(changes.items()):
+                    parts += best[ends[at] : ends[start + k]], self._choices[text[k]][1][choice]
+                    at = start + k + 1
+                found.append((total - loss, np.concatenate([*parts, best[ends[at] : ends[stop]]])))
             yield found
 
     def decode(self, ids: Sequence[int]) -> str:
